@@ -6,9 +6,23 @@ import numpy as np
 import pyarrow as pa
 
 
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """A view of a column of equally long vectors, one row per vector."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), width)
+def with_matrices(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch's other columns, and its `features` as a matrix with one row per vector.
+
+    Rows that do not have exactly `width` finite values are left out. On a matrix this check
+    costs a fraction of what it costs in a Spark filter.
+    """
+    for batch in batches:
+        lengths = batch["features"].value_lengths().fill_null(0).to_numpy()
+        rows = np.flatnonzero(lengths == width)
+        vectors = batch["features"] if len(rows) == len(batch) else batch["features"].take(rows)
+        matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), width)
+        finite = np.isfinite(matrix).all(axis=1)
+        if finite.any():
+            others = batch.drop_columns("features").take(rows[finite])
+            yield others, matrix if finite.all() else matrix[finite]
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from hingeline.functions.matrices import as_matrix, rows_by_value
+from hingeline.functions.matrices import rows_by_value, with_matrices
 from hingeline.runtime import cached, checkpointed, partition_count
 
 MIN_PARTITIONS = 4
@@ -113,8 +113,8 @@ def packed(
     rows = samples.select(group.alias("group"), tag.cast("int").alias("tag"), "features")
 
     def pack(batches):
-        for batch in batches:
-            vectors, tags = as_matrix(batch["features"], width), batch["tag"].to_numpy()
+        for batch, vectors in with_matrices(batches, width):
+            tags = batch["tag"].to_numpy()
             blocks = [
                 (value, tags[members].tobytes(), *_non_zeros(vectors[members]))
                 for value, members in rows_by_value(batch["group"], BLOCK_ROWS)

@@ -58,16 +58,21 @@ def requested_configs(requests: DataFrame) -> DataFrame:
 
 
 def one_vs_all_configs(samples: DataFrame, threshold: int, iterations: int) -> DataFrame:
-    """A config against all other classes for each class that has a training sample."""
+    """A config against all other classes for each class that has a training row.
+
+    The vectors are not read. A class may yet turn out to have no usable one, so trained configs
+    should be filtered by `has_class1`.
+    """
     classes = samples.where(F.col("sample_index") <= threshold).select("class_name").distinct()
     settings = (F.lit(value) for value in (ALL, threshold, iterations))
     return classes.select("class_name", *settings).toDF(*CONFIG)
 
 
 def one_vs_one_configs(samples: DataFrame, threshold: int, iterations: int) -> DataFrame:
-    """A config for each two classes that have training samples, class1 first by code point.
+    """A config for each two classes that have training rows, class1 first by code point.
 
-    Only the list of class names is paired up, never the samples.
+    Only the list of class names is paired up, never the samples. The vectors are not read, so
+    trained configs should be filtered by `has_both_sides`.
     """
     training = samples.where(F.col("sample_index") <= threshold)
     vocabulary = training.agg(F.sort_array(F.collect_set("class_name")).alias("names"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hingeline.operators.samples import count_splits, random_shard
+from hingeline.operators.samples import count_splits, random_shard, valid_samples
 from hingeline.operators.scoring import evaluate, is_wrong, score
 from hingeline.runtime import checkpointed
 from hingeline.schemas import PAIR
@@ -127,7 +127,9 @@ def estimate_errors(
     """
     chosen = random_shard("sample_id", SAMPLING_SHARDS, seed) < share * SAMPLING_SHARDS
     features = F.when(chosen, F.col("features")).alias("features")
-    thinned = checkpointed(samples.select("class_name", "sample_index", features))
+    thinned = checkpointed(
+        valid_samples(samples, width).select("class_name", "sample_index", features)
+    )
     estimates = evaluate(thinned.where(F.isnotnull("features")), models, width).select(
         "model_id", F.col("n_test").alias("n_scored"), F.col("error").alias("error_estimate")
     )

@@ -9,9 +9,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.functions.matrices import as_matrix, as_vectors, symmetric_inverse
+from hingeline.functions.matrices import as_vectors, symmetric_inverse, with_matrices
 from hingeline.functions.vectors import dot, widened
 from hingeline.operators.blocks import sum_batches
+from hingeline.operators.samples import valid_samples
 from hingeline.runtime import checkpointed, partition_count
 
 # The covariance within classes is shrunk towards a sphere, as if this many further samples per
@@ -45,10 +46,11 @@ def moments(vectors: DataFrame, width: int, factor: Column | float = 1.0) -> Mom
     """The moments of `features` times each row's `factor`, in one pass."""
 
     def add(total, batch):
-        matrix = as_matrix(batch["features"], width) * batch["factor"].to_numpy()[:, None]
-        total[0, 0] += len(matrix)
-        total[1] += matrix.sum(axis=0)
-        total[2:] += matrix.T @ matrix
+        for kept, matrix in with_matrices([batch], width):
+            scaled = matrix * kept["factor"].to_numpy()[:, None]
+            total[0, 0] += len(scaled)
+            total[1] += scaled.sum(axis=0)
+            total[2:] += scaled.T @ scaled
 
     rows = vectors.select("features", F.lit(factor).cast("double").alias("factor"))
     sums = sum_batches(rows, add, (width + 2, width), partition_count(rows))
@@ -60,10 +62,9 @@ def project(vectors: DataFrame, directions: np.ndarray, centre: np.ndarray) -> D
     others = [name for name in vectors.columns if name != "features"]
 
     def project_batches(batches):
-        for batch in batches:
-            coordinates = (as_matrix(batch["features"], len(centre)) - centre) @ directions.T
-            columns = [batch[name] for name in others] + [as_vectors(coordinates)]
-            yield pa.record_batch(columns, [*others, "features"])
+        for batch, matrix in with_matrices(batches, len(centre)):
+            coordinates = as_vectors((matrix - centre) @ directions.T)
+            yield pa.record_batch([*batch.columns, coordinates], [*others, "features"])
 
     return vectors.mapInArrow(project_batches, vectors.select(*others, widened("features")).schema)
 
@@ -81,6 +82,7 @@ def linear_discriminants(samples: DataFrame, width: int) -> DataFrame:
 
     This is linear discriminant analysis: classes are taken to be Gaussian with one covariance.
     """
+    samples = valid_samples(samples, width)
     mean = vector_to_array(Summarizer.mean(array_to_vector(widened("features"))))
     classes = checkpointed(
         samples.groupBy("class_name").agg(F.count("*").alias("size"), mean.alias("features"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hingeline.functions.matrices import as_matrix, chunks, dot_products
+from hingeline.functions.matrices import chunks, dot_products, with_matrices
 from hingeline.operators.scoring import MARGINS_AT_ONCE, model_arrays, score
 from hingeline.operators.splits import BOTH
 from hingeline.runtime import collect_if_small
@@ -97,8 +97,8 @@ def _decide_in_place(
     names = schema.names
 
     def decide_batches(batches):
-        for chunk in chunks(batches, rows_at_once):
-            rows, answers = decide(as_matrix(chunk["features"], width))
+        for chunk, matrix in with_matrices(chunks(batches, rows_at_once), width):
+            rows, answers = decide(matrix)
             yield pa.record_batch([chunk[name].take(rows) for name in identity] + answers, names)
 
     return vectors.select(*identity, "features").mapInArrow(decide_batches, schema)

@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 import numpy as np
-from pyspark import SparkFiles
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import dot_products
 from hingeline.functions.pixels import block_means, tensor
 from hingeline.runtime import collect_if_small
+from hingeline.sources.files import Location
 
 LAYERS = ("fc1", "fc2", "logits")
 EMBEDDING_LAYER = "fc2"
@@ -47,8 +48,8 @@ class DenseNetwork:
 class OnnxNetwork:
     """A graph that ONNX Runtime runs on mean-centred 224 x 224 blue-green-red tensors."""
 
-    def __init__(self, file_name: str, width: int, output: str | None):
-        self.file_name = file_name
+    def __init__(self, uri: str, width: int, output: str | None):
+        self.uri = uri
         self.width = width
         self.output = output
 
@@ -57,7 +58,9 @@ class OnnxNetwork:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(SparkFiles.get(self.file_name), options)
+        system, path = FileSystem.from_uri(self.uri)
+        with system.open_input_stream(path) as graph:
+            session = onnxruntime.InferenceSession(graph.read(), options)
         (inlet,) = session.get_inputs()
         outlet = self.output or session.get_outputs()[0].name
 
@@ -97,8 +100,8 @@ def onnx_network(
 ) -> OnnxNetwork:
     """A large pretrained network, such as VGG16 exported up to its next-to-last layer.
 
-    Each executor fetches the file once. The graph may take channels first or last, and one
-    tensor or a batch; `output` names the graph output to use if that is not the first.
+    Tasks read the file from shared storage, so its size does not matter. The graph may take
+    channels first or last, and one tensor or a batch; `output` names the graph output to use if
+    that is not the first.
     """
-    spark.sparkContext.addFile(str(path))
-    return OnnxNetwork(str(path).rsplit("/", 1)[-1], width, output)
+    return OnnxNetwork(Location(spark, path).uri(), width, output)

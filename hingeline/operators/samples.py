@@ -3,6 +3,9 @@
 A *sample* has a `class_name`, a `sample_index` and a finite `features` vector of the agreed
 width. class1 gets label 0 and everything else 1. Samples train if their index is at most the
 threshold, which is therefore not a row count; nothing about a split is random.
+
+Every operator that takes a `width` skips vectors that do not fit it, so `labelled_rows` is
+enough of a filter for those. The others expect `valid_samples`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +22,11 @@ def is_sample(width: int) -> Column:
     return F.isnotnull("class_name") & F.isnotnull("sample_index") & is_vector("features", width)
 
 
+def labelled_rows(vectors: DataFrame) -> DataFrame:
+    """The rows of a vector table that have a class and an index."""
+    return vectors.where(F.isnotnull("class_name") & F.isnotnull("sample_index"))
+
+
 def valid_samples(vectors: DataFrame, width: int) -> DataFrame:
     """The samples among the rows of a vector table."""
     return vectors.where(is_sample(width))

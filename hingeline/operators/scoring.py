@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hingeline.functions.matrices import as_matrix, dot_products, rows_by_value
-from hingeline.functions.vectors import dot
+from hingeline.functions.matrices import dot_products, rows_by_value, with_matrices
+from hingeline.functions.vectors import dot, is_vector
 from hingeline.operators.samples import join_on_classes
 from hingeline.operators.splits import BOTH, SPLIT_COLUMNS, TEST, TRAIN, Splits, needed, trains
-from hingeline.runtime import arrow_batch, collect_if_small, local_frame
+from hingeline.runtime import arrow_batch, collect_if_small
 
 MODEL_ID = ("model_id",)
 SCORES = "is_training boolean, label double, margin double, prediction double"
@@ -50,7 +50,7 @@ def score(
     models = models.select(*wanted)
     held = collect_if_small(models, width)
     if held is None:
-        scores = _score_by_join(samples, models, part)
+        scores = _score_by_join(samples.where(is_vector("features", width)), models, part)
         return scores.select(*model_columns, *sample_columns, *SCORE_COLUMNS)
     schema = StructType(
         [models.schema[name] for name in model_columns]
@@ -58,7 +58,8 @@ def score(
         + StructType.fromDDL(SCORES).fields
     )
     if not held:
-        return local_frame(samples.sparkSession, [], schema)
+        nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return samples.where(F.lit(False)).select(*nothing)
     return _score_in_place(samples, held, width, schema, len(model_columns), part)
 
 
@@ -78,8 +79,7 @@ def _score_in_place(
     rows_at_once = max(1, MARGINS_AT_ONCE // max(len(models), width))
 
     def score_batches(batches):
-        for batch in batches:
-            vectors = as_matrix(batch["features"], width)
+        for batch, vectors in with_matrices(batches, width):
             indices = batch["sample_index"].to_numpy()
             for class_name, rows in rows_by_value(batch["class_name"], rows_at_once):
                 sides = splits.sides(class_name)

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.blocks import MIN_PARTITIONS, Blocks, packed
@@ -67,6 +67,21 @@ def train(
     return in_cohorts(configs, width, fit, TRAINED)
 
 
+def was_trained() -> Column:
+    """Whether a config had any training sample."""
+    return F.col("n_train") > 0
+
+
+def has_class1() -> Column:
+    """Whether a config had a training sample of class1."""
+    return F.col("n_train_class1") > 0
+
+
+def has_both_sides() -> Column:
+    """Whether a config had training samples of both labels."""
+    return has_class1() & (F.col("n_train_class1") < F.col("n_train"))
+
+
 @contextmanager
 def training_blocks(
     samples: DataFrame, splits: Splits, width: int, min_partitions: int = MIN_PARTITIONS

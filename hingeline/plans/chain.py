@@ -35,4 +35,4 @@ def run_chain(
         record_runs(workspace, run_sweep(spark, folder, *grid, width=network.width))
     if not workspace.report.exists():
         run_report(spark, workspace.results, folder)
-    return workspace.report.read()
+    return workspace.report_rows()

@@ -23,7 +23,7 @@ from hingeline.operators.configs import (
 )
 from hingeline.operators.runs import current_errors
 from hingeline.operators.scoring import evaluate
-from hingeline.operators.svm import train
+from hingeline.operators.svm import has_both_sides, has_class1, train, was_trained
 from hingeline.plans.features import loaded_samples
 from hingeline.runtime import broadcast_if_small, checkpointed
 from hingeline.schemas import (
@@ -54,7 +54,7 @@ def run_configs(
     data, so the durations are those of the whole batch.
     """
     run_ts, started = datetime.now().isoformat(timespec="seconds"), time.perf_counter()
-    source = F.when(F.col("n_train") > 0, "trained").otherwise("none")
+    source = F.when(was_trained(), "trained").otherwise("none")
     models = train(samples, configs, width, min_partitions).withColumn("model_source", source)
     if loaded is not None:
         loaded = loaded.withColumn("model_source", F.lit("loaded"))
@@ -235,7 +235,8 @@ def run_every_class(
 ) -> DataFrame:
     """Run each class against all others, save the models and record the runs."""
     workspace = Workspace(samples.sparkSession, folder)
-    outcomes = run_configs(samples, one_vs_all_configs(samples, threshold, iterations), width)
+    configs = one_vs_all_configs(samples, threshold, iterations)
+    outcomes = run_configs(samples, configs, width).where(has_class1())
     workspace.models.add(outcomes)
     record_runs(workspace, outcomes)
     return outcomes
@@ -249,6 +250,7 @@ def run_every_pair(
     iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """Run each class against each other class, and record the runs."""
-    outcomes = run_configs(samples, one_vs_one_configs(samples, threshold, iterations), width)
+    configs = one_vs_one_configs(samples, threshold, iterations)
+    outcomes = run_configs(samples, configs, width).where(has_both_sides())
     record_runs(Workspace(samples.sparkSession, folder), outcomes)
     return outcomes

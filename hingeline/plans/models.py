@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hingeline.operators.models import check_models, first_saved, usable_models
 from hingeline.operators.scoring import evaluate
-from hingeline.operators.svm import train
+from hingeline.operators.svm import train, was_trained
 from hingeline.runtime import checkpointed
 from hingeline.schemas import CONFIG
 from hingeline.sources.workspace import Workspace
@@ -38,7 +38,7 @@ def refresh_models(samples: DataFrame, configs: DataFrame, folder: str, width: i
     """
     store = Workspace(samples.sparkSession, folder).models
     before = store.read(width).select(*CONFIG, F.lit("replaced").alias("if_trained"))
-    fresh = train(samples, configs, width).where(F.col("n_train") > 0)
+    fresh = train(samples, configs, width).where(was_trained())
     store.overwrite(fresh)
     changes = fresh.join(before, list(CONFIG), "left").select(
         *CONFIG, F.coalesce("if_trained", F.lit("added")).alias("action")
@@ -61,9 +61,11 @@ def continue_models(
     resumed = plain.withColumnsRenamed(
         {"weights": "start_weights", "iteration_model": "start_step"}
     ).withColumns({"iteration_model": F.lit(steps), "tolerance": F.lit(0.0)})
-    continued = train(samples, resumed, width).where(F.col("n_train") > 0)
+    continued = train(samples, resumed, width).where(was_trained())
     table = Workspace(samples.sparkSession, folder).table("continued_models")
-    table.append(continued.select(*MODEL_COLUMNS, "start_step", "n_train"))
+    steps_in_all = (F.col("start_step").cast("bigint") + F.col("steps_run")).alias("steps_in_all")
+    under_own_config = continued.withColumn("iteration_model", F.col("start_step"))
+    table.append(under_own_config.select(*MODEL_COLUMNS, steps_in_all, "n_train"))
 
     is_continued = F.col("is_continued")
     versions = continued.withColumn("is_continued", F.explode(F.lit([False, True]))).withColumn(

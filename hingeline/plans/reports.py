@@ -20,15 +20,16 @@ from hingeline.sources.result_files import (
 from hingeline.sources.workspace import Workspace
 
 
-def run_report(spark: SparkSession, results: str | DataFrame, folder: str) -> DataFrame:
+def run_report(spark: SparkSession, results: str | DataFrame | None, folder: str) -> DataFrame:
     """Merge a folder of result files, or its listing, into `<folder>/report`, and return that.
 
     The report has one `;`-separated line per config and error, and replaces any earlier one.
-    Unreadable files and incomplete records are quarantined.
+    Unreadable files and incomplete records are quarantined. Without `results`, the files are
+    those in `<folder>/results`.
     """
-    if not isinstance(results, DataFrame):
-        results = read_result_files(spark, results)
     workspace = Workspace(spark, folder)
+    if not isinstance(results, DataFrame):
+        results = read_result_files(spark, results or workspace.results)
     with cached(parse_result_files(results)) as parsed:
         workspace.quarantine("report").replace(rejects(parsed))
         lines = checkpointed(report(records_of(parsed)))

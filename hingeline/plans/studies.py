@@ -5,7 +5,7 @@ Each is a table of configs that `train` fits in shared passes, followed by one s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import dot
@@ -14,15 +14,11 @@ from hingeline.operators.moments import principal_components, project
 from hingeline.operators.samples import select_classes
 from hingeline.operators.scoring import evaluate, is_wrong, score
 from hingeline.operators.splits import BOTH
-from hingeline.operators.svm import PENALTY, train
+from hingeline.operators.svm import PENALTY, train, was_trained
 from hingeline.runtime import local_frame
 from hingeline.schemas import CONFIG, CONFIGS, DEFAULT_THRESHOLD
 
 
-def _was_trained() -> Column:
-    return F.col("n_train") > 0
-
-
 def cross_validate(
     samples: DataFrame,
     width: int,
@@ -35,14 +31,14 @@ def cross_validate(
     limits = grid(samples.sparkSession, class1, class2, iterations=iterations)
     configs = varied(limits.drop("nb_training_data"), n_folds=[n_folds], fold=range(n_folds))
     tested = evaluate(samples, train(samples, configs, width), width, ("fold", "iteration_model"))
-    return tested.withColumns({n: F.when(_was_trained(), F.col(n)) for n in ("n_wrong", "error")})
+    return tested.withColumns({n: F.when(was_trained(), F.col(n)) for n in ("n_wrong", "error")})
 
 
 def search_settings(
     samples: DataFrame, width: int, configs: DataFrame, **settings: Sequence
 ) -> DataFrame:
     """Train and test configs at each combination of training settings, such as `penalty`."""
-    models = train(samples, varied(configs, **settings), width).where(_was_trained())
+    models = train(samples, varied(configs, **settings), width).where(was_trained())
     return evaluate(samples, models, width, (*CONFIG, *settings))
 
 
@@ -109,5 +105,5 @@ def compare_widths(
         ],
         f"{CONFIGS}, leading_features int, variance_kept double",
     )
-    models = train(reduced, configs, len(directions)).where(_was_trained())
+    models = train(reduced, configs, len(directions)).where(was_trained())
     return evaluate(reduced, models, len(directions), ("leading_features",))

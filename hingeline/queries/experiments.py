@@ -18,9 +18,9 @@ from hingeline.plans.experiments import (
 )
 from hingeline.plans.models import start_model_store
 from hingeline.plans.reports import start_run_table
-from hingeline.queries.inputs import CLASS1, CLASS2, FULL_WIDTH, WIDTH, read_configs, read_network
+from hingeline.queries.inputs import CLASS1, CLASS2, WIDTH, read_configs, read_network
 from hingeline.runtime import new_folder
-from hingeline.schemas import ALL, CONFIG, PAIR
+from hingeline.schemas import ALL, CONFIG, FULL_WIDTH, PAIR
 from hingeline.sources.catalog import read_table
 
 COUNTS = ("n_train", "n_test", "n_wrong", "error")

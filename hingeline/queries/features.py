@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.operators.samples import count_splits, describe_classes
+from hingeline.operators.samples import count_splits, describe_classes, valid_samples
 from hingeline.plans.features import (
     export_lines,
     ingest_features,
@@ -10,7 +10,7 @@ from hingeline.plans.features import (
     store_split,
     upsert_features,
 )
-from hingeline.queries.inputs import CLASS1, CLASS2, WIDTH, read_configs, read_samples
+from hingeline.queries.inputs import CLASS1, CLASS2, WIDTH, read_configs
 from hingeline.runtime import new_folder
 from hingeline.schemas import CONFIG
 from hingeline.sources.catalog import read_table
@@ -53,11 +53,12 @@ def class_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test samples per side of each requested config, to spot empty splits early."""
-    configs = read_configs(spark, data_dir).select(*CONFIG)
-    return count_splits(read_samples(spark, data_dir), configs)
+    samples = valid_samples(read_table(spark, data_dir, "feature_vectors"), WIDTH)
+    return count_splits(samples, read_configs(spark, data_dir).select(*CONFIG))
 
 
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled training and test sets of the two main classes, and read them back."""
-    stored = store_split(read_samples(spark, data_dir), new_folder(spark, "split"), CLASS1, CLASS2)
+    samples = valid_samples(read_table(spark, data_dir, "feature_vectors"), WIDTH)
+    stored = store_split(samples, new_folder(spark, "split"), CLASS1, CLASS2)
     return stored.select("sample_id", "split_name", "label", "features")

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hingeline.operators.configs import requested_configs
 from hingeline.operators.models import class_models, usable_models
 from hingeline.operators.networks import Network, dense_network
-from hingeline.operators.samples import valid_samples
+from hingeline.operators.samples import labelled_rows
 from hingeline.sources.catalog import read_table
 
 WIDTH = 256
-FULL_WIDTH = 4096
 CLASS1 = "moss_terrier"
 CLASS2 = "fen_spaniel"
 
 
 def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples of the typed feature table."""
-    return valid_samples(read_table(spark, data_dir, "feature_vectors"), WIDTH)
+    """The labelled rows of the typed feature table, for operators that check the vectors."""
+    return labelled_rows(read_table(spark, data_dir, "feature_vectors"))
 
 
 def read_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hingeline.functions.vectors import is_vector
 from hingeline.operators.configs import one_vs_all_configs, one_vs_one_configs
 from hingeline.operators.moments import linear_discriminants
 from hingeline.operators.multiclass import confusion_matrix, rank_classes, vote
-from hingeline.operators.svm import train
+from hingeline.operators.svm import has_both_sides, has_class1, train
 from hingeline.plans.experiments import run_every_class, run_every_pair
 from hingeline.queries.inputs import WIDTH, read_class_models, read_samples
 from hingeline.runtime import new_folder
@@ -46,7 +46,8 @@ def multiclass_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each test sample's class by training one model per class against the rest."""
     samples = read_samples(spark, data_dir)
     configs = one_vs_all_configs(samples, DEFAULT_THRESHOLD, DEFAULT_ITERATIONS)
-    best = rank_classes(_held_out(samples), train(samples, configs, WIDTH), WIDTH, SAMPLE)
+    models = train(samples, configs, WIDTH).where(has_class1())
+    best = rank_classes(_held_out(samples), models, WIDTH, SAMPLE)
     return best.select(*SAMPLE, "predicted_class", (0 - F.col("score")).alias("margin"))
 
 
@@ -54,7 +55,8 @@ def multiclass_pairwise_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each test sample's class by a vote among the models of all class pairs."""
     samples = read_samples(spark, data_dir)
     configs = one_vs_one_configs(samples, DEFAULT_THRESHOLD, PAIR_ITERATIONS)
-    return vote(_held_out(samples), train(samples, configs, WIDTH), WIDTH, SAMPLE)
+    models = train(samples, configs, WIDTH).where(has_both_sides())
+    return vote(_held_out(samples), models, WIDTH, SAMPLE)
 
 
 def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

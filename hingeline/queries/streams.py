@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hingeline.operators.samples import valid_samples
+from hingeline.operators.samples import labelled_rows
 from hingeline.plans.features import summed
 from hingeline.queries.images import LABELS, checksums
 from hingeline.queries.inputs import (
@@ -51,7 +51,7 @@ def stream_classify_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's test error per day, as labelled vectors arrive."""
     vectors, folder = stream_table(spark, data_dir, "feature_vectors", BATCHES), _folder(spark)
-    samples, saved = valid_samples(vectors, WIDTH), read_models(spark, data_dir)
+    samples, saved = labelled_rows(vectors), read_models(spark, data_dir)
     models.start_daily_errors(samples, saved, folder, WIDTH).awaitTermination()
     return models.daily_errors(spark, folder).read()
 
@@ -59,7 +59,7 @@ def stream_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the model of the two main classes batch by batch, never going back."""
     vectors = stream_table(spark, data_dir, "feature_vectors", TRAINING_BATCHES)
-    samples, folder = valid_samples(vectors, WIDTH), _folder(spark)
+    samples, folder = labelled_rows(vectors), _folder(spark)
     models.start_online_training(samples, folder, WIDTH, CLASS1, CLASS2).awaitTermination()
     return models.online_model(spark, folder).read().select("dim", "weight", "n_train")
 

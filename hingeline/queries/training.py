@@ -9,7 +9,7 @@ from hingeline.operators.metrics import with_balanced_error
 from hingeline.operators.samples import training_set
 from hingeline.operators.scoring import CONFUSION, evaluate
 from hingeline.operators.solvers import Solution, train_minibatch, train_to_optimum
-from hingeline.operators.svm import train
+from hingeline.operators.svm import has_both_sides, train, was_trained
 from hingeline.plans.models import continue_models, start_model_store
 from hingeline.plans.studies import (
     compare_widths,
@@ -28,7 +28,7 @@ def svm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model of the two main classes, and list its weights as loaded back."""
     store = ModelStore(spark, new_folder(spark, "models"))
     model = train(read_samples(spark, data_dir), grid(spark, CLASS1, CLASS2), WIDTH)
-    store.add(model.where(F.col("n_train") > 0))
+    store.add(model.where(was_trained()))
     return store.read().select(F.posexplode("weights").alias("dim", "weight"), "steps_run")
 
 
@@ -71,7 +71,7 @@ def svm_balanced_one_vs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_samples(spark, data_dir)
     classes = one_vs_all_configs(samples, DEFAULT_THRESHOLD, iterations=25)
     models = train(samples, varied(classes, balanced=[True], tolerance=[0.0]), WIDTH)
-    two_sided = models.where(F.col("n_train_class1") < F.col("n_train"))
+    two_sided = models.where(has_both_sides())
     tested = with_balanced_error(evaluate(samples, two_sided, WIDTH, ("class1",)))
     return tested.select("class1", *CONFUSION, "balanced_error")
 

@@ -8,6 +8,8 @@ separates training from test samples, and a limit on the number of training step
 ALL = "All"
 DEFAULT_THRESHOLD = 100
 DEFAULT_ITERATIONS = 100
+# The number of units in the next-to-last layer of VGG16.
+FULL_WIDTH = 4096
 
 PAIR = ("class1", "class2")
 CONFIG = (*PAIR, "nb_training_data", "iteration_model")

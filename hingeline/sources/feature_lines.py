@@ -10,9 +10,9 @@ from hingeline.functions.vectors import all_finite, widened
 from hingeline.sources.tables import Table
 
 SEPARATOR = ", "
-# After class and index, only the characters of decimal numbers. The cast to double checks their
-# grammar, but would by itself also accept padding, hexadecimal and suffixes such as `1f`.
-DECIMAL_FIELDS = r"(?s)\A(?>.*?, )[^,]*+(?:, [0-9eE+.-]++)*+\z"
+# Class, index and a given number of fields made of the characters of decimal numbers. The cast
+# to double checks their grammar, but alone would also accept padding, hexadecimal and `1f`.
+LINE_SHAPE = r"(?s)\A(?>.*?, )[^,]*(?:, [0123456789eE+.-]+){%d}+\z"
 
 
 def read_feature_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -40,22 +40,31 @@ def parse_feature_lines(files: DataFrame, width: int) -> DataFrame:
     `reason` is null for a well-formed `body`, else the first of `empty`, `bad_index`,
     `wrong_width` and `bad_value` that applies. The class is taken as it is.
     """
-    body, fields = F.col("body"), F.col("fields")
-    typed = files.withColumn("fields", F.split(body, SEPARATOR, -1)).withColumns(
+    body = F.col("body")
+    # Once the shape is known, the values can be split at one character, which is twice as fast.
+    values = F.slice(F.split(body, ","), -width, width).try_cast("array<double>")
+    typed = files.withColumns(
         {
             "class_name": F.substring_index(body, SEPARATOR, 1),
-            "sample_index": strict_int(F.get(fields, 1)),
-            "features": F.slice(fields, 3, width).try_cast("array<double>"),
-            "n_fields": F.when(body != "", F.array_size(fields)).otherwise(0),
+            "sample_index": strict_int(
+                F.split_part(F.substring_index(body, SEPARATOR, 2), F.lit(SEPARATOR), F.lit(2))
+            ),
+            "features": F.when(body.rlike(LINE_SHAPE % width), values),
         }
     )
+    n_separators = F.octet_length(body) - F.octet_length(
+        F.replace(body, F.lit(SEPARATOR), F.lit(","))
+    )
+    n_fields = (
+        F.when(F.isnotnull("features"), width + 2).when(body != "", n_separators + 1).otherwise(0)
+    )
     reason = (
         F.when(F.col("n_fields") == 0, "empty")
         .when(F.isnull("sample_index"), "bad_index")
         .when(F.col("n_fields") != width + 2, "wrong_width")
-        .when(~(all_finite("features") & body.rlike(DECIMAL_FIELDS)), "bad_value")
+        .when(~all_finite("features"), "bad_value")
     )
-    return typed.drop("fields").withColumn("reason", computed_once(reason))
+    return typed.withColumn("n_fields", n_fields).withColumn("reason", computed_once(reason))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

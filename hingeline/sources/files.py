@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 UNSAFE_IN_NAME = re.compile(r"[/\\:%\x00-\x1f]|\A[._]")
 
 
-class Folder:
-    """A folder on any Hadoop file system, seen as Spark's readers and writers see it."""
+class Location:
+    """A path on any Hadoop file system, seen as Spark's readers and writers see it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
@@ -26,17 +27,28 @@ class Folder:
         self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
-        """The sorted names of the entries; none if the folder does not exist."""
+        """The sorted names of the visible entries; none if the folder does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def touch(self, name: str) -> None:
-        """Create an empty file."""
-        self._system.create(self._path_type(self._path, name), False).close()
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith("."))
+
+    def publish(self, name: str, text: str) -> None:
+        """Create a small file in the folder that appears only once it is complete."""
+        draft, final = (self._path_type(self._path, each) for each in (f".{name}", name))
+        with closing(self._system.create(draft, False)) as out:
+            out.write(text.encode())
+        if not self._system.rename(draft, final):
+            raise OSError(f"could not create {final}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._system.open(self._path_type(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
 
     def uri(self) -> str:
-        """The full address, with the cluster's default file system filled in."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+        """The address under which a task finds this path through PyArrow's file systems."""
+        qualified = self._system.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub(r"\As3[an]:", "s3:", qualified)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +68,9 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     A file gets its name only once it is complete: readers never see half of one, and a retried
     task just writes it again.
     """
-    target = Folder(files.sparkSession, folder)
+    target = Location(files.sparkSession, folder)
     target.create()
-    uri = re.sub(r"\As3[an]:", "s3:", target.uri())
+    uri = target.uri()
 
     def write(batches):
         system, root = FileSystem.from_uri(uri)

@@ -1,32 +1,39 @@
 """Output folders that a job can stop writing at any moment without harming their readers."""
 
+import json
 import uuid
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hingeline.sources.files import Folder
+from hingeline.sources.files import Location
 
 REPLACE, APPEND = "replace", "append"
 
 
 class Commit(NamedTuple):
-    """One finished write. Its fields, joined by hyphens, name its folder and its marker."""
+    """One finished write."""
 
     number: str
     kind: str
     attempt: str
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of its folder, and of its marker, which holds the schema."""
+        return "-".join(self)
+
 
 class Table:
     """A folder in which each write gets a subfolder that counts only once its marker exists.
 
     Spark's overwrite mode deletes the old data first, and its append mode shows half-written
-    output and repeats rows on a rerun. Here a write appears whole or not at all, and nothing is
-    renamed or deleted, so a job can read a table while it replaces it. A write with a `label`
+    output and repeats rows on a rerun. Here a write appears whole or not at all, and no data is
+    moved or deleted, so a job can read a table while it replaces it. A write with a `label`
     happens only once, which makes restarts safe. A table takes one writer at a time.
     """
 
@@ -37,15 +44,13 @@ class Table:
         file_format: str = "parquet",
         partition_by: str | None = None,
         options: dict | None = None,
-        schema: str | None = None,
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._format = file_format
         self._partition_by = partition_by
         self._options = options or {}
-        self._schema = schema
-        self._markers = Folder(spark, f"{self.path}/_commits")
+        self._markers = Location(spark, f"{self.path}/_commits")
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
@@ -80,12 +85,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the result."""
-        folders = self.folders()
-        if not folders:
+        commits = self.live_commits()
+        if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         if self._partition_by:
-            return reduce(DataFrame.unionByName, (self._load([folder]) for folder in folders))
-        return self._load(folders)
+            return reduce(DataFrame.unionByName, (self._load([commit]) for commit in commits))
+        return self._load(commits)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content."""
@@ -104,10 +109,9 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._load(self.folders()[-1:])
+        return self._load(self.commits()[-1:])
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        self._schema = rows.schema
         earlier = self.commits()
         if label and any(commit.label == label for commit in earlier):
             return
@@ -117,13 +121,15 @@ class Table:
         commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
         writer = rows.write.format(self._format).options(**self._options)
         writer.save(self._folder(commit), partitionBy=self._partition_by)
-        self._markers.touch("-".join(commit))
+        self._markers.publish(commit.name, rows.schema.json())
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{'-'.join(commit)}"
+        return f"{self.path}/{commit.name}"
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self._format, self._schema, **self._options)
+    def _load(self, commits: list[Commit]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._markers.read_text(commits[-1].name)))
+        folders = [self._folder(commit) for commit in commits]
+        return self.spark.read.load(folders, self._format, schema, **self._options)
 
 
 class KeyedTable:

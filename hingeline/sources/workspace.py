@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.runtime import local_frame
-from hingeline.schemas import REPORT, RUN_HISTORY
+from hingeline.schemas import PAIR, RUN_HISTORY
 from hingeline.sources.models import ModelStore
 from hingeline.sources.tables import Table
 
@@ -13,6 +13,7 @@ from hingeline.sources.tables import Table
 REPORT_FORMAT = {
     "sep": ";",
     "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -62,4 +63,8 @@ class Workspace:
     @cached_property
     def report(self) -> Table:
         """The report as `;`-separated lines."""
-        return Table(self.spark, self.path("report"), "csv", options=REPORT_FORMAT, schema=REPORT)
+        return Table(self.spark, self.path("report"), "csv", options=REPORT_FORMAT)
+
+    def report_rows(self) -> DataFrame:
+        """The report as typed rows. Its classes are never null, but an empty one reads so."""
+        return self.report.read().fillna("", list(PAIR))

@@ -46,7 +46,7 @@ def start_classification(
 
 
 def daily_errors(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_daily_errors` keeps. A day's count only grows, so the largest is new."""
+    """The table that `start_daily_errors` keeps. Counts only grow, so the largest is current."""
     table = Workspace(spark, folder).table(DAILY_ERRORS)
     return KeyedTable(table, lambda rows: latest(rows, MODEL_DAY, ["n_test"]))
 
@@ -56,7 +56,8 @@ def start_daily_errors(
 ) -> StreamingQuery:
     """Keep each model's test error per day of extraction current, however late samples come.
 
-    The state is two counters per model and day, whatever the number of samples.
+    The state is two counters per model and day, whatever the number of samples. A repeated batch
+    must be computed again to rebuild that state; it yields the same totals, which merge away.
     """
     workspace = Workspace(samples.sparkSession, folder)
     dated = samples.where(F.isnotnull("extracted_at")).withColumn(
@@ -69,7 +70,11 @@ def start_daily_errors(
         .withColumn("error", F.col("n_wrong") / F.col("n_test"))
     )
     table = daily_errors(workspace.spark, folder)
-    return start_batches(counts, workspace, DAILY_ERRORS, table.upsert, trigger, "update")
+
+    def write(changed: DataFrame, _: str) -> None:
+        table.upsert(changed)
+
+    return start_batches(counts, workspace, DAILY_ERRORS, write, trigger, "update")
 
 
 def online_model(spark: SparkSession, folder: str) -> Table:
