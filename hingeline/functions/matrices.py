@@ -56,6 +56,19 @@ def chunks(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.Reco
             yield batch.slice(start, max_rows)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[pa.RecordBatch]:
+    """All rows of the batches in order, at least `min_rows` at a time until they run out."""
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= min_rows:
+            yield pa.concat_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.concat_batches(held)
+
+
 def rows_by_value(column: pa.Array, max_rows: int) -> Iterator[tuple[object, np.ndarray]]:
     """Each value of a column, null included, with its row numbers, `max_rows` at a time."""
     encoded = column.dictionary_encode(null_encoding="encode")

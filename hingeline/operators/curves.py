@@ -1,18 +1,33 @@
 """Exact measures that need each model's margins in order: ROC area and the best threshold.
 
-A window per model would sort all of its samples in one task. Instead, equal margins are merged
-and the rest are cut into ranges of similar size. Each range is walked on its own and reduced to
-one row, and only those rows are put in order per model.
+A window per model would sort all of its samples in one task. Instead the margins are shuffled
+once into ranges of equal size, and each task reduces its range to a few *stretches* of
+neighbouring margins per model. Only those are then put in order per model.
+
+A stretch has its `lowest` margin, its label counts, `in_order` (its pairs of unlike labels with
+class1 below, ties counting half), and the `best_threshold` at which `excess`, the running count
+of other labels minus that of class1, is least.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from hingeline.functions.matrices import gathered, rows_by_value
 from hingeline.operators.scoring import is_wrong, score
-from hingeline.operators.splits import TRAIN
+from hingeline.operators.splits import TEST, TRAIN
 from hingeline.runtime import checkpointed
 
-RANGE = ("model_id", "range")
+STRETCH = (
+    "model_id bigint, lowest double, n_class1 bigint, n_other bigint, "
+    "in_order double, excess bigint, best_threshold double"
+)
+MARGINS_PER_WALK = 4_000_000
 
 
 def roc_areas(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -21,11 +36,10 @@ def roc_areas(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     Equal margins count half. The pairs are counted, never formed.
     """
     n_class1, n_other = F.col("n_class1"), F.col("n_other")
-    in_order = n_other.cast("double") * (F.col("class1_so_far") - n_class1 / 2)
-    ranges = _per_range(score(samples, models, width), F.sum(in_order).alias("in_order"))
-    across = n_other.cast("double") * _over_lower_ranges(n_class1)
+    across = n_other.cast("double") * _over_lower_stretches(n_class1)
     totals = (
-        ranges.withColumn("in_order", F.col("in_order") + across)
+        _stretches(samples, models, width, TEST)
+        .withColumn("in_order", F.col("in_order") + across)
         .groupBy("model_id")
         .agg(*(F.sum(name).alias(name) for name in ("n_class1", "n_other", "in_order")))
     )
@@ -34,20 +48,19 @@ def roc_areas(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     return areas.fillna(0, ["n_class1", "n_other"])
 
 
-def best_thresholds(scores: DataFrame) -> DataFrame:
-    """Per model, the smallest margin that as a threshold misclassifies the fewest of the rows.
+def best_thresholds(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    """Per model, the smallest training margin that as a threshold makes the fewest mistakes.
 
-    A threshold gets wrong the others at or below it and the class1 rows above it.
+    A threshold gets wrong the other labels at or below it, and class1 above it.
     """
-    excess = (F.col("other_so_far") - F.col("class1_so_far")).alias("excess")
-    ranges = _per_range(scores, F.min(F.struct(excess, "margin")).alias("best"))
-    carried = _over_lower_ranges(F.col("n_other") - F.col("n_class1"))
-    best = F.min(F.struct("excess", "best.margin"))
+    carried = _over_lower_stretches(F.col("n_other") - F.col("n_class1"))
+    best = F.min(F.struct("excess", "best_threshold"))
     return (
-        ranges.withColumn("excess", F.col("best.excess") + carried)
+        _stretches(samples, models, width, TRAIN)
+        .withColumn("excess", F.col("excess") + carried)
         .groupBy("model_id")
         .agg(
-            best["margin"].alias("best_threshold"),
+            best["best_threshold"].alias("best_threshold"),
             (best["excess"] + F.sum("n_class1")).alias("train_wrong"),
         )
     )
@@ -55,7 +68,7 @@ def best_thresholds(scores: DataFrame) -> DataFrame:
 
 def tune_thresholds(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Choose each model's threshold on its training samples, and test it against the stored one."""
-    best = best_thresholds(score(samples, models, width, part=TRAIN))
+    best = best_thresholds(samples, models, width)
     tuned = checkpointed(models.join(best, "model_id"))
     wrong_after = (F.col("margin") > F.col("best_threshold")) != (F.col("label") == 1)
     errors = (
@@ -69,27 +82,57 @@ def tune_thresholds(samples: DataFrame, models: DataFrame, width: int) -> DataFr
     return tuned.select(best.columns).join(errors, "model_id", "left")
 
 
-def _per_range(scores: DataFrame, measure: Column) -> DataFrame:
-    """One row per model and range of margins, with its label counts and `measure`.
+def _stretches(samples: DataFrame, models: DataFrame, width: int, part: str) -> DataFrame:
+    """The stretches of each model's margins on one part of its samples.
 
-    `measure` aggregates rows that stand for one distinct margin each, and that count the range's
-    labels up to that margin in `class1_so_far` and `other_so_far`.
+    The sample id splits a margin that many copies share over several ranges. A task therefore
+    reports its first and its last margin on their own, and their pieces are put together here.
     """
-    distinct = scores.groupBy("model_id", "margin").agg(
-        F.count_if(F.col("label") == 0).alias("n_class1"),
-        F.count_if(F.col("label") == 1).alias("n_other"),
+    ordered = (
+        score(samples, models, width, sample_columns=("sample_id",), part=part)
+        .repartitionByRange("margin", "sample_id")
+        .select("model_id", "margin", "label")
+        .sortWithinPartitions("margin")
     )
-    ranged = distinct.repartitionByRange("model_id", "margin")
-    so_far = Window.partitionBy(*RANGE).orderBy("margin").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumn("range", F.spark_partition_id())
-        .withColumn("class1_so_far", F.sum("n_class1").over(so_far))
-        .withColumn("other_so_far", F.sum("n_other").over(so_far))
-        .groupBy(*RANGE)
-        .agg(F.sum("n_class1").alias("n_class1"), F.sum("n_other").alias("n_other"), measure)
+    schema = StructType.fromDDL(STRETCH)
+    arrow_schema = to_arrow_schema(schema)
+
+    def walk(batches):
+        for batch in gathered(batches, MARGINS_PER_WALK):
+            margins, labels = batch["margin"].to_numpy(), batch["label"].to_numpy()
+            found = [
+                (model_id, *stretch)
+                for model_id, rows in rows_by_value(batch["model_id"], len(batch))
+                for stretch in _summarise(margins[rows], labels[rows])
+            ]
+            yield pa.record_batch([list(column) for column in zip(*found)], arrow_schema)
+
+    n_class1, n_other = F.sum("n_class1"), F.sum("n_other")
+    pieces = ordered.mapInArrow(walk, schema).groupBy("model_id", "lowest")
+    return pieces.agg(
+        n_class1.alias("n_class1"),
+        n_other.alias("n_other"),
+        F.coalesce(F.max("in_order"), n_class1 / 2 * n_other).alias("in_order"),
+        F.coalesce(F.max("excess"), n_other - n_class1).alias("excess"),
+        F.coalesce(F.max("best_threshold"), "lowest").alias("best_threshold"),
     )
 
 
-def _over_lower_ranges(count: Column) -> Column:
-    by_range = Window.partitionBy("model_id").orderBy("range")
-    return F.sum(count).over(by_range.rowsBetween(Window.unboundedPreceding, 0)) - count
+def _summarise(margins: np.ndarray, labels: np.ndarray) -> Iterator[tuple]:
+    """Of sorted margins: the counts at the first and the last, and the stretch between them."""
+    starts = np.flatnonzero(np.append(True, margins[1:] != margins[:-1]))
+    other = np.add.reduceat(labels.astype(np.int64), starts)
+    class1 = np.diff(starts, append=len(margins)) - other
+    distinct = margins[starts]
+    for edge in {0, len(distinct) - 1}:
+        yield distinct[edge], class1[edge], other[edge], None, None, None
+    if len(distinct) > 2:
+        distinct, class1, other = distinct[1:-1], class1[1:-1], other[1:-1]
+        in_order, excess = other @ (np.cumsum(class1) - class1 / 2), np.cumsum(other - class1)
+        best = excess.argmin()
+        yield distinct[0], class1.sum(), other.sum(), in_order, excess[best], distinct[best]
+
+
+def _over_lower_stretches(count: Column) -> Column:
+    in_order = Window.partitionBy("model_id").orderBy("lowest")
+    return F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - count

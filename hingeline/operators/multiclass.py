@@ -105,7 +105,7 @@ def _decide_in_place(
 
 
 def _score_everything(
-    vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str]
+    vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str], *model_columns: str
 ) -> DataFrame:
     """Every model's score for every vector, whatever the vector's own class and index."""
     anonymous = vectors.select(
@@ -114,10 +114,9 @@ def _score_everything(
         F.lit(0).alias("sample_index"),
         "features",
     )
-    unrestricted = models.withColumn("rival", F.col("class2")).withColumns(
+    unrestricted = models.withColumns(
         {"class2": F.lit(ALL), "pair_only": F.lit(False), "nb_training_data": F.lit(0)}
     )
-    model_columns = ("class1", "rival", "threshold")
     return score(anonymous, unrestricted, width, model_columns, ("identity",), BOTH)
 
 
@@ -126,7 +125,7 @@ def _rank_by_join(
 ) -> DataFrame:
     per_vector = Window.partitionBy("identity")
     return (
-        _score_everything(vectors, models, width, identity)
+        _score_everything(vectors, models, width, identity, "class1", "threshold")
         .withColumn("score", F.col("threshold") - F.col("margin"))
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(per_vector)))
         .select(
@@ -144,8 +143,9 @@ def _vote_by_join(
     vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str]
 ) -> DataFrame:
     ballot = F.when(F.col("prediction") == 0, F.col("class1")).otherwise(F.col("rival"))
+    voters = models.withColumn("rival", F.col("class2"))
     return (
-        _score_everything(vectors, models, width, identity)
+        _score_everything(vectors, voters, width, identity, "class1", "rival")
         .groupBy("identity", ballot.alias("ballot"))
         .count()
         .groupBy("identity")

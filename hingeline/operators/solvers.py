@@ -4,6 +4,7 @@ Both take labelled training samples and minimise the objective of `svm.train`:
 penalty / 2 * |w|^2 plus the mean of max(0, 1 - z * (w . x)).
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -41,9 +42,10 @@ def train_minibatch(
 
     Samples are dealt into shards by a hash of `sample_id`, and a step draws whole shards. The
     others are then not even unpacked, and the draw does not depend on partitioning or retries.
+    The result is the mean of the last fifth of the steps, which evens out the luck of the draw.
     """
     draws = np.random.default_rng(seed)
-    weights = np.zeros(width)
+    weights, averaged, last_steps = np.zeros(width), np.zeros(width), math.ceil(steps / 5)
     with packed(training, width, random_shard("sample_id", SHARDS, seed), _side()) as blocks:
         n_train = _pull(blocks, weights)[0]
         for step in range(1, steps + 1 if n_train else 0):
@@ -51,7 +53,9 @@ def train_minibatch(
             count, pull = _pull(blocks.of_groups(shards), weights)
             rate = 1 / np.sqrt(step)
             weights = weights * (1 - penalty * rate) + rate * pull / max(count, 1)
-    return Solution(weights, n_train)
+            if step > steps - last_steps:
+                averaged += weights / last_steps
+    return Solution(averaged, n_train)
 
 
 def train_to_optimum(

@@ -144,17 +144,23 @@ def run_sweep(
     *,
     width: int,
     files: DataFrame | None = None,
+    reuse_models: bool = False,
 ) -> DataFrame:
     """The experiment at every combination of class2, threshold and iteration limit.
 
     The whole grid takes as many passes as its largest limit. Each point's record goes to its own
-    file in `<folder>/results`; no model is loaded or saved. Returns the outcomes.
+    file in `<folder>/results`. Models are loaded and saved only with `reuse_models`. Returns the
+    outcomes.
     """
     workspace = Workspace(spark, folder)
     rivals = one_or_many(class2)
     configs = grid(spark, class1, rivals, thresholds, iterations)
     with loaded_samples(workspace, files, width, (class1, *rivals)) as samples:
-        outcomes = run_configs(samples, configs, width)
+        if reuse_models:
+            unforced = configs.withColumn("forced", F.lit(False))
+            outcomes = reuse_or_train(workspace, samples, unforced, width)
+        else:
+            outcomes = run_configs(samples, configs, width)
     write_named_files(as_result_files(outcomes, single=F.lit(False)), workspace.results)
     return outcomes
 

@@ -89,9 +89,9 @@ def svm_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main class against all others, trained to within 0.005 of the best objective."""
+    """The main class against all others, trained to within 0.003 of the best objective."""
     training = training_set(read_samples(spark, data_dir), CLASS1)
-    return _weight_rows(spark, train_to_optimum(training, WIDTH, max_gap=0.005))
+    return _weight_rows(spark, train_to_optimum(training, WIDTH, max_gap=0.003))
 
 
 def reduced_width_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

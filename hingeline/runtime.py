@@ -25,14 +25,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """A session suited to wide vectors and many short jobs. Any other session works too."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A scan holds this many rows at once, and a row can be a 32 KB vector or a photo.
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
         # Photos and feature files are small; at the default cost a task would take only 32.
         "spark.sql.files.openCostInBytes": "256k",
         # Recording the Python call site of every column expression triples the time to build it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Every training step is a round trip to the Python workers; TCP adds a delay to each.
-        "spark.python.unix.domain.socket.enabled": "true",
     }
     builder = SparkSession.builder.appName("hingeline").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,6 +7,7 @@ from hingeline.functions.names import unescaped
 from hingeline.functions.numbers import strict_int
 from hingeline.functions.parsing import computed_once
 from hingeline.functions.vectors import all_finite, widened
+from hingeline.sources.files import file_reader
 from hingeline.sources.tables import Table
 
 SEPARATOR = ", "
@@ -15,17 +16,23 @@ SEPARATOR = ", "
 LINE_SHAPE = r"(?s)\A(?>.*?, )[^,]*(?:, [0123456789eE+.-]+){%d}+\z"
 
 
-def read_feature_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def read_feature_files(
+    spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False
+) -> DataFrame:
     """A listing with one row per line of the text files in a folder.
 
     The folder may be a `Table` written by this library, or any folder of text files with one
     line or many in each. `pattern` picks files by name, such as `*.json` beside the photos.
+    With `streaming`, the lines of an ordinary folder come as its files arrive.
     """
     table = Table(spark, folder, "text")
-    if table.started():
-        lines = table.read()
+    if not table.started():
+        reader = file_reader(spark, streaming)
+        lines = reader.text(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
+    elif streaming:
+        raise ValueError(f"{folder} holds several versions of its lines and cannot be streamed")
     else:
-        lines = spark.read.text(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
+        lines = table.read()
     return lines.select(
         F.lit(None).cast("bigint").alias("file_id"),
         unescaped("_metadata.file_path").alias("file_path"),

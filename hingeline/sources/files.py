@@ -5,9 +5,11 @@ import uuid
 from contextlib import closing
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Characters that would leave the folder or upset Hadoop, and those that hide a file from Spark.
 UNSAFE_IN_NAME = re.compile(r"[/\\:%\x00-\x1f]|\A[._]")
 
@@ -51,12 +53,18 @@ class Location:
         return re.sub(r"\As3[an]:", "s3:", qualified)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path`, `modified_at` and `content` of every file below a folder.
+def file_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    """A batch or stream reader. By default a stream would skip files dated over a week back."""
+    return spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read
+
+
+def read_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """`path`, `modified_at` and `content` of the files below a folder, now or as they arrive.
 
     Spark's scans pass over files of length zero.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    reader = file_reader(spark, streaming)
+    files = reader.load(str(folder), "binaryFile", BINARY_FILES, recursiveFileLookup=True)
     modified_at = F.col("modificationTime").cast("timestamp_ntz")
     return files.select("path", modified_at.alias("modified_at"), "content")
 

@@ -8,9 +8,9 @@ from hingeline.schemas import IMAGE
 from hingeline.sources.files import read_files
 
 
-def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_image_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """A listing of the files below a folder: `image_path`, `modified_at` and undecoded `body`."""
-    return read_files(spark, folder).toDF("image_path", "modified_at", "body")
+    return read_files(spark, folder, streaming).toDF("image_path", "modified_at", "body")
 
 
 def read_image_frames(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,9 +20,9 @@ SHORT_KEYS = {"training_duration": "train_duration", "prediction_duration": "pre
 RECORD = f"struct<{CONFIGS}, {MEASURES}, train_duration double, predict_duration double>"
 
 
-def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_result_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """A listing of the files below a folder: `file_path`, `written_at` and `body`."""
-    files = read_files(spark, folder).toDF("file_path", "written_at", "body")
+    files = read_files(spark, folder, streaming).toDF("file_path", "written_at", "body")
     return files.withColumn("body", F.col("body").cast("string"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hingeline.runtime import new_folder, partition_count
 from hingeline.sources.catalog import TABLES, read_table, table_path
+from hingeline.sources.files import file_reader
 from hingeline.sources.workspace import Workspace
 
 # Work off what has arrived and stop. Pass {"processingTime": "1 minute"} to keep running.
@@ -23,7 +24,7 @@ def stream_folder(
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(str(folder))
+    return file_reader(spark, streaming=True).schema(schema).options(**limit).parquet(str(folder))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:

@@ -30,6 +30,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Every training step calls the Python workers, and TCP adds about 20 ms to each call.
+        "spark.python.unix.domain.socket.enabled": "true",
         # A zone with daylight saving shows up any conversion of the zoneless times.
         "spark.sql.session.timeZone": "Europe/Paris",
     }

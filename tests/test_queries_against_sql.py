@@ -4,6 +4,8 @@ from importlib import import_module
 
 import pytest
 
+from hingeline.operators import curves
+from hingeline.queries import evaluation, evaluation_sql
 from tests.support.data import assert_same_rows
 
 AREAS = ("images", "features", "experiments", "models", "evaluation", "multiclass", "runs", "streams")
@@ -30,3 +32,20 @@ def test_result_is_the_same_when_models_are_too_many_to_broadcast(
     spark, awkward, tiny_budget, query, sql
 ):
     assert_same_rows(query(spark, awkward.dir), awkward.sql(sql))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (evaluation.roc_auc_per_model, evaluation_sql.ROC_AUC_PER_MODEL),
+        (evaluation.threshold_tuning, evaluation_sql.THRESHOLD_TUNING),
+    ],
+    ids=["roc_area", "threshold"],
+)
+def test_equal_margins_may_be_split_between_tasks(spark, awkward, monkeypatch, query, sql):
+    monkeypatch.setattr(curves, "MARGINS_PER_WALK", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_same_rows(query(spark, awkward.dir), awkward.sql(sql))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

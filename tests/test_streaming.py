@@ -1,17 +1,24 @@
 """A streaming job that is stopped and restarted ends with the same tables as one that is not."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hingeline.operators.samples import labelled_rows
+from hingeline.plans.experiments import run_sweep
 from hingeline.queries.inputs import read_class_models, read_models, read_network
 from hingeline.sources.catalog import TABLES
+from hingeline.sources.feature_lines import read_feature_files
 from hingeline.sources.files import Location
+from hingeline.sources.images import read_image_files
+from hingeline.sources.result_files import read_result_files
 from hingeline.sources.tables import Table
 from hingeline.streaming import features, models, runs
 from hingeline.streaming.batches import stream_folder, stream_table
+from tests.support import otters, png
 from tests.support.awkward import FEN, MOSS, write_table
-from tests.support.data import assert_same_rows
+from tests.support.data import assert_same_rows, tuples_of
 
 
 def extraction(stream, folder, data):
@@ -100,3 +107,28 @@ def test_a_stored_table_arrives_whole_in_several_batches(spark, awkward, tmp_pat
     counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     counting.trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == marks.count()
+
+
+def test_streams_follow_the_folders_that_batch_jobs_use(spark, folder):
+    otters.write_feature_files(folder)
+    lines = read_feature_files(spark, f"{folder}/features", streaming=True)
+    features.start_feature_upsert(lines, folder, 2).awaitTermination()
+    delivered = features.delivered_features(spark, folder).read()
+    assert tuples_of(delivered, "class_name", "sample_index", "features") == sorted(otters.SAMPLES)
+    for threshold in (1, 2):
+        run_sweep(spark, folder, "otter", "red_fox", threshold, 1, width=2)
+        results = read_result_files(spark, f"{folder}/results", streaming=True)
+        runs.start_report(results, folder).awaitTermination()
+    reported = tuples_of(runs.live_report(spark, folder).read(), "nb_training_data", "error")
+    assert reported == [(1, 1 / 3), (2, 0.5)]
+
+
+def test_a_photo_with_an_old_file_time_is_not_dropped(spark, awkward, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for index, modified_at in ((1, 1.7e9), (2, 1e9)):
+        (inbox / f"otter_{index}.png").write_bytes(png.encode([[[index]]]))
+        os.utime(inbox / f"otter_{index}.png", (modified_at, modified_at))
+        extraction(read_image_files(spark, inbox, streaming=True), folder, awkward).awaitTermination()
+    extracted = features.extracted_features(spark, folder).read()
+    assert tuples_of(extracted, "sample_index") == [(1,), (2,)]
