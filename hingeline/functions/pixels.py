@@ -37,17 +37,17 @@ def resize(picture: np.ndarray, side: int = INPUT_SIDE) -> np.ndarray:
     return columns.take(source_positions(picture.shape[0], side), axis=0)
 
 
-def tensor(picture: np.ndarray, side: int = INPUT_SIDE, means=CHANNEL_MEANS) -> np.ndarray:
-    """The resized, mean-centred picture in double precision."""
-    return resize(picture, side) - np.tile(means, (side, 1))
+def mean_centred(pictures: np.ndarray, means=CHANNEL_MEANS) -> np.ndarray:
+    """The input tensor of a resized picture, or of a stack of them, in single precision."""
+    return pictures - np.tile(np.float32(means), (pictures.shape[-2], 1))
 
 
-def block_means(picture: np.ndarray, block: int, side: int = INPUT_SIDE) -> np.ndarray:
-    """The tensor's mean per square block and channel, by block row, block column and channel.
+def block_means(pictures: np.ndarray, block: int) -> np.ndarray:
+    """Per resized picture, its tensor's means by block row, block column and channel.
 
-    The sums are taken over bytes, so the eight times larger tensor is never built.
+    The sums are taken over bytes, so they are exact and the much larger tensor is never built.
     """
-    grid = side // block
-    bands = resize(picture, side).reshape(grid, block, -1).sum(axis=1, dtype=np.uint32)
-    sums = bands.reshape(grid, grid, block, 3).sum(axis=2)
-    return (sums / block**2 - CHANNEL_MEANS).ravel()
+    count, grid = len(pictures), pictures.shape[1] // block
+    bands = pictures.reshape(count, grid, block, -1).sum(axis=2, dtype=np.uint32)
+    sums = bands.reshape(count, grid, grid, block, 3).sum(axis=3)
+    return (sums / block**2 - CHANNEL_MEANS).reshape(count, -1)

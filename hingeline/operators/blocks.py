@@ -4,6 +4,7 @@ Each task adds its rows into one array, and the arrays are added up in a tree. W
 executors is therefore as large as the model, however many samples there are.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,12 +19,16 @@ from hingeline.functions.matrices import rows_by_value, with_matrices
 from hingeline.runtime import cached, checkpointed, partition_count
 
 MIN_PARTITIONS = 4
-# Few enough rows for a block to stay in the processor's cache while it is used twice.
+# Enough rows for fast matrix products, and few enough to unpack a block in the processor's cache.
 BLOCK_ROWS = 256
-TASKS_PER_CORE = 2
+# A pass gives each core one task, and more only when a task would exceed this many scan partitions.
+PARTITIONS_PER_TASK = 16
+MAX_TASKS_PER_CORE = 4
 # Partial sums are combined on the executors until no more than this would be fetched.
 FETCH_BYTES = 128 * 1024 * 1024
 FAN_IN = 32
+# Fewer objects than importing NumPy creates, and more than Python freezes by itself.
+LIBRARY_OBJECTS = 10_000
 
 PARTIAL_SUM = StructType([StructField("total", BinaryType())])
 PACKED = [StructField(name, BinaryType()) for name in ("tags", "positions", "values")]
@@ -48,6 +53,10 @@ def sum_batches(
 
 def _summing(add: Callable, shape: tuple[int, ...]) -> Callable:
     def sum_partition(batches):
+        # PySpark collects all garbage between tasks, which can take longer than a pass does.
+        # Setting the imported libraries' objects aside, once per worker, makes that instant.
+        if gc.get_freeze_count() < LIBRARY_OBJECTS:
+            gc.freeze()
         total = np.zeros(shape)
         for batch in batches:
             add(total, batch)
@@ -125,7 +134,8 @@ def packed(
     blocks = checkpointed(rows.mapInArrow(pack, StructType([rows.schema["group"], *PACKED])))
     found = partition_count(blocks)
     cores = samples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min_partitions, min(found, TASKS_PER_CORE * cores))
+    waves = min(math.ceil(found / (cores * PARTITIONS_PER_TASK)), MAX_TASKS_PER_CORE)
+    partitions = max(min_partitions, min(found, waves * cores))
     if found < partitions:
         blocks = checkpointed(blocks.repartition(partitions))
     with cached(blocks):

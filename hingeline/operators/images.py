@@ -8,6 +8,7 @@ never crosses between processes unless it is the result.
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ from hingeline.functions.pixels import (
     CHANNELS,
     INPUT_SIDE,
     frame_picture,
+    mean_centred,
     resize,
-    tensor,
 )
 from hingeline.operators.networks import Network
 from hingeline.schemas import IMAGE
 
-# A task holds this many decoded pictures at once; they are also the network's batch.
+# The network's batch. Only one picture at a time is held at its original size.
 PICTURES_AT_ONCE = 32
 # Spark's image type uses OpenCV's code for three 8-bit channels.
 THREE_CHANNEL_MODE = 16
@@ -44,16 +45,16 @@ def decode_images(images: DataFrame, side: int | None = None) -> DataFrame:
         height, width, channels = picture.shape
         return None, height, width, channels, THREE_CHANNEL_MODE, picture.tobytes()
 
-    return _map_each(images, f"image {IMAGE}", frame)
+    return _map_pictures(images, f"image {IMAGE}", frame)
 
 
 def to_tensors(images: DataFrame, side: int = INPUT_SIDE, means=CHANNEL_MEANS) -> DataFrame:
     """The flat, mean-centred `tensor` of each image, for `predict_batch_udf` and the like."""
 
     def flat_tensor(picture):
-        return tensor(picture, side, means).astype(np.float32).ravel()
+        return mean_centred(resize(picture, side), means).ravel()
 
-    return _map_each(images, "tensor array<float>", flat_tensor)
+    return _map_pictures(images, "tensor array<float>", flat_tensor)
 
 
 def digest_resized(images: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
@@ -64,7 +65,7 @@ def digest_resized(images: DataFrame, side: int = INPUT_SIDE) -> DataFrame:
         return *picture.shape[:2], hashlib.md5(resized).hexdigest(), int(resized.sum())
 
     fields = "source_height int, source_width int, resized_md5 string, byte_sum bigint"
-    return _map_each(images, f"digest struct<{fields}>", digest)
+    return _map_pictures(images, f"digest struct<{fields}>", digest)
 
 
 def summarise_tensors(images: DataFrame, side: int = INPUT_SIDE, means=CHANNEL_MEANS) -> DataFrame:
@@ -76,7 +77,7 @@ def summarise_tensors(images: DataFrame, side: int = INPUT_SIDE, means=CHANNEL_M
         return list(zip(CHANNELS, *(np.array(raw) - means)))
 
     fields = "mean_value double, min_value double, max_value double, top_right double"
-    return _map_each(images, f"channels array<struct<channel string, {fields}>>", summary)
+    return _map_pictures(images, f"channels array<struct<channel string, {fields}>>", summary)
 
 
 def embed_images(images: DataFrame, network: Network) -> DataFrame:
@@ -84,9 +85,9 @@ def embed_images(images: DataFrame, network: Network) -> DataFrame:
 
     def load():
         embed = network.load()
-        return lambda pictures: np.asarray(embed(pictures), np.float64)
+        return lambda pictures: np.asarray(embed(np.stack(pictures)), np.float64)
 
-    return _map_pictures(images, "features array<double>", load)
+    return _map_pictures(images, "features array<double>", partial(resize, side=network.side), load)
 
 
 def label_by_path(images: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def label_by_path(images: DataFrame) -> DataFrame:
 
 
 def extract(images: DataFrame, network: Network) -> DataFrame:
-    """Each photo's class, index, `status` (`ok`, `bad_image` or `bad_name`) and, if ok, features."""
+    """Each photo's class, index, `status` (`ok`, `bad_image`, `bad_name`) and, if ok, features."""
     labelled = label_by_path(embed_images(images.select("image_path", _source(images)), network))
     status = (
         F.when(F.isnull("features"), "bad_image")
@@ -114,12 +115,14 @@ def _source(images: DataFrame) -> str:
     return "image" if "image" in images.columns else "body"
 
 
-def _map_each(images: DataFrame, result: str, describe: Callable) -> DataFrame:
-    return _map_pictures(images, result, lambda: lambda pictures: map(describe, pictures))
+def _map_pictures(
+    images: DataFrame, result: str, describe: Callable, load: Callable | None = None
+) -> DataFrame:
+    """The result for a picture is `describe(picture)`.
 
-
-def _map_pictures(images: DataFrame, result: str, load: Callable) -> DataFrame:
-    """Each task calls `load()` for a function from a list of pictures to their results."""
+    If `load` is given, each task calls it for a function that goes on to transform those
+    results in batches.
+    """
     source = _source(images)
     to_picture = frame_picture if source == "image" else file_picture
     if source == "image":
@@ -128,12 +131,13 @@ def _map_pictures(images: DataFrame, result: str, load: Callable) -> DataFrame:
     names, result_type = schema.names, to_arrow_type(schema[-1].dataType)
 
     def map_batches(batches):
-        transform = load()
+        transform = load() if load else iter
         for chunk in chunks(batches, PICTURES_AT_ONCE):
-            pictures = [to_picture(value) for value in chunk[source].to_pylist()]
-            readable = [picture for picture in pictures if picture is not None]
+            pictures = map(to_picture, chunk[source].to_pylist())
+            described = [None if picture is None else describe(picture) for picture in pictures]
+            readable = [each for each in described if each is not None]
             results = iter(transform(readable) if readable else ())
-            values = [None if picture is None else next(results) for picture in pictures]
+            values = [None if each is None else next(results) for each in described]
             kept = [chunk[name] for name in names[:-1]]
             yield pa.record_batch([*kept, pa.array(values, result_type)], names)
 

@@ -1,7 +1,7 @@
 """The networks that turn pictures into feature vectors. The caller supplies their weights."""
 
 from collections.abc import Callable, Sequence
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyarrow.fs import FileSystem
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import dot_products
-from hingeline.functions.pixels import block_means, tensor
+from hingeline.functions.pixels import CHANNEL_MEANS, INPUT_SIDE, block_means, mean_centred
 from hingeline.runtime import collect_if_small
 from hingeline.sources.files import Location
 
@@ -19,12 +19,16 @@ POOLING_BLOCK = 32
 
 
 class Network(Protocol):
-    """Anything that can be pickled to the executors and turned into a function there."""
+    """Anything that can be pickled to the executors and turned into a function there.
 
+    It reads square pictures of `side` pixels, and gives `width` features for each.
+    """
+
+    side: int
     width: int
 
-    def load(self) -> Callable[[list[np.ndarray]], np.ndarray]:
-        """Called once per task. The function maps pictures to one row of features each."""
+    def load(self) -> Callable[[np.ndarray], np.ndarray]:
+        """Called once per task. The function maps a stack of pictures to a matrix of features."""
 
 
 class DenseNetwork:
@@ -33,11 +37,12 @@ class DenseNetwork:
     def __init__(self, layers: list[tuple[np.ndarray, np.ndarray]], block: int = POOLING_BLOCK):
         self.layers = layers
         self.block = block
+        self.side = INPUT_SIDE
         self.width = len(layers[-1][1])
 
-    def load(self) -> Callable[[list[np.ndarray]], np.ndarray]:
+    def load(self) -> Callable[[np.ndarray], np.ndarray]:
         def embed(pictures):
-            values = np.array([block_means(picture, self.block) for picture in pictures])
+            values = block_means(pictures, self.block)
             for weights, biases in self.layers:
                 values = np.maximum(dot_products(values, weights) + biases, 0.0)
             return values
@@ -45,15 +50,16 @@ class DenseNetwork:
         return embed
 
 
-class OnnxNetwork:
-    """A graph that ONNX Runtime runs on mean-centred 224 x 224 blue-green-red tensors."""
+class OnnxNetwork(NamedTuple):
+    """A graph that ONNX Runtime runs on mean-centred blue-green-red tensors."""
 
-    def __init__(self, uri: str, width: int, output: str | None):
-        self.uri = uri
-        self.width = width
-        self.output = output
+    uri: str
+    width: int
+    output: str | None
+    side: int
+    means: tuple[float, float, float]
 
-    def load(self) -> Callable[[list[np.ndarray]], np.ndarray]:
+    def load(self) -> Callable[[np.ndarray], np.ndarray]:
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
@@ -65,7 +71,7 @@ class OnnxNetwork:
         outlet = self.output or session.get_outputs()[0].name
 
         def embed(pictures):
-            tensors = np.array([tensor(picture) for picture in pictures], np.float32)
+            tensors = mean_centred(pictures, self.means)
             if inlet.shape[1] == 3:
                 tensors = tensors.transpose(0, 3, 1, 2)
             feeds = tensors[:, None] if inlet.shape[0] == 1 else [tensors]
@@ -96,7 +102,12 @@ def dense_network(
 
 
 def onnx_network(
-    spark: SparkSession, path: str, width: int, output: str | None = None
+    spark: SparkSession,
+    path: str,
+    width: int,
+    output: str | None = None,
+    side: int = INPUT_SIDE,
+    means: tuple[float, float, float] = CHANNEL_MEANS,
 ) -> OnnxNetwork:
     """A large pretrained network, such as VGG16 exported up to its next-to-last layer.
 
@@ -104,4 +115,4 @@ def onnx_network(
     channels first or last, and one tensor or a batch; `output` names the graph output to use if
     that is not the first.
     """
-    return OnnxNetwork(Location(spark, path).uri(), width, output)
+    return OnnxNetwork(Location(spark, path).uri(), width, output, side, means)

@@ -123,7 +123,7 @@ def index_within_class(vectors: DataFrame, unique_id: str, threshold: int) -> Da
 
     The first `threshold` of each class by `unique_id` get their place, and all others
     `threshold + 1`. Numbering every row would sort a whole class in one task, whereas the first
-    few are found by a partial top-k over the ids alone.
+    few (by default up to 1000) are found by a partial top-k over the ids alone.
     """
     place = F.row_number().over(Window.partitionBy("class_name").orderBy(unique_id))
     numbered = vectors.select(unique_id, place.alias("sample_index"))

@@ -25,7 +25,7 @@ from hingeline.runtime import in_cohorts
 from hingeline.schemas import LINEAR_MODEL
 
 PENALTY = 0.01
-# Optional columns of a config table, with the values that apply when they are absent.
+# Optional columns of a config table, with the values that apply when they are absent or null.
 SETTINGS = {
     "penalty": PENALTY,
     "step_size": 1.0,
@@ -101,8 +101,8 @@ def _shared_descents(configs: list[dict]) -> tuple[list[dict], np.ndarray]:
     """The distinct configs when step limits are ignored, and which of them each config is."""
     places, descents, followed = {}, [], []
     for config in configs:
-        settings = {name: config.get(name, default) for name, default in SETTINGS.items()}
-        settings |= {name: config[name] for name in SPLIT_COLUMNS if name in config}
+        given = [name for name in (*SETTINGS, *SPLIT_COLUMNS) if config.get(name) is not None]
+        settings = SETTINGS | {name: config[name] for name in given}
         key = tuple(tuple(v) if isinstance(v, list) else v for v in settings.values())
         if key not in places:
             places[key] = len(descents)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.names import feature_file_of
-from hingeline.operators.images import extract
+from hingeline.operators.images import decode_images, extract
 from hingeline.operators.merging import latest
 from hingeline.operators.networks import Network
 from hingeline.runtime import checkpointed, spread
@@ -32,6 +32,13 @@ def run_extraction(
     return extracted
 
 
+def store_pixels(images: DataFrame, folder: str) -> DataFrame:
+    """Decode a listing of photos into `<folder>/pixels`; a bad file gets a null `image`."""
+    table = Workspace(images.sparkSession, folder).table("pixels")
+    table.replace(decode_images(spread(images)))
+    return table.read()
+
+
 def find_backlog(images: DataFrame, feature_files: DataFrame, width: int) -> DataFrame:
     """The photos whose newest feature file is `missing`, `stale` or `broken`.
 

@@ -1,10 +1,11 @@
-"""Filling and refreshing the model store."""
+"""Jobs that store models and their predictions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.models import check_models, first_saved, usable_models
-from hingeline.operators.scoring import evaluate
+from hingeline.operators.moments import linear_discriminants
+from hingeline.operators.scoring import evaluate, score
 from hingeline.operators.svm import train, was_trained
 from hingeline.runtime import checkpointed
 from hingeline.schemas import CONFIG
@@ -80,3 +81,17 @@ def continue_models(
         )
     )
     return continued.join(errors, "model_id")
+
+
+def store_classifier(training: DataFrame, folder: str, width: int) -> DataFrame:
+    """Learn one classifier of all classes into `<folder>/classifier`, a row per class name."""
+    table = Workspace(training.sparkSession, folder).table("classifier")
+    table.replace(linear_discriminants(training, width))
+    return table.read()
+
+
+def store_predictions(samples: DataFrame, models: DataFrame, folder: str, width: int) -> DataFrame:
+    """Replace `<folder>/predictions` by each model's verdict on each of its test samples."""
+    table = Workspace(samples.sparkSession, folder).table("predictions")
+    table.replace(score(samples, models, width, sample_columns=("sample_id",)).drop("is_training"))
+    return table.read()

@@ -13,9 +13,9 @@ from hingeline.operators.metrics import (
     with_rates,
 )
 from hingeline.operators.scoring import CONFUSION, evaluate, score
+from hingeline.plans.models import store_predictions
 from hingeline.queries.inputs import WIDTH, read_models, read_samples
 from hingeline.runtime import new_folder
-from hingeline.sources.tables import Table
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
@@ -24,10 +24,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, i
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each model's prediction for each of its test samples, and read them back."""
-    table = Table(spark, new_folder(spark, "predictions"))
-    scores = score(*_inputs(spark, data_dir), sample_columns=("sample_id",))
-    table.replace(scores.drop("is_training"))
-    return table.read()
+    samples, models, width = _inputs(spark, data_dir)
+    return store_predictions(samples, models, new_folder(spark, "scoring"), width)
 
 
 def misclassified_samples(spark: SparkSession, data_dir: str) -> DataFrame:

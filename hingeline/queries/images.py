@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import position_weighted_sum, vector_sum
 from hingeline.operators.images import (
-    decode_images,
     digest_resized,
     embed_images,
     label_by_path,
     summarise_tensors,
 )
-from hingeline.plans.extraction import find_backlog, run_extraction
+from hingeline.plans.extraction import find_backlog, run_extraction, store_pixels
 from hingeline.queries.inputs import WIDTH, read_network
 from hingeline.runtime import new_folder, spread
 from hingeline.sources.catalog import read_table
-from hingeline.sources.tables import Table
 
 LABELS = ("image_path", "class_name", "sample_index")
 
@@ -39,9 +37,8 @@ def image_path_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every photo into a table of pixels; list sizes, digests and unreadable files."""
-    table = Table(spark, new_folder(spark, "pixels"))
-    table.replace(decode_images(spread(read_table(spark, data_dir, "image_files"))))
-    return table.read().select(
+    photos = read_table(spark, data_dir, "image_files")
+    return store_pixels(photos, new_folder(spark, "scan")).select(
         "image_path",
         F.isnotnull("image").alias("decoded"),
         "image.height",

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.vectors import is_vector
 from hingeline.operators.configs import one_vs_all_configs, one_vs_one_configs
-from hingeline.operators.moments import linear_discriminants
 from hingeline.operators.multiclass import confusion_matrix, rank_classes, vote
 from hingeline.operators.svm import has_both_sides, has_class1, train
 from hingeline.plans.experiments import run_every_class, run_every_pair
+from hingeline.plans.models import store_classifier
 from hingeline.queries.inputs import WIDTH, read_class_models, read_samples
 from hingeline.runtime import new_folder
 from hingeline.schemas import DEFAULT_ITERATIONS, DEFAULT_THRESHOLD, PAIR
 from hingeline.sources.catalog import read_table
-from hingeline.sources.tables import Table
 
 PAIR_ITERATIONS = 10
 SAMPLE = ("sample_id", "class_name")
@@ -67,7 +65,7 @@ def multiclass_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_classes_per_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest classes of every stored vector, unlabelled ones included."""
-    vectors = read_table(spark, data_dir, "feature_vectors").where(is_vector("features", WIDTH))
+    vectors = read_table(spark, data_dir, "feature_vectors")
     models = read_class_models(spark, data_dir)
     return rank_classes(vectors, models, WIDTH, ("sample_id",), places=3).drop("probability")
 
@@ -75,8 +73,7 @@ def top_classes_per_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save one classifier of all classes; give test samples a class and a probability."""
     samples = read_samples(spark, data_dir)
-    classifier = Table(spark, new_folder(spark, "classifier"))
     training = samples.where(F.col("sample_index") <= DEFAULT_THRESHOLD)
-    classifier.replace(linear_discriminants(training, WIDTH))
-    best = rank_classes(_held_out(samples), classifier.read(), WIDTH, SAMPLE)
+    classifier = store_classifier(training, new_folder(spark, "classifier"), WIDTH)
+    best = rank_classes(_held_out(samples), classifier, WIDTH, SAMPLE)
     return best.select(*SAMPLE, "predicted_class", "probability")

@@ -18,7 +18,8 @@ class Location:
     """A path on any Hadoop file system, seen as Spark's readers and writers see it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_type = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(str(path))
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,9 +31,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith("."))
+        if not self.exists():
+            return []
+        entries = self._system.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # One call into the JVM for the whole listing, rather than several per entry.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith("."))
 
     def publish(self, name: str, text: str) -> None:
         """Create a small file in the folder that appears only once it is complete."""

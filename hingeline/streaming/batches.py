@@ -1,8 +1,11 @@
 """What the streaming jobs share: their sources, and exactly-once writes.
 
 Spark hands a micro-batch over again, under the same number, if a job stopped before finishing
-it. Every write is labelled with that number, and a `Table` takes a label only once. No job has
-a watermark, because none may drop a late row.
+it. Every write is labelled with that number, and a `Table` takes a label only once.
+
+No job may drop a late row, so none has a watermark, and a state store could never be pruned.
+Running totals live in the output table instead: a batch is reduced to one row per key and
+merged in.
 """
 
 from collections.abc import Callable
@@ -47,12 +50,10 @@ def start_batches(
     name: str,
     write: Callable[[DataFrame, str], None],
     trigger: dict | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `write(batch, label)` for each micro-batch, resuming where this job last stopped."""
     return (
         stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch_{number}"))
-        .outputMode(output_mode)
         .option("checkpointLocation", workspace.path(f"progress/{name}"))
         .trigger(**(trigger or UNTIL_CAUGHT_UP))
         .start()

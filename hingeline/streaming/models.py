@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hingeline.operators.merging import latest
 from hingeline.operators.moments import Moments, least_squares_weights, moments
 from hingeline.operators.multiclass import rank_classes
 from hingeline.operators.samples import training_set
@@ -18,7 +17,6 @@ from hingeline.streaming.batches import start_batches
 from hingeline.streaming.features import start_on_lines
 
 CLASSIFIED, DAILY_ERRORS, ONLINE_MODEL = "classified_files", "daily_errors", "online_model"
-MODEL_DAY = ("model_id", "extracted_on")
 ONLINE_STATE = "dim int, weight double, n_train bigint, total double, products array<double>"
 
 
@@ -45,36 +43,35 @@ def start_classification(
     return start_on_lines(files, folder, width, CLASSIFIED, write, trigger)
 
 
+def _add_up_days(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("model_id", "extracted_on").agg(
+        F.sum("n_test").alias("n_test"), F.sum("n_wrong").alias("n_wrong")
+    )
+    return totals.withColumn("error", F.col("n_wrong") / F.col("n_test"))
+
+
 def daily_errors(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that `start_daily_errors` keeps. Counts only grow, so the largest is current."""
-    table = Workspace(spark, folder).table(DAILY_ERRORS)
-    return KeyedTable(table, lambda rows: latest(rows, MODEL_DAY, ["n_test"]))
+    """The table that `start_daily_errors` keeps: two counts and their ratio per model and day."""
+    return KeyedTable(Workspace(spark, folder).table(DAILY_ERRORS), _add_up_days)
 
 
 def start_daily_errors(
     samples: DataFrame, models: DataFrame, folder: str, width: int, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep each model's test error per day of extraction current, however late samples come.
-
-    The state is two counters per model and day, whatever the number of samples. A repeated batch
-    must be computed again to rebuild that state; it yields the same totals, which merge away.
-    """
+    """Keep each model's test error per day of extraction current, however late samples come."""
     workspace = Workspace(samples.sparkSession, folder)
+    table = daily_errors(workspace.spark, folder)
     dated = samples.where(F.isnotnull("extracted_at")).withColumn(
         "extracted_on", F.col("extracted_at").cast("date")
     )
-    counts = (
-        score(dated, models, width, sample_columns=("extracted_on",))
-        .groupBy(*MODEL_DAY)
-        .agg(F.count("*").alias("n_test"), F.count_if(is_wrong()).alias("n_wrong"))
-        .withColumn("error", F.col("n_wrong") / F.col("n_test"))
+    verdicts = score(dated, models, width, sample_columns=("extracted_on",)).withColumns(
+        {"n_test": F.lit(1), "n_wrong": is_wrong().cast("int")}
     )
-    table = daily_errors(workspace.spark, folder)
 
-    def write(changed: DataFrame, _: str) -> None:
-        table.upsert(changed)
+    def write(batch: DataFrame, label: str) -> None:
+        table.upsert(_add_up_days(batch), label)
 
-    return start_batches(counts, workspace, DAILY_ERRORS, write, trigger, "update")
+    return start_batches(verdicts, workspace, DAILY_ERRORS, write, trigger)
 
 
 def online_model(spark: SparkSession, folder: str) -> Table:

@@ -1,9 +1,4 @@
-"""Reports and statuses that follow running experiments.
-
-Both tables gain keys without end and must accept any lateness. Their state therefore lives in
-the table itself rather than in a state store that could never be pruned: a batch is reduced to
-one row per key, and merged in.
-"""
+"""Reports and statuses that follow running experiments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

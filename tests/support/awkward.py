@@ -149,7 +149,8 @@ def _image_files(random) -> list[tuple]:
     files |= {f"bad/{FEN}_{number}.png": body for number, body in enumerate(bodies)}
     files["bad/nameless.png"] = None
     files["big/tall_1.png"] = photo(FEN, 3, (301, 5))
-    files["big/palette_2.jpg"] = png.encode([[[0], [1]], [[2], [1]]], [4], random.random((3, 3)) * 255)
+    palette = random.integers(0, 256, (3, 3))
+    files["big/palette_2.jpg"] = png.encode([[[0], [1]], [[2], [1]]], [4], palette)
     return [
         (path, DAY + timedelta(hours=number % 3), body)
         for number, (path, body) in enumerate(files.items())
@@ -252,7 +253,8 @@ def _result_files(random) -> list[tuple]:
     changes += [{"train_duration": 2.0, "predict_duration": 3}, {"train_duration": "slow"}]
     changes += [{"training_duration": "slow", "train_duration": 2.0}]
     bodies += [json.dumps(record | change) for change in changes]
-    bodies += [json.dumps([record | change for change in changes]), f"\n\t {text}\r\n", "{}", "[{}]"]
+    bodies += [json.dumps([record | change for change in changes])]
+    bodies += [f"\n\t {text}\r\n", "{}", "[{}]"]
     bodies += [None, "", " ", "null", "3", '"text"', "stopped", text[:-1], f"[{text}", f"{text}]"]
     bodies += [f"{text} x", text + text, f"{text},{text}", f"[{text}][]", f"[{text}],[{text}]"]
     bodies += [f"[{text},null]", f"[{text},3]", f"[[{text}]]", f"[{text}]]", text.replace('"', "'")]

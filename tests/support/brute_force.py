@@ -179,7 +179,8 @@ def frames(data: DataSet) -> Iterator[tuple[int, np.ndarray]]:
     for row in data.rows("image_frames"):
         image = row["image"] or {}
         shape = [image.get(name) or 0 for name in ("height", "width", "nchannels")]
-        if min(shape) > 0 and shape[2] in (1, 3, 4) and len(image["data"] or b"") == math.prod(shape):
+        n_bytes = len(image.get("data") or b"")
+        if min(shape) > 0 and shape[2] in (1, 3, 4) and n_bytes == math.prod(shape):
             pixels = np.frombuffer(image["data"], np.uint8).reshape(shape)
             yield row["frame_id"], pixels[:, :, [0, 0, 0] if shape[2] == 1 else [0, 1, 2]]
 
@@ -192,7 +193,8 @@ def photos(data: DataSet) -> dict[str, np.ndarray | None]:
 @cache
 def layer(data: DataSet, name: str) -> tuple[np.ndarray, np.ndarray]:
     units = {u["unit_index"]: u for u in data.rows("network_units") if u["layer_name"] == name}
-    return tuple(np.array([units[at][part] for at in sorted(units)]) for part in ("weights", "bias"))
+    in_order = [units[at] for at in sorted(units)]
+    return np.array([u["weights"] for u in in_order]), np.array([u["bias"] for u in in_order])
 
 
 def embedding(data: DataSet, picture: np.ndarray, layers=("fc1", "fc2")) -> np.ndarray:

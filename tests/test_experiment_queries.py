@@ -44,7 +44,8 @@ def test_sweeps(spark, data, query, class2, limits):
 
 
 def test_sweep_restart(spark, data):
-    recorded = {plain.config_of(row): row for row in data.sql(f"WITH {HISTORY} FROM current_errors")}
+    history = data.sql(f"WITH {HISTORY} FROM current_errors")
+    recorded = {plain.config_of(row): row for row in history}
     expected = []
     for config in product([MOSS], [FEN], range(25, 200, 25), (10, 25)):
         run = recorded.get(config) or plain.experiment(plain.line_samples(data), *config)

@@ -8,7 +8,7 @@ from hingeline.operators import curves
 from hingeline.queries import evaluation, evaluation_sql
 from tests.support.data import assert_same_rows
 
-AREAS = ("images", "features", "experiments", "models", "evaluation", "multiclass", "runs", "streams")
+AREAS = "images features experiments models evaluation multiclass runs streams".split()
 
 
 def queries_with_sql(*areas: str) -> list:

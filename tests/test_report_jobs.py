@@ -22,7 +22,8 @@ from tests.support.data import tuples_of
 def write_results(folder: Path) -> str:
     def record(error, training, prediction, keys=("training_duration", "prediction_duration")):
         config = {"class1": "otter", "class2": "red_fox", "nb_training_data": 2}
-        return config | {"iteration_model": 10, "error": error, keys[0]: training, keys[1]: prediction}
+        durations = dict(zip(keys, (training, prediction)))
+        return config | {"iteration_model": 10, "error": error} | durations
 
     short_keys = ("train_duration", "predict_duration")
     bodies = {

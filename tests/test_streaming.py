@@ -129,6 +129,7 @@ def test_a_photo_with_an_old_file_time_is_not_dropped(spark, awkward, tmp_path,
     for index, modified_at in ((1, 1.7e9), (2, 1e9)):
         (inbox / f"otter_{index}.png").write_bytes(png.encode([[[index]]]))
         os.utime(inbox / f"otter_{index}.png", (modified_at, modified_at))
-        extraction(read_image_files(spark, inbox, streaming=True), folder, awkward).awaitTermination()
+        photos = read_image_files(spark, inbox, streaming=True)
+        extraction(photos, folder, awkward).awaitTermination()
     extracted = features.extracted_features(spark, folder).read()
     assert tuples_of(extracted, "sample_index") == [(1,), (2,)]
