@@ -11,6 +11,7 @@ from hingeline.functions.names import run_fingerprint
 from hingeline.functions.numbers import is_finite
 from hingeline.operators.merging import latest
 from hingeline.operators.metrics import QUANTILE_ACCURACY
+from hingeline.operators.samples import count_splits
 from hingeline.schemas import CONFIG, DURATIONS, PAIR, RECORD_ORDER, REPORT_COLUMNS, REPORT_KEY
 from hingeline.sources.result_files import is_complete
 
@@ -71,6 +72,21 @@ def best_configs(records: DataFrame) -> DataFrame:
     )
 
 
+def against_constant_answer(records: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each config's current error beside the error of always naming its larger side.
+
+    Against all others a class is rare, so a small error may mean that it was never predicted.
+    """
+    n_test = F.col("test_class1") + F.col("test_other")
+    baseline = F.try_divide(F.least("test_class1", "test_other"), n_test)
+    return count_splits(samples, current_errors(records)).select(
+        *REPORT_KEY,
+        n_test.alias("n_test"),
+        baseline.alias("baseline_error"),
+        (F.col("error") < baseline).alias("beats_baseline"),
+    )
+
+
 def repeatability(records: DataFrame) -> DataFrame:
     """For configs run more than once, whether all runs gave the same error."""
     return (

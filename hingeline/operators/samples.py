@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import is_vector
-from hingeline.operators.splits import against_all
+from hingeline.operators.splits import scope, scopes_used
 from hingeline.runtime import broadcast_if_small
 from hingeline.schemas import ALL, CONFIG, DEFAULT_THRESHOLD
 
@@ -57,47 +57,35 @@ def training_set(
     return label_and_split(training, class1, class2, threshold).drop("split_name")
 
 
-def join_on_classes(samples: DataFrame, configs: DataFrame, *also_equal: str) -> DataFrame:
-    """Pair each config with the rows of the classes that it selects.
+def count_splits(samples: DataFrame, configs: DataFrame) -> DataFrame:
+    """Add `train_class1`, `train_other`, `test_class1` and `test_other` to configs.
 
-    `class_name IN (class1, class2) OR class2 = 'All'` would be a nested loop. Instead each row
-    is offered under its own class and under a key for everything, which gives an equi-join.
+    Samples are first counted per index, for each class and for all classes together. A config
+    then meets two such histograms, however many samples and classes there are.
     """
-
-    def scope(everything: bool, name: Column) -> Column:
-        return F.struct(F.lit(everything).alias("everything"), name.alias("name"))
-
-    whole = scope(True, F.lit(""))
-    offered = F.array(whole, scope(False, F.col("class_name")))
-    pair = F.array_distinct(F.array(scope(False, F.col("class1")), scope(False, F.col("class2"))))
-    wanted = F.when(against_all(configs.columns), F.array(whole)).otherwise(pair)
-    return (
-        samples.withColumn("scope", F.explode(offered))
-        .join(configs.withColumn("scope", F.explode(wanted)), ["scope", *also_equal])
-        .drop("scope")
+    counts = (
+        samples.groupingSets(
+            [["class_name", "sample_index"], ["sample_index"]], "class_name", "sample_index"
+        )
+        .count()
+        .withColumn("scope", scope(F.col("class_name")))
     )
+    wanted = F.array_union(scopes_used(configs.columns), F.array(scope(F.col("class1"))))
+    histograms = configs.select(*CONFIG, F.explode(wanted).alias("scope")).distinct()
+    own = F.col("class_name") == F.col("class1")
 
+    def sizes(part: str, inside: Column) -> list[Column]:
+        def total(chosen: Column) -> Column:
+            return F.sum(F.when(inside & chosen, F.col("count")))
 
-def count_splits(samples: DataFrame, configs: DataFrame) -> DataFrame:
-    """Add `train_class1`, `train_other`, `test_class1` and `test_other` to configs.
+        class1 = F.coalesce(total(own), F.lit(0))
+        other = F.coalesce(total(F.isnull("class_name")) - class1, total(~own))
+        return [class1.alias(f"{part}_class1"), other.alias(f"{part}_other")]
 
-    Samples are first counted per class and index, so the join sees none of them.
-    """
-    counts = samples.groupBy("class_name", "sample_index").count()
-    trains = F.col("sample_index") <= F.col("nb_training_data")
-    own = F.col("class_name") == F.col("class1")
-    cells = {
-        "train_class1": trains & own,
-        "train_other": trains & ~own,
-        "test_class1": ~trains & own,
-        "test_other": ~trains & ~own,
-    }
-    sizes = (
-        join_on_classes(counts, configs.select(*CONFIG).distinct())
-        .groupBy(*CONFIG)
-        .agg(*(F.sum(F.when(cell, F.col("count"))).alias(name) for name, cell in cells.items()))
-    )
-    return configs.join(sizes, list(CONFIG), "left").fillna(0, list(cells))
+    training = F.col("sample_index") <= F.col("nb_training_data")
+    found = histograms.join(counts, "scope").groupBy(*CONFIG)
+    found = found.agg(*sizes("train", training), *sizes("test", ~training))
+    return configs.join(found, list(CONFIG), "left").fillna(0, found.columns[len(CONFIG) :])
 
 
 def describe_classes(

@@ -14,8 +14,17 @@ from pyspark.sql.types import StructType
 
 from hingeline.functions.matrices import dot_products, rows_by_value, with_matrices
 from hingeline.functions.vectors import dot, is_vector
-from hingeline.operators.samples import join_on_classes
-from hingeline.operators.splits import BOTH, SPLIT_COLUMNS, TEST, TRAIN, Splits, needed, trains
+from hingeline.operators.splits import (
+    BOTH,
+    SPLIT_COLUMNS,
+    TEST,
+    TRAIN,
+    Splits,
+    needed,
+    scope,
+    scopes_used,
+    trains,
+)
 from hingeline.runtime import arrow_batch, collect_if_small
 
 MODEL_ID = ("model_id",)
@@ -104,7 +113,10 @@ def _score_by_join(samples: DataFrame, models: DataFrame, part: str) -> DataFram
     salts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = samples.withColumn("salt", F.pmod(F.hash(*samples.columns), F.lit(salts)))
     copies = models.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    scores = join_on_classes(salted, copies.hint("merge"), "salt").withColumns(
+    offered = F.array_distinct(F.array(scope(), scope(F.col("class_name"))))
+    salted = salted.withColumn("scope", F.explode(offered))
+    copies = copies.withColumn("scope", F.explode(scopes_used(models.columns)))
+    scores = salted.join(copies.hint("merge"), ["scope", "salt"]).withColumns(
         {
             "is_training": trains(models.columns),
             "label": (~F.col("class_name").eqNullSafe(F.col("class1"))).cast("double"),

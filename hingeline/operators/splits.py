@@ -40,10 +40,22 @@ class Splits:
         return indices[:, None] <= rule[0]
 
 
-def against_all(columns: list[str]) -> Column:
-    """Whether a row's config uses every class."""
-    named_all = F.col("class2") == ALL
-    return named_all & ~F.col("pair_only") if "pair_only" in columns else named_all
+def scope(class_name: Column | None = None) -> Column:
+    """A join key for one class or, if the name is null, for all classes together.
+
+    `class_name IN (class1, class2) OR class2 = 'All'` would be a nested loop. With rows offered
+    under both their scopes, it is an equi-join; the struct lets null match null.
+    """
+    return F.struct(F.lit(class_name).cast("string").alias("name"))
+
+
+def scopes_used(columns: list[str]) -> Column:
+    """The one or two scopes that hold the samples of a row's config."""
+    against_all = F.col("class2") == ALL
+    if "pair_only" in columns:
+        against_all &= ~F.col("pair_only")
+    pair = F.array_distinct(F.array(scope(F.col("class1")), scope(F.col("class2"))))
+    return F.when(against_all, F.array(scope())).otherwise(pair)
 
 
 def trains(columns: list[str]) -> Column:

@@ -37,7 +37,7 @@ def loaded_samples(
     files: DataFrame | None,
     width: int,
     classes: Sequence[str] = (ALL,),
-    min_partitions: int | None = None,
+    min_partitions: int = 1,
 ) -> Iterator[DataFrame]:
     """The samples in feature lines, parsed once and cached for the length of a `with` block.
 

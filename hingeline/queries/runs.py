@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.operators import runs
+from hingeline.operators.samples import valid_samples
 from hingeline.plans.reports import (
     assemble_run_records,
     ingest_runs,
@@ -10,6 +11,7 @@ from hingeline.plans.reports import (
     start_run_table,
     upsert_runs,
 )
+from hingeline.queries.inputs import WIDTH
 from hingeline.runtime import new_folder
 from hingeline.schemas import DURATIONS, REPORT_KEY
 from hingeline.sources.catalog import read_table
@@ -64,6 +66,12 @@ def best_config_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.best_configs(read_table(spark, data_dir, "run_history"))
 
 
+def recorded_error_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recorded errors beat a constant answer on the config's test samples of today."""
+    samples = valid_samples(read_table(spark, data_dir, "feature_vectors"), WIDTH)
+    return runs.against_constant_answer(read_table(spark, data_dir, "run_history"), samples)
+
+
 def run_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether repeated runs agree. If they do not, the data or the model changed."""
     return runs.repeatability(read_table(spark, data_dir, "run_history"))

@@ -1,6 +1,6 @@
 """DuckDB SQL that states the results of queries on result files, run history and marks."""
 
-from hingeline.queries.inputs_sql import CONFIG, IS_COMPLETE, LATEST_FIRST, RECORDS
+from hingeline.queries.inputs_sql import CONFIG, IS_COMPLETE, LATEST_FIRST, RECORDS, SAMPLES
 
 HISTORY = f"""
 history AS (SELECT * FROM run_history WHERE {IS_COMPLETE}),
@@ -100,6 +100,17 @@ WINDOW pair AS (PARTITION BY class1, class2)
 QUALIFY row_number() OVER (pair ORDER BY error, iteration_model, nb_training_data) = 1
 """
 
+RECORDED_ERROR_BASELINES = f"""
+WITH {HISTORY}, {SAMPLES}
+SELECT {CONFIG}, error, count(sample_id) AS n_test,
+    least(count(*) FILTER (class_name = class1), count(*) FILTER (class_name <> class1))
+        / nullif(n_test, 0) AS baseline_error,
+    error < baseline_error AS beats_baseline
+FROM current_errors LEFT JOIN samples
+    ON sample_index > nb_training_data AND (class2 = 'All' OR class_name IN (class1, class2))
+GROUP BY {CONFIG}, error
+"""
+
 RUN_REPEATABILITY = f"""
 WITH {HISTORY}
 SELECT {CONFIG}, count(*) AS n_runs, count(DISTINCT error) AS n_errors, min(error) AS min_error,

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 BROADCAST_BYTES = 32 * 1024 * 1024
 # What a row is assumed to weigh beside its vector: two class names and a few numbers.
 ROW_BYTES = 256
+# The partitions of a small scan hold a few megabytes, and are not worth splitting further.
+MAX_SPLIT = 8
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -29,7 +31,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
         # A scan holds this many rows at once, and a row can be a 32 KB vector or a photo.
         "spark.sql.parquet.columnarReaderBatchSize": "1024",
         # Photos and feature files are small; at the default cost a task would take only 32.
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "1m",
         # Recording the Python call site of every column expression triples the time to build it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -80,10 +82,11 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
-def spread(rows: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, min_partitions: int = 1) -> DataFrame:
     """Split a scan too small to occupy the cores. A larger one is returned unshuffled."""
-    wanted = min_partitions or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(wanted) if partition_count(rows) < wanted else rows
+    found, cores = partition_count(rows), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(min_partitions, min(cores, MAX_SPLIT * found))
+    return rows.repartition(wanted) if found < wanted else rows
 
 
 def arrow_batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
