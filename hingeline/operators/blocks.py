@@ -21,9 +21,7 @@ from hingeline.runtime import cached, checkpointed, partition_count
 MIN_PARTITIONS = 4
 # Enough rows for fast matrix products, and few enough to unpack a block in the processor's cache.
 BLOCK_ROWS = 256
-# A pass gives each core one task, and more only when a task would exceed this many scan partitions.
-PARTITIONS_PER_TASK = 16
-MAX_TASKS_PER_CORE = 4
+SCAN_PARTITIONS_PER_TASK = 8
 # Partial sums are combined on the executors until no more than this would be fetched.
 FETCH_BYTES = 128 * 1024 * 1024
 FAN_IN = 32
@@ -34,6 +32,17 @@ PARTIAL_SUM = StructType([StructField("total", BinaryType())])
 PACKED = [StructField(name, BinaryType()) for name in ("tags", "positions", "values")]
 
 
+def tasks_per_pass(rows: DataFrame, partitions: int) -> int:
+    """How many tasks should sum that many scan partitions of the rows.
+
+    Every task returns a whole array, so a pass takes as few waves over the cores as it can
+    without making its tasks too large to cache or retry.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(partitions / (cores * SCAN_PARTITIONS_PER_TASK))
+    return max(1, min(partitions, waves * cores))
+
+
 def sum_batches(
     rows: DataFrame,
     add: Callable[[np.ndarray, pa.RecordBatch], None],
@@ -85,7 +94,7 @@ class Blocks:
         self.partitions = partitions
 
     def of_groups(self, groups: list) -> "Blocks":
-        """The blocks of some groups; the others never leave the cache."""
+        """The blocks of some groups; the others are not sent to Python."""
         chosen = F.array_contains(F.lit(np.array(groups, np.int32)), F.col("group"))
         return Blocks(self.rows.where(chosen), self.width, self.partitions)
 
@@ -133,15 +142,12 @@ def packed(
 
     blocks = checkpointed(rows.mapInArrow(pack, StructType([rows.schema["group"], *PACKED])))
     found = partition_count(blocks)
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    waves = min(math.ceil(found / (cores * PARTITIONS_PER_TASK)), MAX_TASKS_PER_CORE)
-    partitions = max(min_partitions, min(found, waves * cores))
+    partitions = max(min_partitions, tasks_per_pass(blocks, found))
     if found < partitions:
         blocks = checkpointed(blocks.repartition(partitions))
+    elif found > partitions:
+        blocks = blocks.coalesce(partitions)
     with cached(blocks):
-        if found > partitions:
-            blocks.count()
-            blocks = blocks.coalesce(partitions)
         yield Blocks(blocks, width, partitions)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import as_vectors, symmetric_inverse, with_matrices
 from hingeline.functions.vectors import dot, widened
-from hingeline.operators.blocks import sum_batches
+from hingeline.operators.blocks import sum_batches, tasks_per_pass
 from hingeline.operators.samples import valid_samples
 from hingeline.runtime import checkpointed, partition_count
 
@@ -53,7 +53,8 @@ def moments(vectors: DataFrame, width: int, factor: Column | float = 1.0) -> Mom
             total[2:] += scaled.T @ scaled
 
     rows = vectors.select("features", F.lit(factor).cast("double").alias("factor"))
-    sums = sum_batches(rows, add, (width + 2, width), partition_count(rows))
+    tasks = tasks_per_pass(rows, partition_count(rows))
+    sums = sum_batches(rows.coalesce(tasks), add, (width + 2, width), tasks)
     return Moments(int(sums[0, 0]), sums[1], sums[2:])
 
 

@@ -20,6 +20,7 @@ from hingeline.operators.splits import (
     TEST,
     TRAIN,
     Splits,
+    class_group,
     needed,
     scope,
     scopes_used,
@@ -90,7 +91,7 @@ def _score_in_place(
     def score_batches(batches):
         for batch, vectors in with_matrices(batches, width):
             indices = batch["sample_index"].to_numpy()
-            for class_name, rows in rows_by_value(batch["class_name"], rows_at_once):
+            for class_name, rows in rows_by_value(batch["class_group"], rows_at_once):
                 sides = splits.sides(class_name)
                 users = np.flatnonzero(sides)
                 training = splits.trains(indices[rows], users)
@@ -104,8 +105,9 @@ def _score_in_place(
                 columns += [(margins > thresholds[model]).astype(float)]
                 yield pa.record_batch(columns, names)
 
-    inputs = dict.fromkeys([*sample_columns, "class_name", "sample_index", "features"])
-    return samples.where(needed(splits, part)).select(*inputs).mapInArrow(score_batches, schema)
+    inputs = dict.fromkeys([*sample_columns, "class_group", "sample_index", "features"])
+    grouped = samples.where(needed(splits, part)).withColumn("class_group", class_group(splits))
+    return grouped.select(*inputs).mapInArrow(score_batches, schema)
 
 
 def _score_by_join(samples: DataFrame, models: DataFrame, part: str) -> DataFrame:

@@ -65,6 +65,12 @@ def trains(columns: list[str]) -> Column:
     return F.col("sample_index") <= F.col("nb_training_data")
 
 
+def class_group(splits: Splits) -> Column:
+    """A sample's class, or null if no config names it: to the configs, those are all alike."""
+    name = F.col("class_name")
+    return F.when(name.isin(list(splits.codes)), name)
+
+
 def needed(splits: Splits, part: str) -> Column:
     """A filter, simple enough to reach the scan, for the samples in any config's `part`."""
     wanted = F.lit(True)

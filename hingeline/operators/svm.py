@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.blocks import MIN_PARTITIONS, Blocks, packed
-from hingeline.operators.splits import SPLIT_COLUMNS, TRAIN, Splits, needed
+from hingeline.operators.splits import SPLIT_COLUMNS, TRAIN, Splits, class_group, needed
 from hingeline.runtime import in_cohorts
 from hingeline.schemas import LINEAR_MODEL
 
@@ -86,14 +86,9 @@ def has_both_sides() -> Column:
 def training_blocks(
     samples: DataFrame, splits: Splits, width: int, min_partitions: int = MIN_PARTITIONS
 ) -> Iterator[Blocks]:
-    """The samples that train any of the configs, grouped by class and tagged with their index.
-
-    Classes that no config names are all alike to them, and share the group None.
-    """
-    name = F.col("class_name")
-    group = F.when(name.isin(list(splits.codes)), name)
-    training = samples.where(needed(splits, TRAIN))
-    with packed(training, width, group, F.col("sample_index"), min_partitions) as blocks:
+    """The samples that train any of the configs, grouped by class and tagged with their index."""
+    training, index = samples.where(needed(splits, TRAIN)), F.col("sample_index")
+    with packed(training, width, class_group(splits), index, min_partitions) as blocks:
         yield blocks
 
 

@@ -218,9 +218,10 @@ def retrain_forced(
     """
     workspace = Workspace(requests.sparkSession, folder)
     forced = requested_configs(requests).where("forced")
-    incumbents = workspace.models.read(width).join(forced, list(CONFIG), "semi")
+    saved_before = workspace.models.read(width)
     with loaded_samples(workspace, files, width) as samples:
         outcomes = reuse_or_train(workspace, samples, forced, width)
+        incumbents = saved_before.join(outcomes, list(CONFIG), "semi")
         compared = checkpointed(
             evaluate(samples, incumbents, width, CONFIG).select(
                 *CONFIG,

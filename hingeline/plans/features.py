@@ -101,15 +101,16 @@ def export_lines(vectors: DataFrame, folder: str, width: int) -> DataFrame:
 
 
 def store_split(
-    samples: DataFrame,
+    vectors: DataFrame,
     folder: str,
+    width: int,
     class1: str,
     class2: str = ALL,
     threshold: int = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Write the labelled training and test sets as the two partitions of `<folder>/split`."""
-    table = Workspace(samples.sparkSession, folder).table("split", partition_by="split_name")
-    labelled = label_and_split(samples, class1, class2, threshold)
+    table = Workspace(vectors.sparkSession, folder).table("split", partition_by="split_name")
+    labelled = valid_samples(label_and_split(vectors, class1, class2, threshold), width)
     table.replace(labelled.withColumn("features", widened("features")))
     return table.read()
 

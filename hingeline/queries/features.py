@@ -59,6 +59,6 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled training and test sets of the two main classes, and read them back."""
-    samples = valid_samples(read_table(spark, data_dir, "feature_vectors"), WIDTH)
-    stored = store_split(samples, new_folder(spark, "split"), CLASS1, CLASS2)
+    vectors = read_table(spark, data_dir, "feature_vectors")
+    stored = store_split(vectors, new_folder(spark, "split"), WIDTH, CLASS1, CLASS2)
     return stored.select("sample_id", "split_name", "label", "features")

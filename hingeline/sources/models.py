@@ -28,8 +28,14 @@ class ModelStore:
         self._empty = local_frame(spark, [], STORED_MODELS)
 
     def read(self, width: int | None = None) -> DataFrame:
-        """The models as of now, of one width or of all."""
-        models = self.table.read() if self.table.exists() else self._empty
+        """The models as of now, of one width or of all.
+
+        Experiments that ran side by side may both have added a model; it is returned once.
+        """
+        n_writes = len(self.table.live_commits())
+        models = self.table.read() if n_writes else self._empty
+        if n_writes > 1:
+            models = models.dropDuplicates(list(MODEL_KEY))
         return models if width is None else models.where(F.col("width") == width)
 
     def add(self, models: DataFrame) -> None:

@@ -27,7 +27,10 @@ def read_result_files(spark: SparkSession, folder: str, streaming: bool = False)
 
 
 def parse_result_files(files: DataFrame) -> DataFrame:
-    """Add `records` and `shape` (`object`, `array` or `unreadable`) to a listing."""
+    """Add `records` and `shape` (`object`, `array` or `unreadable`) to a listing.
+
+    Only unreadable files keep their `body`, so the result is small enough to cache.
+    """
     body = F.col("body")
     bare = body.rlike(r"\A[ \t\r\n]*+\{")
     as_array = F.when(bare, F.concat(F.lit("["), body, F.lit("]"))).otherwise(body)
@@ -37,8 +40,13 @@ def parse_result_files(files: DataFrame) -> DataFrame:
         .when(~bare & F.forall("records", F.isnotnull), "array")
         .otherwise("unreadable")
     )
-    readable = F.when(F.col("shape") != "unreadable", F.col("records")).otherwise(F.array())
-    return parsed.withColumn("shape", shape).withColumn("records", readable)
+    unreadable = F.col("shape") == "unreadable"
+    return parsed.withColumn("shape", shape).withColumns(
+        {
+            "records": F.when(unreadable, F.array()).otherwise(F.col("records")),
+            "body": F.when(unreadable, body),
+        }
+    )
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ class Table:
     Spark's overwrite mode deletes the old data first, and its append mode shows half-written
     output and repeats rows on a rerun. Here a write appears whole or not at all, and no data is
     moved or deleted, so a job can read a table while it replaces it. A write with a `label`
-    happens only once, which makes restarts safe. A table takes one writer at a time.
+    happens only once, which makes restarts safe. Appends may run side by side, but a
+    replacement needs the table to itself.
     """
 
     def __init__(

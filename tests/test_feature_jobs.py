@@ -61,7 +61,7 @@ def test_feature_files_can_be_picked_out_from_among_the_photos(spark, tmp_path):
 
 
 def test_each_side_of_a_split_can_be_read_alone(spark, folder):
-    store_split(otters.frame(spark, otters.SAMPLES), folder, "otter", "red_fox", threshold=1)
+    store_split(otters.frame(spark, otters.SAMPLES), folder, 2, "otter", "red_fox", threshold=1)
     (current,) = Workspace(spark, folder).table("split").folders()
     training = spark.read.parquet(f"{current}/split_name=train")
     assert tuples_of(training, "class_name", "label") == [("otter", 0.0), ("red_fox", 1.0)]
