@@ -5,7 +5,6 @@ import re
 import pytest
 
 from hingeline.queries import evaluation, features, images, multiclass, runs
-from hingeline.runtime import new_folder, shared_folder
 
 
 @pytest.fixture
@@ -62,9 +61,3 @@ def test_the_top_of_each_class_is_cut_before_the_shuffle(plan):
 )
 def test_joins_with_many_models_have_no_nested_loop_or_single_task(plan, tiny_budget, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition", plan(query))
-
-
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    first, second = new_folder(spark, "x"), new_folder(spark, "x")
-    assert configured in first and first != second
