@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from hingeline.functions.matrices import rows_by_value, with_matrices
-from hingeline.runtime import cached, checkpointed, partition_count
+from hingeline.runtime import cached, checkpointed, map_batches, partition_count
 
 MIN_PARTITIONS = 4
 # Enough rows for fast matrix products, and few enough to unpack a block in the processor's cache.
@@ -140,7 +140,7 @@ def packed(
             fields = [batch.schema.field("group")] + [(f.name, pa.binary()) for f in PACKED]
             yield pa.record_batch([list(column) for column in zip(*blocks)], pa.schema(fields))
 
-    blocks = checkpointed(rows.mapInArrow(pack, StructType([rows.schema["group"], *PACKED])))
+    blocks = checkpointed(map_batches(rows, pack, StructType([rows.schema["group"], *PACKED])))
     found = partition_count(blocks)
     partitions = max(min_partitions, tasks_per_pass(blocks, found))
     if found < partitions:

@@ -29,6 +29,7 @@ from hingeline.functions.pixels import (
     resize,
 )
 from hingeline.operators.networks import Network
+from hingeline.runtime import map_batches
 from hingeline.schemas import IMAGE
 
 # The network's batch. Only one picture at a time is held at its original size.
@@ -130,7 +131,7 @@ def _map_pictures(
     schema = StructType(images.drop(source).schema.fields + StructType.fromDDL(result).fields)
     names, result_type = schema.names, to_arrow_type(schema[-1].dataType)
 
-    def map_batches(batches):
+    def describe_batches(batches):
         transform = load() if load else iter
         for chunk in chunks(batches, PICTURES_AT_ONCE):
             pictures = map(to_picture, chunk[source].to_pylist())
@@ -141,4 +142,4 @@ def _map_pictures(
             kept = [chunk[name] for name in names[:-1]]
             yield pa.record_batch([*kept, pa.array(values, result_type)], names)
 
-    return images.mapInArrow(map_batches, schema)
+    return map_batches(images, describe_batches, schema)

@@ -13,7 +13,7 @@ from hingeline.functions.matrices import as_vectors, symmetric_inverse, with_mat
 from hingeline.functions.vectors import dot, widened
 from hingeline.operators.blocks import sum_batches, tasks_per_pass
 from hingeline.operators.samples import valid_samples
-from hingeline.runtime import checkpointed, partition_count
+from hingeline.runtime import checkpointed, map_batches, partition_count
 
 # The covariance within classes is shrunk towards a sphere, as if this many further samples per
 # feature had been seen. With few samples the classifier then picks the nearest class mean.
@@ -67,7 +67,8 @@ def project(vectors: DataFrame, directions: np.ndarray, centre: np.ndarray) -> D
             coordinates = as_vectors((matrix - centre) @ directions.T)
             yield pa.record_batch([*batch.columns, coordinates], [*others, "features"])
 
-    return vectors.mapInArrow(project_batches, vectors.select(*others, widened("features")).schema)
+    schema = vectors.select(*others, widened("features")).schema
+    return map_batches(vectors, project_batches, schema)
 
 
 def principal_components(vectors: DataFrame, width: int) -> Components:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hingeline.functions.matrices import chunks, dot_products, with_matrices
 from hingeline.operators.scoring import MARGINS_AT_ONCE, model_arrays, score
 from hingeline.operators.splits import BOTH
-from hingeline.runtime import collect_if_small
+from hingeline.runtime import collect_if_small, map_batches
 from hingeline.schemas import ALL
 
 
@@ -101,7 +101,7 @@ def _decide_in_place(
             rows, answers = decide(matrix)
             yield pa.record_batch([chunk[name].take(rows) for name in identity] + answers, names)
 
-    return vectors.select(*identity, "features").mapInArrow(decide_batches, schema)
+    return map_batches(vectors.select(*identity, "features"), decide_batches, schema)
 
 
 def _score_everything(

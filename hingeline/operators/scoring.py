@@ -26,7 +26,7 @@ from hingeline.operators.splits import (
     scopes_used,
     trains,
 )
-from hingeline.runtime import arrow_batch, collect_if_small
+from hingeline.runtime import arrow_batch, collect_if_small, map_batches
 
 MODEL_ID = ("model_id",)
 SCORES = "is_training boolean, label double, margin double, prediction double"
@@ -107,7 +107,7 @@ def _score_in_place(
 
     inputs = dict.fromkeys([*sample_columns, "class_group", "sample_index", "features"])
     grouped = samples.where(needed(splits, part)).withColumn("class_group", class_group(splits))
-    return grouped.select(*inputs).mapInArrow(score_batches, schema)
+    return map_batches(grouped.select(*inputs), score_batches, schema)
 
 
 def _score_by_join(samples: DataFrame, models: DataFrame, part: str) -> DataFrame:

@@ -4,10 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_BYTES = 256
 # The partitions of a small scan hold a few megabytes, and are not worth splitting further.
 MAX_SPLIT = 8
+STALL_SECONDS = 2
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -89,6 +93,41 @@ def spread(rows: DataFrame, min_partitions: int = 1) -> DataFrame:
     return rows.repartition(wanted) if found < wanted else rows
 
 
+def map_batches(rows: DataFrame, transform: Callable, schema: StructType) -> DataFrame:
+    """`mapInArrow` for a function that returns a lot of data while more is still coming in."""
+    return rows.mapInArrow(partial(read_on_when_stalled, transform), schema)
+
+
+def read_on_when_stalled(transform: Callable, batches: Iterator) -> Iterator:
+    """The outputs of `transform(batches)`; while one cannot be sent, input is read ahead.
+
+    A Python worker does not read while it writes. If its receive buffer overflows meanwhile,
+    some Linux kernels drop the acknowledgements that the write waits for, and the task hangs
+    for good. Reading frees the buffer, and the connection recovers.
+    """
+    ahead = deque()
+
+    def inputs() -> Iterator:
+        for batch in batches:
+            yield batch
+            while ahead:
+                yield ahead.popleft()
+
+    def watch(sent: Event) -> None:
+        while not sent.wait(STALL_SECONDS):
+            ahead.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(max_workers=1) as helper:
+        for output in transform(inputs()):
+            sent = Event()
+            watching = helper.submit(watch, sent)
+            try:
+                yield output
+            finally:
+                sent.set()
+            watching.result()
+
+
 def arrow_batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
     """The columns of `schema` from a few rows, in Arrow's format."""
     return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from hingeline.runtime import map_batches
+
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Characters that would leave the folder or upset Hadoop, and those that hide a file from Spark.
 UNSAFE_IN_NAME = re.compile(r"[/\\:%\x00-\x1f]|\A[._]")
@@ -97,4 +99,4 @@ def write_named_files(files: DataFrame, folder: str) -> None:
                 system.move(draft, f"{root}/{safe_name}")
             yield batch.select(["file_name"])
 
-    files.select("file_name", "body").mapInArrow(write, "file_name string").count()
+    map_batches(files.select("file_name", "body"), write, files.select("file_name").schema).count()

@@ -1,5 +1,6 @@
 """Where jobs keep their scratch data, and how they size their work."""
 
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
@@ -48,3 +49,31 @@ def test_rows_beyond_the_budget_are_not_broadcast(spark, monkeypatch):
 @pytest.mark.parametrize(("partitions", "tasks"), [(0, 1), (3, 3), (32, 4), (33, 8), (800, 100)])
 def test_a_pass_takes_whole_waves_over_four_cores(spark, partitions, tasks):
     assert tasks_per_pass(spark.range(1), partitions) == tasks
+
+
+def test_input_is_read_ahead_in_order_while_an_output_is_stuck(monkeypatch):
+    monkeypatch.setattr(runtime, "STALL_SECONDS", 0.01)
+    drained = Event()
+
+    def batches():
+        yield from range(5)
+        drained.set()
+
+    outputs = runtime.read_on_when_stalled(lambda given: (10 * n for n in given), batches())
+    assert next(outputs) == 0 and drained.wait(10)
+    assert list(outputs) == [10, 20, 30, 40]
+
+
+def test_an_error_while_reading_ahead_fails_the_task(monkeypatch):
+    monkeypatch.setattr(runtime, "STALL_SECONDS", 0.01)
+    reached = Event()
+
+    def batches():
+        yield 1
+        reached.set()
+        raise ConnectionError
+
+    outputs = runtime.read_on_when_stalled(iter, batches())
+    assert next(outputs) == 1 and reached.wait(10)
+    with pytest.raises(ConnectionError):
+        next(outputs)
