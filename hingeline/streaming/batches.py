@@ -8,6 +8,7 @@ Running totals live in the output table instead: a batch is reduced to one row p
 merged in.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) ->
     """All rows of a stored table as a stream of at least that many batches, as in a backfill.
 
     A batch is made of whole files. A table with enough of them is streamed where it lies; one
-    with fewer is first split into more, in the shared folder.
+    with fewer is first cut into more, without a shuffle, in the shared folder.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(table.inputFiles()) < max(batches, 2):
+        path = new_folder(spark, name)
+        rows_per_file = table.count() // (batches * max(1, partition_count(table)))
+        table.write.option("maxRecordsPerFile", max(1, rows_per_file)).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
     n_files = len(table.inputFiles())
-    if n_files < max(batches, 2):
-        n_files, path = batches * max(1, partition_count(table)), new_folder(spark, name)
-        table.repartition(n_files).write.parquet(path)
-    return stream_folder(spark, path, TABLES[name], n_files // batches)
+    files_per_batch = math.ceil(n_files / batches)
+    if files_per_batch * (batches - 1) >= n_files:
+        files_per_batch -= 1
+    return stream_folder(spark, path, TABLES[name], max(1, files_per_batch))
 
 
 def start_batches(
