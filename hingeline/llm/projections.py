@@ -79,7 +79,8 @@ class Router:
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The numbers of each unit vector's cells."""
         shape = (self.n_levels, units.shape[1], self.n_directions)
-        return self._best_cells(units @ np.random.default_rng([self.seed, 1]).standard_normal(shape))
+        directions = np.random.default_rng([self.seed, 1]).standard_normal(shape)
+        return self._best_cells(units @ directions)
 
     def _best_cells(self, projections: np.ndarray) -> np.ndarray:
         """The cells with the greatest sums, from projections by level, vector and direction."""

@@ -91,7 +91,8 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
 
     in_path = F.col("n"), F.col("good").cast("double")
     in_host = F.col("host_n"), F.col("host_good").cast("double")
-    host_strength = _strength(hosts, in_host, (F.lit(n_all), F.lit(good_all)), overall)
+    in_corpus = F.lit(max(n_all, 1.0)), F.lit(good_all)
+    host_strength = _strength(hosts, in_host, in_corpus, overall)
     path_strength = _strength(sites, in_path, in_host, overall)
 
     def posterior(group: tuple[Column, Column], prior: Column, strength: float) -> Column:
