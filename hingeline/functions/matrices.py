@@ -25,6 +25,11 @@ def with_matrices(
             yield others, matrix if finite.all() else matrix[finite]
 
 
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of vectors of one length as the rows of a matrix, in double precision."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64, copy=False)
+
+
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of vectors."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.blocks import Blocks
-from hingeline.operators.scoring import model_arrays, score
+from hingeline.operators.scoring import score
 from hingeline.operators.splits import TRAIN, Splits
 from hingeline.operators.svm import training_blocks
 from hingeline.runtime import in_cohorts
@@ -54,7 +54,7 @@ def calibrate(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
 
 def _fit_sigmoids(blocks: Blocks, splits: Splits, models: list[dict]) -> list[dict]:
     """Fit on margins that are centred and scaled, so that no model is badly conditioned."""
-    weights, intercepts, _ = model_arrays(models)
+    weights, intercepts = (np.array([m[name] for m in models]) for name in ("weights", "intercept"))
     n_class1, n_other, centre, spread = (
         np.array([model[name] for model in models], float)
         for name in ("n_class1", "n_other", "centre", "spread")

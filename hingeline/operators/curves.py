@@ -88,8 +88,10 @@ def _stretches(samples: DataFrame, models: DataFrame, width: int, part: str) ->
     The sample id splits a margin that many copies share over several ranges. A task therefore
     reports its first and its last margin on their own, and their pieces are put together here.
     """
+    scores = score(samples, models, width, sample_columns=("sample_id",), part=part)
+    # Choosing the ranges reads its input once more, which must not mean scoring once more.
     ordered = (
-        score(samples, models, width, sample_columns=("sample_id",), part=part)
+        checkpointed(scores.select("model_id", "sample_id", "margin", "label"))
         .repartitionByRange("margin", "sample_id")
         .select("model_id", "margin", "label")
         .sortWithinPartitions("margin")

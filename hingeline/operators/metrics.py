@@ -1,10 +1,15 @@
 """What the test scores of saved models say about the models and about the samples."""
 
+from collections.abc import Iterator
+from itertools import groupby, product
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.operators.samples import count_splits, random_shard, valid_samples
-from hingeline.operators.scoring import evaluate, is_wrong, score
+from hingeline.operators.scoring import Judged, evaluate, extended, is_wrong, reduce_verdicts
 from hingeline.runtime import checkpointed
 from hingeline.schemas import PAIR
 
@@ -12,6 +17,7 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # An approximate quantile is off by at most 1 / accuracy in rank.
 QUANTILE_ACCURACY = 1000
 SAMPLING_SHARDS = 1_000_000
+AGREEMENT = ("both_right", "only_a_right", "only_b_right", "both_wrong")
 
 
 def with_rates(evaluated: DataFrame) -> DataFrame:
@@ -43,16 +49,23 @@ def mistakes(scores: DataFrame) -> DataFrame:
 def most_often_wrong(samples: DataFrame, models: DataFrame, width: int, places: int) -> DataFrame:
     """Per class, the `places` samples that the most models get wrong: likely wrong labels.
 
-    Spark ranks within each task before the shuffle, so a large class is never sorted whole.
+    A task counts the verdicts on its own samples and ranks these, so only its top is shuffled.
     """
-    verdicts = (
-        score(samples, models, width, (), ("class_name", "sample_id"))
-        .groupBy("class_name", "sample_id")
-        .agg(F.count("*").alias("n_models"), F.count_if(is_wrong()).alias("n_wrong"))
-    )
+    identity = ("class_name", "sample_id")
+
+    def count(batch: pa.RecordBatch, judged: Judged) -> Iterator[list]:
+        n_models, n_wrong = np.zeros((2, len(batch)), np.int64)
+        for _, verdicts in judged:
+            for each in verdicts:
+                np.add.at(n_models, each.rows, 1)
+                np.add.at(n_wrong, each.rows[each.labels != each.predictions], 1)
+        rows = np.flatnonzero(n_wrong)
+        yield [*batch.select(identity).take(rows).columns, n_models[rows], n_wrong[rows]]
+
+    schema = extended(samples.select(*identity), "n_models bigint, n_wrong bigint")
     ranking = Window.partitionBy("class_name").orderBy(F.desc("n_wrong"), "sample_id")
     return (
-        verdicts.where(F.col("n_wrong") > 0)
+        reduce_verdicts(samples, models, width, count, schema, sample_columns=identity)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("class_name", "place", "sample_id", "n_models", "n_wrong")
@@ -62,43 +75,34 @@ def most_often_wrong(samples: DataFrame, models: DataFrame, width: int, places:
 def compare_rivals(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """For each two models of one class pair, who is right on the test samples they share.
 
-    Samples are reduced to counts of their distinct verdict lists before any models are paired,
-    so the pairing does not grow with the data.
+    A task returns four counts for each two rivals, so the shuffle does not grow with its samples.
     """
     first = models.select(*PAIR, F.col("model_id").alias("model_a"))
     second = models.select(*PAIR, F.col("model_id").alias("model_b"))
     rivals = first.join(second, list(PAIR)).where(F.col("model_a") < F.col("model_b"))
-    contested = models.join(rivals, list(PAIR), "semi")
-    contest = F.min("model_id").over(Window.partitionBy(*PAIR))
-    verdict = F.struct("model_id", (~is_wrong()).alias("right"))
-    patterns = (
-        score(
-            samples,
-            contested.withColumn("contest", contest),
-            width,
-            ("contest", "model_id"),
-            ("sample_id",),
-        )
-        .groupBy("contest", "sample_id")
-        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
-        .groupBy("verdicts")
-        .count()
-    )
-    later = F.slice("verdicts", F.col("at") + 2, F.array_size("verdicts"))
-    a, b = F.col("a.right"), F.col("b.right")
-    cells = {
-        "both_right": a & b,
-        "only_a_right": a & ~b,
-        "only_b_right": ~a & b,
-        "both_wrong": ~a & ~b,
-    }
-    counts = (
-        patterns.select("*", F.posexplode("verdicts").alias("at", "a"))
-        .withColumn("b", F.explode(later))
-        .groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
-        .agg(*(F.sum(F.when(cell, F.col("count"))).alias(name) for name, cell in cells.items()))
-    )
-    return rivals.drop(*PAIR).join(counts, ["model_a", "model_b"], "left").fillna(0, list(cells))
+    contested, pairs = models.join(rivals, list(PAIR), "semi"), rivals.drop(*PAIR)
+    order = (*PAIR, "model_id")
+    schema = extended(pairs, ", ".join(f"{name} bigint" for name in AGREEMENT))
+    parts = reduce_verdicts(samples, contested, width, _count_agreement, schema, order, order=order)
+    counts = parts.groupBy(pairs.columns).agg(*(F.sum(name).alias(name) for name in AGREEMENT))
+    return pairs.join(counts, pairs.columns, "left").fillna(0, list(AGREEMENT))
+
+
+def _count_agreement(batch: pa.RecordBatch, judged: Judged) -> Iterator[list]:
+    def records() -> Iterator[tuple]:
+        """Each model's classes, id, and marks: 1 where it is right, -1 where wrong, else 0."""
+        for held, verdicts in judged:
+            marks = np.zeros((len(held), len(batch)), np.int8)
+            for each in verdicts:
+                marks[each.models, each.rows] = np.where(each.labels == each.predictions, 1, -1)
+            yield from zip(*(held[name].to_pylist() for name in (*PAIR, "model_id")), marks)
+
+    for _, contest in groupby(records(), key=lambda record: record[:2]):
+        _, _, ids, marks = map(np.array, zip(*contest))
+        outcomes = [(marks == mark).astype(float) for mark in (1, -1)]
+        a, b = np.triu_indices(len(ids), 1)
+        counts = [(ours @ theirs.T)[a, b] for ours, theirs in product(outcomes, repeat=2)]
+        yield [ids[a], ids[b], *np.array(counts, np.int64)]
 
 
 def margin_spread(scores: DataFrame) -> DataFrame:

@@ -102,12 +102,3 @@ def linear_discriminants(samples: DataFrame, width: int) -> DataFrame:
         (-dot("features", "mean") / 2 - F.log("size")).alias("intercept"),
         F.lit(0.0).alias("threshold"),
     )
-
-
-def least_squares_weights(signed: Moments) -> np.ndarray:
-    """Ridge weights that bring w . x close to z, from the moments of the vectors z * x.
-
-    The ridge is the mean squared length of a vector, so its pull fades as samples accumulate.
-    """
-    ridge = np.trace(signed.products) / signed.count or 1.0
-    return symmetric_inverse(signed.products + ridge * np.eye(len(signed.total))) @ signed.total

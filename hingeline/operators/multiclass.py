@@ -1,23 +1,21 @@
 """Naming a vector's class with many two-class models.
 
-Within the broadcast budget a task decides for its own vectors and nothing is shuffled. Beyond
-it, the scores come from a join and are brought together per vector. In both functions
-`identity` lists the columns to keep, which together must tell the vectors apart.
+A task decides for its own vectors, going through the models a slice at a time, so nothing is
+shuffled. In both functions `identity` lists the columns to keep; they need not be unique.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hingeline.functions.matrices import chunks, dot_products, with_matrices
-from hingeline.operators.scoring import MARGINS_AT_ONCE, model_arrays, score
-from hingeline.operators.splits import BOTH
-from hingeline.runtime import collect_if_small, map_batches
-from hingeline.schemas import ALL
+from hingeline.functions.matrices import dot_products, with_matrices
+from hingeline.operators.scoring import NUMBERS, extended, model_arrays, rows_at_once
+from hingeline.runtime import map_batches
+from hingeline.schemas import PAIR
+from hingeline.sources.slices import SlicedTable
 
 
 def rank_classes(
@@ -29,24 +27,27 @@ def rank_classes(
     model itself would name the class. Ties go to the first name. `probability` is the softmax of
     the scores, and means what it says only if these are log-likelihoods.
     """
-    held = collect_if_small(models, width)
-    if not held:
-        return _rank_by_join(vectors, models, width, identity, places)
-    held.sort(key=lambda model: model["class1"])
-    classes = pa.array([model["class1"] for model in held])
-    weights, intercepts, thresholds = model_arrays(held)
-
-    def decide(matrix):
-        scores = thresholds - (dot_products(matrix, weights) + intercepts)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        row, place = np.indices(best.shape, np.int32).reshape(2, -1)
-        best = best.ravel()
-        probability = odds[row, best] / odds.sum(axis=1)[row]
-        return row, [place + 1, classes.take(best), scores[row, best], probability]
+    slices = SlicedTable(models.select("class1", *NUMBERS), width, order=["class1"])
+
+    def decide(matrix: np.ndarray) -> tuple[np.ndarray, list]:
+        best, names = np.full((len(matrix), places), -np.inf), np.full((len(matrix), places), None)
+        log_total = np.full(len(matrix), -np.inf)
+        for held in slices:
+            classes = held["class1"].to_numpy(zero_copy_only=False)
+            for rows, scores in _scores(held, matrix):
+                log_total[rows] = np.logaddexp(log_total[rows], np.logaddexp.reduce(scores, axis=1))
+                # The leaders so far stand first, so that they win ties.
+                contenders = np.hstack([best[rows], scores])
+                named = np.hstack([names[rows], np.broadcast_to(classes, scores.shape)])
+                leaders = np.argsort(-contenders, axis=1, kind="stable")[:, :places]
+                best[rows] = np.take_along_axis(contenders, leaders, axis=1)
+                names[rows] = np.take_along_axis(named, leaders, axis=1)
+        row, place = filled = np.nonzero(np.not_equal(names, None))
+        answers = [(place + 1).astype(np.int32), pa.array(names[filled], pa.string()), best[filled]]
+        return row, [*answers, np.exp(best[filled] - log_total[row])]
 
     added = "place int, predicted_class string, score double, probability double"
-    return _decide_in_place(vectors, width, identity, decide, added, len(held))
+    return _decide_in_place(vectors, width, identity, decide, added)
 
 
 def vote(vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str]) -> DataFrame:
@@ -54,24 +55,28 @@ def vote(vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[s
 
     Every model votes on every vector. Ties go to the first name.
     """
-    held = collect_if_small(models, width)
-    if not held:
-        return _vote_by_join(vectors, models, width, identity)
-    names = sorted({model[side] for model in held for side in ("class1", "class2")})
-    code = {name: at for at, name in enumerate(names)}
-    first, second = np.array([[code[m["class1"]], code[m["class2"]]] for m in held]).T
-    weights, intercepts, thresholds = model_arrays(held)
-    classes = pa.array(names)
-
-    def decide(matrix):
-        row = np.arange(len(matrix))
-        ballots = np.where(matrix @ weights.T + intercepts > thresholds, second, first)
-        boxes = (row[:, None] * len(classes) + ballots).ravel()
-        tally = np.bincount(boxes, minlength=len(row) * len(classes)).reshape(len(row), -1)
-        return row, [classes.take(tally.argmax(axis=1)), tally.max(axis=1).astype(np.int32)]
-
-    added = "predicted_class string, votes int"
-    return _decide_in_place(vectors, width, identity, decide, added, len(held))
+    slices = SlicedTable(models.select(*PAIR, *NUMBERS), width)
+
+    def decide(matrix: np.ndarray) -> tuple[np.ndarray, list]:
+        codes, tally = {}, np.zeros((len(matrix), 0), np.int32)
+        for held in slices:
+            first, second = (
+                np.array([codes.setdefault(name, len(codes)) for name in held[side].to_pylist()])
+                for side in PAIR
+            )
+            tally = np.pad(tally, ((0, 0), (0, len(codes) - tally.shape[1])))
+            for rows, scores in _scores(held, matrix):
+                ballots = np.where(scores < 0, second, first)
+                boxes = (np.arange(len(scores))[:, None] * len(codes) + ballots).ravel()
+                counted = np.bincount(boxes, minlength=len(scores) * len(codes))
+                tally[rows] += counted.reshape(len(scores), -1)
+        if not codes:
+            return np.arange(0), [pa.array([], pa.string()), tally.ravel()]
+        names = sorted(codes)
+        winners = tally[:, [codes[name] for name in names]].argmax(axis=1)
+        return np.arange(len(matrix)), [pa.array(names).take(winners), tally.max(axis=1)]
+
+    return _decide_in_place(vectors, width, identity, decide, "predicted_class string, votes int")
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
@@ -83,75 +88,24 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
     return cells.withColumn("class_share", F.col("n_samples") / class_size)
 
 
+def _scores(models: pa.RecordBatch, matrix: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows of the matrix at a time, with each model's threshold minus its margin on them."""
+    weights, intercepts, thresholds = model_arrays(models)
+    for start in range(0, len(matrix), rows_at_once(weights)):
+        rows = slice(start, start + rows_at_once(weights))
+        yield rows, thresholds - (dot_products(matrix[rows], weights) + intercepts)
+
+
 def _decide_in_place(
-    vectors: DataFrame,
-    width: int,
-    identity: Sequence[str],
-    decide: Callable,
-    added: str,
-    n_models: int,
+    vectors: DataFrame, width: int, identity: Sequence[str], decide: Callable, added: str
 ) -> DataFrame:
     """`decide(matrix)` gives the matrix row of each answer, and the answers' `added` columns."""
-    rows_at_once = max(1, MARGINS_AT_ONCE // max(n_models, width))
-    schema = StructType(vectors.select(*identity).schema.fields + StructType.fromDDL(added).fields)
+    schema = extended(vectors.select(*identity), added)
     names = schema.names
 
     def decide_batches(batches):
-        for chunk, matrix in with_matrices(chunks(batches, rows_at_once), width):
+        for batch, matrix in with_matrices(batches, width):
             rows, answers = decide(matrix)
-            yield pa.record_batch([chunk[name].take(rows) for name in identity] + answers, names)
+            yield pa.record_batch([batch[name].take(rows) for name in identity] + answers, names)
 
     return map_batches(vectors.select(*identity, "features"), decide_batches, schema)
-
-
-def _score_everything(
-    vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str], *model_columns: str
-) -> DataFrame:
-    """Every model's score for every vector, whatever the vector's own class and index."""
-    anonymous = vectors.select(
-        F.struct(*identity).alias("identity"),
-        F.lit(None).cast("string").alias("class_name"),
-        F.lit(0).alias("sample_index"),
-        "features",
-    )
-    unrestricted = models.withColumns(
-        {"class2": F.lit(ALL), "pair_only": F.lit(False), "nb_training_data": F.lit(0)}
-    )
-    return score(anonymous, unrestricted, width, model_columns, ("identity",), BOTH)
-
-
-def _rank_by_join(
-    vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str], places: int
-) -> DataFrame:
-    per_vector = Window.partitionBy("identity")
-    return (
-        _score_everything(vectors, models, width, identity, "class1", "threshold")
-        .withColumn("score", F.col("threshold") - F.col("margin"))
-        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(per_vector)))
-        .select(
-            "identity.*",
-            F.row_number().over(per_vector.orderBy(F.desc("score"), "class1")).alias("place"),
-            F.col("class1").alias("predicted_class"),
-            "score",
-            (F.col("odds") / F.sum("odds").over(per_vector)).alias("probability"),
-        )
-        .where(F.col("place") <= places)
-    )
-
-
-def _vote_by_join(
-    vectors: DataFrame, models: DataFrame, width: int, identity: Sequence[str]
-) -> DataFrame:
-    ballot = F.when(F.col("prediction") == 0, F.col("class1")).otherwise(F.col("rival"))
-    voters = models.withColumn("rival", F.col("class2"))
-    return (
-        _score_everything(vectors, voters, width, identity, "class1", "rival")
-        .groupBy("identity", ballot.alias("ballot"))
-        .count()
-        .groupBy("identity")
-        .agg(
-            F.min_by("ballot", F.struct(-F.col("count"), "ballot")).alias("predicted_class"),
-            F.max("count").cast("int").alias("votes"),
-        )
-        .select("identity.*", "predicted_class", "votes")
-    )

@@ -4,14 +4,15 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.matrices import dot_products
+from hingeline.functions.matrices import as_matrix, dot_products
 from hingeline.functions.pixels import CHANNEL_MEANS, INPUT_SIDE, block_means, mean_centred
-from hingeline.runtime import collect_if_small
 from hingeline.sources.files import Location
+from hingeline.sources.slices import SlicedTable
 
 LAYERS = ("fc1", "fc2", "logits")
 EMBEDDING_LAYER = "fc2"
@@ -34,16 +35,23 @@ class Network(Protocol):
 class DenseNetwork:
     """Block averages of the input tensor, followed by fully connected layers with ReLU."""
 
-    def __init__(self, layers: list[tuple[np.ndarray, np.ndarray]], block: int = POOLING_BLOCK):
+    def __init__(self, layers: list[SlicedTable], width: int, block: int = POOLING_BLOCK):
         self.layers = layers
+        self.width = width
         self.block = block
         self.side = INPUT_SIDE
-        self.width = len(layers[-1][1])
+
+    def matrices(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The weights and biases of each layer."""
+        layers = (pa.concat_batches(list(layer)) for layer in self.layers)
+        return [(as_matrix(units["weights"]), units["bias"].to_numpy()) for units in layers]
 
     def load(self) -> Callable[[np.ndarray], np.ndarray]:
+        layers = self.matrices()
+
         def embed(pictures):
             values = block_means(pictures, self.block)
-            for weights, biases in self.layers:
+            for weights, biases in layers:
                 values = np.maximum(dot_products(values, weights) + biases, 0.0)
             return values
 
@@ -84,21 +92,22 @@ class OnnxNetwork(NamedTuple):
 def dense_network(
     units: DataFrame, output_layer: str = EMBEDDING_LAYER, layers: Sequence[str] = LAYERS
 ) -> DenseNetwork:
-    """The network in a table of units, cut after `output_layer`. `layers` gives their order."""
+    """The network in a table of units, cut after `output_layer`. `layers` gives their order.
+
+    A layer may have any size: tasks read a large one from the shared folder.
+    """
     names = list(layers[: layers.index(output_layer) + 1])
-    used = units.where(F.col("layer_name").isin(names))
-    held = collect_if_small(used, used.agg(F.max(F.array_size("weights"))).first()[0] or 0)
-    if held is None:
-        raise ValueError("the network exceeds the broadcast budget; supply it as an ONNX file")
-    held.sort(key=lambda unit: unit["unit_index"])
-
-    def layer(name: str) -> tuple[np.ndarray, np.ndarray]:
-        members = [unit for unit in held if unit["layer_name"] == name]
-        if not members:
+    per_layer = units.where(F.col("layer_name").isin(names)).groupBy("layer_name")
+    measured = per_layer.agg(F.count("*"), F.max(F.array_size("weights"))).collect()
+    shapes = {name: (n_units, n_inputs) for name, n_units, n_inputs in measured}
+
+    def layer(name: str) -> SlicedTable:
+        if name not in shapes:
             raise ValueError(f"the network has no layer {name!r}")
-        return np.array([u["weights"] for u in members]), np.array([u["bias"] for u in members])
+        own = units.where(F.col("layer_name") == name).select("unit_index", "bias", "weights")
+        return SlicedTable(own, shapes[name][1], order=["unit_index"])
 
-    return DenseNetwork([layer(name) for name in names])
+    return DenseNetwork([layer(name) for name in names], shapes[output_layer][0])
 
 
 def onnx_network(

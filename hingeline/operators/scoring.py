@@ -2,45 +2,132 @@
 
 A model's *margin* for a sample is weights . features + intercept. It predicts 1 if the margin
 exceeds its threshold, and otherwise 0, which is class1.
+
+The samples stay where they are, however many models there are: each task applies the models to
+its own samples a slice at a time, and reduces the verdicts before it returns anything.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hingeline.functions.matrices import dot_products, rows_by_value, with_matrices
-from hingeline.functions.vectors import dot, is_vector
-from hingeline.operators.splits import (
-    BOTH,
-    SPLIT_COLUMNS,
-    TEST,
-    TRAIN,
-    Splits,
-    class_group,
-    needed,
-    scope,
-    scopes_used,
-    trains,
-)
-from hingeline.runtime import arrow_batch, collect_if_small, map_batches
+from hingeline.functions.matrices import as_matrix, dot_products, rows_by_value, with_matrices
+from hingeline.operators.splits import BOTH, SPLIT_COLUMNS, TEST, TRAIN, Splits, needed
+from hingeline.runtime import collect_if_small, map_batches
+from hingeline.sources.slices import SlicedTable
 
 MODEL_ID = ("model_id",)
+NUMBERS = ("weights", "intercept", "threshold")
 SCORES = "is_training boolean, label double, margin double, prediction double"
-SCORE_COLUMNS = ("is_training", "label", "margin", "prediction")
-CONFUSION = {
-    "class1_right": (0, 0),
-    "class1_missed": (0, 1),
-    "false_alarms": (1, 0),
-    "other_right": (1, 1),
-}
+# In the order of 2 * label + prediction.
+CONFUSION = ("class1_right", "class1_missed", "false_alarms", "other_right")
 # A task works on at most this many margins at once, whatever the number of models.
 MARGINS_AT_ONCE = 1 << 18
 
 
+class Verdicts(NamedTuple):
+    """Arrays with an entry per sample and model: `rows` of a batch and `models` of a slice."""
+
+    rows: np.ndarray
+    models: np.ndarray
+    training: np.ndarray
+    labels: np.ndarray
+    margins: np.ndarray
+    predictions: np.ndarray
+
+
+# Each slice of the models, with its verdicts on one batch of samples.
+Judged = Iterator[tuple[pa.RecordBatch, Iterator[Verdicts]]]
+
+
+def reduce_verdicts(
+    samples: DataFrame,
+    models: DataFrame,
+    width: int,
+    reduce: Callable[[pa.RecordBatch, Judged], Iterator[list]],
+    schema: StructType,
+    model_columns: Sequence[str] = (),
+    sample_columns: Sequence[str] = (),
+    part: str = TEST,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """The lists of columns that `reduce(batch, judged)` yields for each batch of samples.
+
+    Each model judges its own samples in `part`: `test`, `train` or `both`. Batches and slices
+    hold the named columns, and the models come sorted by `order`.
+    """
+    split_columns = [name for name in SPLIT_COLUMNS if name in models.columns]
+    models = models.select(*dict.fromkeys([*model_columns, *split_columns, *NUMBERS]))
+    slices, names = SlicedTable(models, width, order), schema.names
+    if slices.rows is not None:
+        configs = slices.rows.select(split_columns).to_pylist()
+    else:
+        configs = collect_if_small(models.select(split_columns).distinct())
+    wanted = needed(Splits(configs), part) if configs else _within_thresholds(models, part)
+
+    def reduce_batches(batches):
+        for batch, vectors in with_matrices(batches, width):
+            judged = ((held, _judge(held, split_columns, batch, vectors, part)) for held in slices)
+            for columns in reduce(batch, judged):
+                yield pa.record_batch(columns, names)
+
+    inputs = dict.fromkeys([*sample_columns, "class_name", "sample_index", "features"])
+    return map_batches(samples.where(wanted).select(*inputs), reduce_batches, schema)
+
+
+def _within_thresholds(models: DataFrame, part: str) -> Column:
+    """A filter on the index alone, for models with more different splits than can be listed."""
+    if part == BOTH or "fold" in models.columns:
+        return F.lit(True)
+    lowest, highest = models.agg(F.min("nb_training_data"), F.max("nb_training_data")).first()
+    return F.col("sample_index") <= highest if part == TRAIN else F.col("sample_index") > lowest
+
+
+def _judge(
+    models: pa.RecordBatch,
+    split_columns: list[str],
+    samples: pa.RecordBatch,
+    vectors: np.ndarray,
+    part: str,
+) -> Iterator[Verdicts]:
+    """Multiply the samples of each class only with the models that use that class."""
+    splits = Splits(models.select(split_columns).to_pylist())
+    weights, intercepts, thresholds = model_arrays(models)
+    indices, names = samples["sample_index"].to_numpy(), samples["class_name"]
+    groups = pc.if_else(pc.is_in(names, pa.array(list(splits.codes))), names, None)
+    for class_name, rows in rows_by_value(groups, rows_at_once(weights)):
+        sides = splits.sides(class_name)
+        users = np.flatnonzero(sides)
+        training = splits.trains(indices[rows], users)
+        chosen = (training == (part == TRAIN)) | (part == BOTH)
+        row, user = np.nonzero(chosen)
+        model = users[user]
+        margins = dot_products(vectors[rows], weights[users])[chosen] + intercepts[model]
+        predictions = margins > thresholds[model]
+        yield Verdicts(rows[row], model, training[chosen], sides[model] > 0, margins, predictions)
+
+
+def model_arrays(models: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights, intercepts and thresholds of a slice, one row per model."""
+    return as_matrix(models["weights"]), *(models[name].to_numpy() for name in NUMBERS[1:])
+
+
+def rows_at_once(weights: np.ndarray) -> int:
+    """How many vectors to multiply with these weights in one go."""
+    return max(1, MARGINS_AT_ONCE // max(weights.shape))
+
+
+def extended(rows: DataFrame, added: str) -> StructType:
+    """The schema of the rows, followed by further columns."""
+    return StructType(rows.schema.fields + StructType.fromDDL(added).fields)
+
+
 def score(
     samples: DataFrame,
     models: DataFrame,
@@ -52,90 +139,56 @@ def score(
     """One row for each model and each of its samples in `part`: `test`, `train` or `both`.
 
     A row has the named columns of its model and its sample, then `is_training`, `label`, `margin`
-    and `prediction`. Models that fit the broadcast budget go to the samples, and nothing is
-    shuffled. More models than that are joined with the samples instead.
+    and `prediction`.
     """
-    split_columns = [name for name in SPLIT_COLUMNS if name in models.columns]
-    wanted = dict.fromkeys([*model_columns, *split_columns, "weights", "intercept", "threshold"])
-    models = models.select(*wanted)
-    held = collect_if_small(models, width)
-    if held is None:
-        scores = _score_by_join(samples.where(is_vector("features", width)), models, part)
-        return scores.select(*model_columns, *sample_columns, *SCORE_COLUMNS)
-    schema = StructType(
-        [models.schema[name] for name in model_columns]
-        + [samples.schema[name] for name in sample_columns]
-        + StructType.fromDDL(SCORES).fields
+
+    def list_all(batch: pa.RecordBatch, judged: Judged) -> Iterator[list]:
+        for held, verdicts in judged:
+            for rows, model, training, labels, margins, predictions in verdicts:
+                columns = [held[name].take(model) for name in model_columns]
+                columns += [batch[name].take(rows) for name in sample_columns]
+                yield [*columns, training, labels.astype(float), margins, predictions.astype(float)]
+
+    fields = [*models.select(*model_columns).schema]
+    schema = StructType(fields + extended(samples.select(*sample_columns), SCORES).fields)
+    return reduce_verdicts(
+        samples, models, width, list_all, schema, model_columns, sample_columns, part
     )
-    if not held:
-        nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return samples.where(F.lit(False)).select(*nothing)
-    return _score_in_place(samples, held, width, schema, len(model_columns), part)
 
 
-def _score_in_place(
+def partial_tallies(
     samples: DataFrame,
-    models: list[dict],
+    models: DataFrame,
     width: int,
-    schema: StructType,
-    n_model_columns: int,
-    part: str,
+    key: Sequence[str] = MODEL_ID,
+    part: str = TEST,
+    group: Column | int = 0,
 ) -> DataFrame:
-    splits = Splits(models)
-    weights, intercepts, thresholds = model_arrays(models)
-    names = schema.names
-    sample_columns = names[n_model_columns : -len(SCORE_COLUMNS)]
-    identities = arrow_batch(models, schema[:n_model_columns])
-    rows_at_once = max(1, MARGINS_AT_ONCE // max(len(models), width))
-
-    def score_batches(batches):
-        for batch, vectors in with_matrices(batches, width):
-            indices = batch["sample_index"].to_numpy()
-            for class_name, rows in rows_by_value(batch["class_group"], rows_at_once):
-                sides = splits.sides(class_name)
-                users = np.flatnonzero(sides)
-                training = splits.trains(indices[rows], users)
-                chosen = (training == (part == TRAIN)) | (part == BOTH)
-                row, user = np.nonzero(chosen)
-                row, model = rows[row], users[user]
-                margins = dot_products(vectors[rows], weights[users])[chosen] + intercepts[model]
-                columns = [column.take(model) for column in identities.columns]
-                columns += [batch[name].take(row) for name in sample_columns]
-                columns += [training[chosen], (sides[model] > 0).astype(float), margins]
-                columns += [(margins > thresholds[model]).astype(float)]
-                yield pa.record_batch(columns, names)
-
-    inputs = dict.fromkeys([*sample_columns, "class_group", "sample_index", "features"])
-    grouped = samples.where(needed(splits, part)).withColumn("class_group", class_group(splits))
-    return map_batches(grouped.select(*inputs), score_batches, schema)
-
-
-def _score_by_join(samples: DataFrame, models: DataFrame, part: str) -> DataFrame:
-    """Scores by a shuffled join. A salt spreads each class, and `All`, over every task."""
-    salts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = samples.withColumn("salt", F.pmod(F.hash(*samples.columns), F.lit(salts)))
-    copies = models.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    offered = F.array_distinct(F.array(scope(), scope(F.col("class_name"))))
-    salted = salted.withColumn("scope", F.explode(offered))
-    copies = copies.withColumn("scope", F.explode(scopes_used(models.columns)))
-    scores = salted.join(copies.hint("merge"), ["scope", "salt"]).withColumns(
-        {
-            "is_training": trains(models.columns),
-            "label": (~F.col("class_name").eqNullSafe(F.col("class1"))).cast("double"),
-            "margin": dot("features", "weights") + F.col("intercept"),
-        }
-    )
-    if part != BOTH:
-        scores = scores.where(F.col("is_training") == (part == TRAIN))
-    return scores.withColumn("prediction", (F.col("margin") > F.col("threshold")).cast("double"))
+    """The confusion counts and summed `hinge_loss` per batch of samples, still to be added up.
 
+    A batch gives one row per model, side of the split (`is_training`) and value of `group`, an
+    expression on the samples with few values, such as their day.
+    """
 
-def model_arrays(models: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The weights, intercepts and thresholds of collected models, one row per model."""
-    return tuple(
-        np.array([model[name] for model in models], np.float64)
-        for name in ("weights", "intercept", "threshold")
-    )
+    def count(batch: pa.RecordBatch, judged: Judged) -> Iterator[list]:
+        groups = batch["group"].dictionary_encode(null_encoding="encode")
+        codes = groups.indices.to_numpy()
+        for held, verdicts in judged:
+            shape = (len(held), len(groups.dictionary), 2)
+            counts, losses = np.zeros((*shape, len(CONFUSION)), np.int64), np.zeros(shape)
+            for rows, model, training, labels, margins, predictions in verdicts:
+                cells = np.ravel_multi_index((model, codes[rows], training), shape)
+                np.add.at(counts.ravel(), 4 * cells + 2 * labels + predictions, 1)
+                np.add.at(losses.ravel(), cells, np.maximum(1 - (2 * labels - 1) * margins, 0))
+            model, code, training = used = np.nonzero(counts.any(axis=-1))
+            columns = [*(held[name].take(model) for name in key), groups.dictionary.take(code)]
+            yield [*columns, training.astype(bool), *counts[used].T, losses[used]]
+
+    grouped = samples.withColumn("group", F.lit(group))
+    sums = ", ".join(["is_training boolean", *(f"{name} bigint" for name in CONFUSION)])
+    fields = extended(grouped.select("group"), f"{sums}, hinge_loss double").fields
+    schema = StructType(models.select(*key).schema.fields + fields)
+    return reduce_verdicts(grouped, models, width, count, schema, key, ["group"], part)
 
 
 def is_wrong() -> Column:
@@ -143,6 +196,16 @@ def is_wrong() -> Column:
     return F.col("label") != F.col("prediction")
 
 
+def n_wrong() -> Column:
+    """The misclassified samples in a row of confusion counts."""
+    return F.col("class1_missed") + F.col("false_alarms")
+
+
+def n_judged() -> Column:
+    """All samples in a row of confusion counts."""
+    return n_wrong() + F.col("class1_right") + F.col("other_right")
+
+
 def evaluate(
     samples: DataFrame, models: DataFrame, width: int, key: Sequence[str] = MODEL_ID
 ) -> DataFrame:
@@ -151,15 +214,11 @@ def evaluate(
     The error is null without test samples. The counts come with it because a model that never
     predicts a rare class has a small error too.
     """
-    cells = [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(name)
-        for name, (label, prediction) in CONFUSION.items()
-    ]
-    counts = score(samples, models, width, key).groupBy(*key).agg(*cells)
-    n_wrong = F.col("class1_missed") + F.col("false_alarms")
-    n_test = n_wrong + F.col("class1_right") + F.col("other_right")
+    sums = (F.sum(name).alias(name) for name in CONFUSION)
+    counts = partial_tallies(samples, models, width, key).groupBy(*key).agg(*sums)
+    error = F.try_divide(n_wrong(), n_judged())
     return (
         models.join(counts, list(key), "left")
         .fillna(0, list(CONFUSION))
-        .withColumns({"n_test": n_test, "n_wrong": n_wrong, "error": F.try_divide(n_wrong, n_test)})
+        .withColumns({"n_test": n_judged(), "n_wrong": n_wrong(), "error": error})
     )

@@ -58,13 +58,6 @@ def scopes_used(columns: list[str]) -> Column:
     return F.when(against_all, F.array(scope())).otherwise(pair)
 
 
-def trains(columns: list[str]) -> Column:
-    """`Splits.trains` for a row that holds both a sample and a config."""
-    if "fold" in columns:
-        return F.pmod("sample_index", "n_folds") != F.col("fold")
-    return F.col("sample_index") <= F.col("nb_training_data")
-
-
 def class_group(splits: Splits) -> Column:
     """A sample's class, or null if no config names it: to the configs, those are all alike."""
     name = F.col("class_name")

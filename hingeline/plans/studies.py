@@ -5,14 +5,14 @@ Each is a table of configs that `train` fits in shared passes, followed by one s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import dot
 from hingeline.operators.configs import grid, varied
 from hingeline.operators.moments import principal_components, project
 from hingeline.operators.samples import select_classes
-from hingeline.operators.scoring import evaluate, is_wrong, score
+from hingeline.operators.scoring import evaluate, n_judged, n_wrong, partial_tallies
 from hingeline.operators.splits import BOTH
 from hingeline.operators.svm import PENALTY, train, was_trained
 from hingeline.runtime import local_frame
@@ -61,15 +61,18 @@ def trace_convergence(
         .where(F.col("steps_run") == F.col("iteration_model"))
         .withColumnRenamed("steps_run", "step")
     )
-    training, wrong = F.col("is_training"), is_wrong().cast("int")
-    hinge = F.greatest(1 - (2 * F.col("label") - 1) * F.col("margin"), F.lit(0.0))
+    training = F.col("is_training")
+
+    def mean(amount: Column, side: Column) -> Column:
+        return F.sum(F.when(side, amount)) / F.sum(F.when(side, n_judged()))
+
     losses = (
-        score(samples, steps, width, ("step",), part=BOTH)
+        partial_tallies(samples, steps, width, ("step",), BOTH)
         .groupBy("step")
         .agg(
-            F.avg(F.when(training, hinge)).alias("hinge"),
-            F.avg(F.when(training, wrong)).alias("train_error"),
-            F.avg(F.when(~training, wrong)).alias("test_error"),
+            mean(F.col("hinge_loss"), training).alias("hinge"),
+            mean(n_wrong(), training).alias("train_error"),
+            mean(n_wrong(), ~training).alias("test_error"),
         )
     )
     objective = PENALTY / 2 * dot("weights", "weights") + F.col("hinge")

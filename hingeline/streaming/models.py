@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hingeline.operators.moments import Moments, least_squares_weights, moments
 from hingeline.operators.multiclass import rank_classes
 from hingeline.operators.samples import training_set
-from hingeline.operators.scoring import is_wrong, score
+from hingeline.operators.scoring import n_judged, n_wrong, partial_tallies
+from hingeline.operators.svm import train
 from hingeline.runtime import checkpointed, local_frame
-from hingeline.schemas import ALL, DEFAULT_THRESHOLD
+from hingeline.schemas import ALL, CONFIG, CONFIGS, DEFAULT_THRESHOLD
 from hingeline.sources.tables import KeyedTable, Table
 from hingeline.sources.workspace import Workspace
 from hingeline.streaming.batches import start_batches
 from hingeline.streaming.features import start_on_lines
 
 CLASSIFIED, DAILY_ERRORS, ONLINE_MODEL = "classified_files", "daily_errors", "online_model"
-ONLINE_STATE = "dim int, weight double, n_train bigint, total double, products array<double>"
+ONLINE_STATE = "dim int, weight double, n_train bigint"
 
 
 def classified_files(spark: SparkSession, folder: str) -> Table:
@@ -61,17 +61,15 @@ def start_daily_errors(
     """Keep each model's test error per day of extraction current, however late samples come."""
     workspace = Workspace(samples.sparkSession, folder)
     table = daily_errors(workspace.spark, folder)
-    dated = samples.where(F.isnotnull("extracted_at")).withColumn(
-        "extracted_on", F.col("extracted_at").cast("date")
-    )
-    verdicts = score(dated, models, width, sample_columns=("extracted_on",)).withColumns(
-        {"n_test": F.lit(1), "n_wrong": is_wrong().cast("int")}
+    dated, day = samples.where(F.isnotnull("extracted_at")), F.col("extracted_at").cast("date")
+    counts = partial_tallies(dated, models, width, group=day).withColumns(
+        {"extracted_on": F.col("group"), "n_test": n_judged(), "n_wrong": n_wrong()}
     )
 
     def write(batch: DataFrame, label: str) -> None:
         table.upsert(_add_up_days(batch), label)
 
-    return start_batches(verdicts, workspace, DAILY_ERRORS, write, trigger)
+    return start_batches(counts, workspace, DAILY_ERRORS, write, trigger)
 
 
 def online_model(spark: SparkSession, folder: str) -> Table:
@@ -86,43 +84,35 @@ def start_online_training(
     class1: str,
     class2: str = ALL,
     threshold: int = DEFAULT_THRESHOLD,
+    steps_per_batch: int = 10,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Update a two-class linear model from each batch's training samples, by recursive ridge.
+    """Update a two-class linear model from each batch's training samples, never going back.
 
-    The model carries the running sums that it is solved from. A batch is read once and never
-    again, and unlike with gradient steps the result does not depend on the order of arrival.
+    A batch takes a few steps of the usual descent from the saved weights. The result is averaged
+    in by the batch's share of all samples seen, so that a small or one-sided batch cannot undo
+    what was learnt. The only state is one weight per feature and the number of samples.
     """
     workspace = Workspace(samples.sparkSession, folder)
     table = online_model(workspace.spark, folder)
     if not table.exists():
         table.replace(local_frame(workspace.spark, [], ONLINE_STATE))
+    config = dict(zip(CONFIG, (class1, class2, threshold, steps_per_batch), strict=True))
 
     def learn(batch: DataFrame, label: str) -> None:
         if table.has(label):
             return
-        arrived = moments(batch, width, factor=2 * F.col("label") - 1)
-        seen = Moments(*(old + new for old, new in zip(_saved_moments(table, width), arrived)))
-        if arrived.count:
-            table.replace(_model_rows(workspace.spark, seen), label)
-
-    training = training_set(samples, class1, class2, threshold).select("label", "features")
-    return start_batches(training, workspace, ONLINE_MODEL, learn, trigger)
-
-
-def _saved_moments(table: Table, width: int) -> Moments:
-    """The sums saved with the model, which has one row per feature."""
-    rows = sorted(table.read().collect(), key=lambda row: row.dim)
-    if not rows:
-        return Moments(0, np.zeros(width), np.zeros((width, width)))
-    total, products = (np.array([row[name] for row in rows]) for name in ("total", "products"))
-    return Moments(rows[0].n_train, total, products)
-
-
-def _model_rows(spark: SparkSession, seen: Moments) -> DataFrame:
-    columns = zip(least_squares_weights(seen), seen.total, seen.products)
-    rows = [
-        {"dim": dim, "weight": weight, "n_train": seen.count, "total": total, "products": products}
-        for dim, (weight, total, products) in enumerate(columns)
-    ]
-    return local_frame(spark, rows, ONLINE_STATE)
+        saved = sorted(table.read().collect())
+        weights = np.array([row.weight for row in saved]) if saved else np.zeros(width)
+        start = [config | {"start_weights": weights}]
+        resumed = local_frame(batch.sparkSession, start, f"{CONFIGS}, start_weights array<double>")
+        model = train(batch, resumed, width).first()
+        if model.n_train:
+            n_seen = model.n_train + (saved[0].n_train if saved else 0)
+            weights += (model.weights - weights) * model.n_train / n_seen
+            rows = [{"dim": at, "weight": w, "n_train": n_seen} for at, w in enumerate(weights)]
+            table.replace(local_frame(workspace.spark, rows, ONLINE_STATE).coalesce(1), label)
+
+    training = training_set(samples, class1, class2, threshold)
+    narrow = training.select("class_name", "sample_index", "features")
+    return start_batches(narrow, workspace, ONLINE_MODEL, learn, trigger)

@@ -25,6 +25,17 @@ def test_scoring_shuffles_nothing(plan, query):
     assert "Exchange" not in plan(query)
 
 
+def test_no_vector_is_shuffled_for_models_beyond_the_budget(plan, tiny_budget):
+    text = plan(evaluation.misclassified_samples)
+    assert "Exchange" not in text + plan(multiclass.top_classes_per_vector)
+    assert "GreaterThan(sample_index," in text and "extracted_at" not in text
+
+
+@pytest.mark.parametrize("query", [evaluation.hardest_samples, evaluation.model_disagreement])
+def test_verdicts_are_not_regrouped_by_sample(plan, query):
+    assert not re.search(r"partitioning\(.*sample_id", plan(query))
+
+
 def test_the_split_reaches_the_scan_and_unused_columns_do_not(plan):
     text = plan(multiclass.multiclass_confusion)
     assert "GreaterThan(sample_index,100)" in text and "image_path" not in text
