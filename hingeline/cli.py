@@ -1,6 +1,8 @@
 """Run the main jobs from a shell or through spark-submit."""
 
 import argparse
+import csv
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,9 @@ from hingeline.operators.blocks import MIN_PARTITIONS
 from hingeline.operators.networks import EMBEDDING_LAYER, Network, dense_network, onnx_network
 from hingeline.plans.chain import run_chain
 from hingeline.plans.experiments import run_experiment, run_sweep
-from hingeline.plans.extraction import run_extraction
+from hingeline.plans.extraction import export_line_store, run_extraction, update_features
+from hingeline.plans.features import ingest_features, read_ingested
+from hingeline.plans.photos import classify_photos
 from hingeline.plans.reports import run_report
 from hingeline.runtime import build_session
 from hingeline.schemas import (
@@ -20,15 +24,19 @@ from hingeline.schemas import (
     FULL_WIDTH,
     NETWORK_UNITS,
 )
+from hingeline.sources.feature_lines import DEFAULT_PATTERN, read_feature_files
+from hingeline.sources.workspace import Workspace
 
-PREVIEW_ROWS = 200
 OUTCOME = (*CONFIG, "model_source", "n_train", "n_test", "n_wrong", "error")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, and print a preview of what it wrote to the project folder."""
+    """Run one job, and print every row of its result, a partition at a time."""
     options = _parser().parse_args(arguments)
-    options.job(spark or build_session(), options).show(PREVIEW_ROWS, truncate=False)
+    result = options.job(spark or build_session(), options)
+    writer = csv.writer(sys.stdout, delimiter=";", lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
 
 
 def _network(spark: SparkSession, options) -> Network:
@@ -47,18 +55,40 @@ def _extract(spark: SparkSession, options) -> DataFrame:
     return photos.groupBy("status").count()
 
 
+def _update(spark: SparkSession, options) -> DataFrame:
+    existing = read_feature_files(spark, options.existing) if options.existing else None
+    network = _network(spark, options)
+    lines = update_features(spark, options.images, network, options.folder, existing)
+    export_line_store(spark, options.folder)
+    return lines.groupBy("action").count()
+
+
+def _ingest(spark: SparkSession, options) -> DataFrame:
+    features = Workspace(spark, options.folder).features
+    lines = read_feature_files(spark, features.path, options.pattern)
+    return ingest_features(lines, options.folder, options.width).groupBy("class_name").count()
+
+
+def _samples(spark: SparkSession, options) -> dict:
+    typed = read_ingested(spark, options.folder) if options.ingested else None
+    return {"width": options.width, "files": typed, "pattern": options.pattern}
+
+
 def _experiment(spark: SparkSession, options) -> DataFrame:
-    outcome = run_experiment(
-        spark, *_settings(options), options.min_partitions, options.force, width=options.width
-    )
-    return outcome.select(*OUTCOME)
+    settings = (*_settings(options), options.min_partitions, options.force)
+    return run_experiment(spark, *settings, **_samples(spark, options)).select(*OUTCOME)
 
 
 def _sweep(spark: SparkSession, options) -> DataFrame:
-    outcomes = run_sweep(spark, *_settings(options), width=options.width)
+    outcomes = run_sweep(spark, *_settings(options), **_samples(spark, options))
     return outcomes.select(*OUTCOME).orderBy(*CONFIG)
 
 
+def _classify(spark: SparkSession, options) -> DataFrame:
+    photos, network = (options.images, options.new), _network(spark, options)
+    return classify_photos(spark, *photos, network, options.folder, retrain=options.force)
+
+
 def _report(spark: SparkSession, options) -> DataFrame:
     return run_report(spark, options.results, options.folder).orderBy(*CONFIG)
 
@@ -79,14 +109,17 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     extract = command(_extract, "turn photos into feature lines")
+    update = command(_update, "embed only new and changed photos, keeping the other lines")
+    ingest = command(_ingest, "parse the feature lines once, into a table by class")
     experiment = command(_experiment, "train or load one model, and test it")
     sweep = command(_sweep, "run the experiment over a grid of settings")
     report = command(_report, "merge result files into one report")
     chain = command(_chain, "extract, sweep and report, skipping finished stages")
+    classify = command(_classify, "learn every class from labelled photos, and name new ones")
 
-    for job in (extract, experiment, sweep, chain):
+    for job in (extract, update, ingest, experiment, sweep, chain, classify):
         job.add_argument("--width", type=int, default=FULL_WIDTH, help="values per feature vector")
-    for job in (extract, chain):
+    for job in (extract, update, chain, classify):
         job.add_argument("--images", required=True, help="a folder or glob of photos")
         job.add_argument("--layer", help="the layer or graph output that gives the features")
         network = job.add_mutually_exclusive_group(required=True)
@@ -100,7 +133,14 @@ def _parser() -> argparse.ArgumentParser:
             ("--iterations", DEFAULT_ITERATIONS, "the most training steps to take"),
         ):
             job.add_argument(flag, type=int, nargs=count, default=default, help=meaning)
+    for job in (ingest, experiment, sweep):
+        job.add_argument("--pattern", default=DEFAULT_PATTERN, help="the names of feature files")
+    for job in (experiment, sweep):
+        job.add_argument("--ingested", action="store_true", help="read the table of `ingest`")
+    for job in (experiment, classify):
+        job.add_argument("--force", action="store_true", help="train despite a saved model")
     experiment.add_argument("--min-partitions", type=int, default=MIN_PARTITIONS)
-    experiment.add_argument("--force", action="store_true", help="train despite a saved model")
+    update.add_argument("--existing", help="a folder of <photo>.json files to start from")
+    classify.add_argument("--new", required=True, help="a folder or glob of photos to name")
     report.add_argument("--results", help="the result files (default: the project's own)")
     return parser

@@ -1,9 +1,11 @@
 """Decoding of image bytes held in a column, which Spark's image source cannot read.
 
-Plain 8-bit PNG needs only NumPy. Other formats are decoded where Pillow is installed.
+Plain 8-bit PNG needs only NumPy. Batch jobs hand other formats to Spark's codecs beforehand;
+where they do arrive here, they need Pillow.
 """
 
 import io
+import re
 import struct
 import zlib
 
@@ -16,6 +18,12 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 PIXEL_BYTES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 PALETTE = 3
 SUB, UP, AVERAGE, PAETH = 1, 2, 3, 4
+# The marks of a whole JPEG file, and how GIF, BMP and PNG files begin.
+KNOWN_FORMAT = re.compile(rb"(?s)\xff\xd8\xff.*\xff\xd9|GIF8|BM.{4}\0{4}|\x89PNG\r\n\x1a\n")
+
+
+class MissingCodecError(RuntimeError):
+    """A file may be a sound image, but nothing here can decode its format."""
 
 
 def file_picture(body: bytes | None) -> np.ndarray | None:
@@ -24,13 +32,18 @@ def file_picture(body: bytes | None) -> np.ndarray | None:
         return None
     try:
         rgb = _png(body) if body.startswith(PNG_SIGNATURE) else _with_pillow(body)
-    except (ImportError, LookupError, OverflowError, ValueError, struct.error, zlib.error):
+    except (LookupError, OverflowError, ValueError, struct.error, zlib.error):
         return None
     return three_channels(rgb)[:, :, ::-1]
 
 
 def _with_pillow(body: bytes) -> np.ndarray:
-    from PIL import Image
+    try:
+        from PIL import Image
+    except ImportError as error:
+        if KNOWN_FORMAT.match(body):
+            raise MissingCodecError("install Pillow, or read the photos from a folder") from error
+        raise ValueError("not an image") from error
 
     try:
         with Image.open(io.BytesIO(body)) as image:
@@ -70,29 +83,32 @@ def _chunks(body: bytes) -> dict[bytes, bytearray]:
 
 
 def _unfiltered(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
-    """Undo in place the prediction that PNG applies to each row."""
+    """Undo the prediction that PNG applies to each row."""
     if filters.max() > PAETH:
         raise ValueError("unknown row filter")
+    if filters.max() >= AVERAGE:
+        return _unfiltered_by_diagonals(filters, pixels)
     pixels[filters == SUB] = pixels[filters == SUB].cumsum(axis=1, dtype=np.uint8)
-    above = np.zeros_like(pixels[0])
-    for kind, row in zip(filters.tolist(), pixels):
-        if kind == UP:
-            row += above
-        elif kind in (AVERAGE, PAETH):
-            row.T[:] = [_predicted(kind, *pair) for pair in zip(row.T.tolist(), above.T.tolist())]
-        above = row
+    for row in np.flatnonzero(filters[1:] == UP):
+        pixels[row + 1] += pixels[row]
     return pixels
 
 
-def _predicted(kind: int, residuals: list[int], above: list[int]) -> list[int]:
-    """One channel of a row in which each byte depends on the one just decoded."""
-    values, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if kind == AVERAGE:
-            guess = (left + up) // 2
-        else:
-            misses = (abs(up - corner), abs(left - corner), abs(left + up - 2 * corner))
-            guess = (left, up, corner)[misses.index(min(misses))]
-        left, corner = (residual + guess) & 255, up
-        values.append(left)
-    return values
+def _unfiltered_by_diagonals(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
+    """A pixel depends on those left of and above it, so an anti-diagonal is decoded at once."""
+    height, width, channels = pixels.shape
+    padded = np.pad(pixels.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
+    flat = padded.reshape(-1, channels)
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(diagonal + 1, height)
+        start, stop = (top + 1) * width + diagonal + 2, bottom * width + diagonal + 3
+        own, left, up, corner = (
+            flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2)
+        )
+        down, across = left - corner, up - corner
+        by_left, by_up, by_corner = np.abs(across), np.abs(down), np.abs(down + across)
+        above = np.where(by_up <= by_corner, up, corner)
+        paeth = np.where(by_left <= np.minimum(by_up, by_corner), left, above)
+        own += filters[top:bottom, None].choose((0, left, up, (left + up) >> 1, paeth))
+        own &= 255
+    return padded[1:, 1:].astype(np.uint8)

@@ -15,9 +15,10 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def unescaped(uri: Column | str) -> Column:
-    """A URI as file sources report it, with percent escapes undone. A plus stays a plus."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def scanned_path(uri: Column | str) -> Column:
+    """A URI that a file source reports, spelt as listings spell it. A plus stays a plus."""
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(unescaped, r"\A(\w+):///", "$1:/")
 
 
 def path_class(path: Column | str) -> Column:

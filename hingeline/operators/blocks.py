@@ -115,6 +115,25 @@ class Blocks:
         return sum_batches(self.rows, add_blocks, shape, self.partitions)
 
 
+class HeldBlocks:
+    """Samples that one task holds, offered like `Blocks` grouped by class and tagged by index."""
+
+    def __init__(self, samples: pa.Table, width: int):
+        self.width = width
+        self._blocks = [
+            (class_name, batch["sample_index"].to_numpy()[rows], vectors[rows].astype(np.float64))
+            for batch, vectors in with_matrices(samples.to_batches(), width)
+            for class_name, rows in rows_by_value(batch["class_name"], BLOCK_ROWS)
+        ]
+
+    def total(self, add: Callable, shape: tuple[int, ...]) -> np.ndarray:
+        """One pass, as `Blocks.total` makes it."""
+        total = np.zeros(shape)
+        for block in self._blocks:
+            add(total, *block)
+        return total
+
+
 @contextmanager
 def packed(
     samples: DataFrame,

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hingeline.runtime import local_frame
@@ -71,12 +71,25 @@ def one_vs_all_configs(samples: DataFrame, threshold: int, iterations: int) -> D
 def one_vs_one_configs(samples: DataFrame, threshold: int, iterations: int) -> DataFrame:
     """A config for each two classes that have training rows, class1 first by code point.
 
-    Only the list of class names is paired up, never the samples. The vectors are not read, so
-    trained configs should be filtered by `has_both_sides`.
+    Only class names are paired up, never the samples. The vectors are not read, so trained
+    configs should be filtered by `has_both_sides`.
     """
-    training = samples.where(F.col("sample_index") <= threshold)
-    vocabulary = training.agg(F.sort_array(F.collect_set("class_name")).alias("names"))
-    firsts = vocabulary.select("names", F.posexplode("names").alias("at", "class1"))
-    later = F.slice("names", F.col("at") + 2, F.array_size("names"))
-    pairs = firsts.select("class1", F.explode(later), F.lit(threshold), F.lit(iterations))
-    return pairs.toDF(*CONFIG).withColumn("pair_only", F.lit(True))
+    classes = samples.where(F.col("sample_index") <= threshold).select("class_name").distinct()
+    numbered = classes.withColumn("number", F.row_number().over(Window.orderBy("class_name")))
+    tasks = samples.sparkSession.sparkContext.defaultParallelism
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number")
+    seconds = numbered.where(F.col("number") > 1).repartition(tasks)
+    pairs = numbered.join(seconds.select(F.col("class_name").alias("class2"), earlier), "number")
+    configs = pairs.select("class_name", "class2", F.lit(threshold), F.lit(iterations))
+    return configs.toDF(*CONFIG).withColumn("pair_only", F.lit(True))
+
+
+def recordable_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs with a class named `All` as class1, so no record looks like one against all."""
+    clash = F.col("class2") == ALL
+    return pairs.withColumns(
+        {
+            "class1": F.when(clash, F.col("class2")).otherwise(F.col("class1")),
+            "class2": F.when(clash, F.col("class1")).otherwise(F.col("class2")),
+        }
+    )

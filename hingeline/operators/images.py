@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -28,14 +28,18 @@ from hingeline.functions.pixels import (
     mean_centred,
     resize,
 )
+from hingeline.functions.vectors import position_weighted_sum
 from hingeline.operators.networks import Network
-from hingeline.runtime import map_batches
+from hingeline.runtime import local_frame, map_batches
 from hingeline.schemas import IMAGE
+from hingeline.sources.images import decode_with_spark, needs_spark_codec
 
 # The network's batch. Only one picture at a time is held at its original size.
 PICTURES_AT_ONCE = 32
 # Spark's image type uses OpenCV's code for three 8-bit channels.
 THREE_CHANNEL_MODE = 16
+# Where a table has this column and it is true, a readable image gets an empty list of features.
+SKIP = "skip_network"
 
 
 def decode_images(images: DataFrame, side: int | None = None) -> DataFrame:
@@ -99,19 +103,30 @@ def label_by_path(images: DataFrame) -> DataFrame:
 
 
 def extract(images: DataFrame, network: Network) -> DataFrame:
-    """Each photo's class, index, `status` (`ok`, `bad_image`, `bad_name`) and, if ok, features."""
-    labelled = label_by_path(embed_images(images.select("image_path", _source(images)), network))
+    """Each photo's class, index, `status` (`ok`, `bad_image`, `bad_name`) and, if ok, features.
+
+    A photo without an index in its name is only decoded, to tell which of the faults it has.
+    """
+    photos = label_by_path(images.select("image_path", _source(images)))
+    embedded = embed_images(photos.withColumn(SKIP, F.isnull("sample_index")), network)
     status = (
         F.when(F.isnull("features"), "bad_image")
         .when(F.isnull("sample_index"), "bad_name")
         .otherwise("ok")
     )
     features = F.when(F.isnotnull("sample_index"), F.col("features")).alias("features")
-    return labelled.select(
+    return embedded.select(
         "image_path", "class_name", "sample_index", status.alias("status"), features
     )
 
 
+def network_signature(spark: SparkSession, network: Network) -> str:
+    """A checksum of the features of a fixed picture, which tells networks of any kind apart."""
+    picture = {"height": 8, "width": 8, "nchannels": 3, "data": bytes(range(192))}
+    embedded = embed_images(local_frame(spark, [{"image": picture}], f"image {IMAGE}"), network)
+    return f"{embedded.select(position_weighted_sum('features')).first()[0]:.4e}"
+
+
 def _source(images: DataFrame) -> str:
     return "image" if "image" in images.columns else "body"
 
@@ -124,6 +139,17 @@ def _map_pictures(
     If `load` is given, each task calls it for a function that goes on to transform those
     results in batches.
     """
+    stage = partial(_map_in_tasks, result=result, describe=describe, load=load)
+    foreign = needs_spark_codec(F.col("body"))
+    if _source(images) == "image" or images.isStreaming or images.where(foreign).isEmpty():
+        return stage(images)
+    by_spark = decode_with_spark(images.where(foreign), stage, SKIP)
+    return stage(images.where(~foreign)).unionByName(by_spark)
+
+
+def _map_in_tasks(
+    images: DataFrame, result: str, describe: Callable, load: Callable | None
+) -> DataFrame:
     source = _source(images)
     to_picture = frame_picture if source == "image" else file_picture
     if source == "image":
@@ -136,9 +162,11 @@ def _map_pictures(
         for chunk in chunks(batches, PICTURES_AT_ONCE):
             pictures = map(to_picture, chunk[source].to_pylist())
             described = [None if picture is None else describe(picture) for picture in pictures]
-            readable = [each for each in described if each is not None]
-            results = iter(transform(readable) if readable else ())
-            values = [None if each is None else next(results) for each in described]
+            skipped = chunk[SKIP].to_pylist() if SKIP in names else [False] * len(chunk)
+            values = [None if each is None else [] for each in described]
+            due = [at for at, each in enumerate(values) if each is not None and not skipped[at]]
+            for at, value in zip(due, transform([described[at] for at in due]) if due else ()):
+                values[at] = value
             kept = [chunk[name] for name in names[:-1]]
             yield pa.record_batch([*kept, pa.array(values, result_type)], names)
 

@@ -13,6 +13,7 @@ from hingeline.operators.merging import latest
 from hingeline.schemas import ALL, CONFIG, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
 
 METADATA = "struct<numFeatures bigint, numClasses double>"
+MODEL_NAME = r"(?s)\Amodel_(.*)_(0|-?[1-9][0-9]*)_(0|-?[1-9][0-9]*)\z"
 
 
 def usable_models(saved: DataFrame, width: int) -> DataFrame:
@@ -84,3 +85,37 @@ def look_up_models(configs: DataFrame, saved: DataFrame, width: int) -> DataFram
             clash.eqNullSafe(True).alias("name_clash"),
         )
     )
+
+
+def with_named_configs(models: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add `n_readings`, the configs that have a row's `model_name`, and the only one if it is one.
+
+    Each `_` in the name is tried as the end of class1, against the known `class_name`s.
+    """
+    pair, threshold, limit = (F.regexp_extract("model_name", MODEL_NAME, at) for at in (1, 2, 3))
+    parts, cut = F.split(pair, "_"), F.col("cut")
+    names = models.select("model_name").distinct()
+    readings = (
+        names.where(F.size(parts) > 1)
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.size(parts) - 1)))
+        .select(
+            "model_name",
+            F.array_join(F.slice(parts, F.lit(1), cut), "_"),
+            F.array_join(F.slice(parts, cut + 1, F.size(parts)), "_"),
+            threshold.try_cast("int"),
+            limit.try_cast("int"),
+        )
+        .toDF("model_name", *CONFIG)
+        .dropna()
+    )
+    known = classes.select("class_name").distinct()
+    possible = (
+        readings.join(known.toDF("class1"), "class1", "semi")
+        .join(known, F.col("class2") == F.col("class_name"), "left")
+        .where(F.isnotnull("class_name") | (F.col("class2") == ALL))
+    )
+    only = F.when(F.count("*") == 1, F.max(F.struct(*CONFIG))).alias("config")
+    per_name = possible.groupBy("model_name").agg(F.count("*").alias("n_readings"), only)
+    return models.join(per_name, "model_name", "left").select(
+        *models.columns, F.zeroifnull("n_readings").alias("n_readings"), "config.*"
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.vectors import is_vector
 from hingeline.operators.splits import scope, scopes_used
-from hingeline.runtime import broadcast_if_small
+from hingeline.runtime import broadcast_if_small, checkpointed
 from hingeline.schemas import ALL, CONFIG, DEFAULT_THRESHOLD
 
 
@@ -106,17 +106,20 @@ def describe_classes(
     )
 
 
-def index_within_class(vectors: DataFrame, unique_id: str, threshold: int) -> DataFrame:
-    """Give vectors a `sample_index` that splits them as their place in their class would.
+def index_within_class(vectors: DataFrame, unique_id: str) -> DataFrame:
+    """Give each vector its place in its class by `unique_id`, from 1, as its `sample_index`.
 
-    The first `threshold` of each class by `unique_id` get their place, and all others
-    `threshold + 1`. Numbering every row would sort a whole class in one task, whereas the first
-    few (by default up to 1000) are found by a partial top-k over the ids alone.
+    The ids are cut into ranges of equal size that are numbered apart, so no task sorts a class.
     """
-    place = F.row_number().over(Window.partitionBy("class_name").orderBy(unique_id))
-    numbered = vectors.select(unique_id, place.alias("sample_index"))
-    first = broadcast_if_small(numbered.where(F.col("sample_index") <= threshold))
-    return vectors.join(first, unique_id, "left").fillna(threshold + 1, ["sample_index"])
+    ids = vectors.select("class_name", unique_id).repartitionByRange("class_name", unique_id)
+    stretch = F.struct("class_name", F.spark_partition_id().alias("number")).alias("stretch")
+    ranged = checkpointed(ids.select(unique_id, stretch))
+    in_class = Window.partitionBy("stretch.class_name").orderBy("stretch.number")
+    earlier = (F.sum("count").over(in_class) - F.col("count")).alias("earlier")
+    offsets = ranged.groupBy("stretch").count().select("stretch", earlier)
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("stretch").orderBy(unique_id))
+    places = ranged.join(offsets, "stretch").select(unique_id, place.cast("int"))
+    return vectors.join(broadcast_if_small(places.toDF(unique_id, "sample_index")), unique_id)
 
 
 def random_shard(unique_id: str, shards: int, seed: int) -> Column:

@@ -12,6 +12,7 @@ A step is one pass over the cached samples for all configs together. Configs tha
 their step limit share one descent, which each of them leaves at its own limit.
 """
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.operators.blocks import MIN_PARTITIONS, Blocks, packed
+from hingeline.operators.blocks import MIN_PARTITIONS, Blocks, HeldBlocks, packed
 from hingeline.operators.splits import SPLIT_COLUMNS, TRAIN, Splits, class_group, needed
 from hingeline.runtime import in_cohorts
 from hingeline.schemas import LINEAR_MODEL
@@ -35,7 +36,10 @@ SETTINGS = {
     "start_step": 0,
     "leading_features": None,
 }
-TRAINED = f"{LINEAR_MODEL}, n_train bigint, n_train_class1 bigint, steps_run int, movement double"
+TRAINED = (
+    f"{LINEAR_MODEL}, n_train bigint, n_train_class1 bigint, "
+    "steps_run int, movement double, step_seconds double"
+)
 
 
 def train(
@@ -43,8 +47,9 @@ def train(
 ) -> DataFrame:
     """Add a model to each config, trained for at most `iteration_model` steps.
 
-    Besides the model, a row gains `n_train`, `n_train_class1`, `steps_run` and `movement`, the
-    length of its last step. A config without training samples keeps its starting weights.
+    Besides the model, a row gains `n_train`, `n_train_class1`, `steps_run`, `movement`, the
+    length of its last step, and `step_seconds`, its equal share of the time of each pass that it
+    took part in. A config without training samples keeps its starting weights.
 
     Optional config columns change the rule for that row:
 
@@ -57,14 +62,18 @@ def train(
     - `n_folds`, `fold`: train on all but one fold of the indices, instead of up to a threshold.
     """
 
-    def fit(cohort: list[dict]) -> list[dict]:
-        descents, followed = _shared_descents(cohort)
-        limits = np.array([config["iteration_model"] for config in cohort])
-        splits = Splits(descents)
-        with training_blocks(samples, splits, width, min_partitions) as blocks:
-            return _follow(_Descents(blocks, splits, descents), followed, limits)
+    def fit_cohort(cohort: list[dict]) -> list[dict]:
+        with training_blocks(samples, Splits(cohort), width, min_partitions) as blocks:
+            return fit(cohort, blocks)
 
-    return in_cohorts(configs, width, fit, TRAINED)
+    return in_cohorts(configs, width, fit_cohort, TRAINED)
+
+
+def fit(configs: list[dict], blocks: Blocks | HeldBlocks) -> list[dict]:
+    """The columns that `train` adds to each config, from samples grouped by class."""
+    descents, followed = _shared_descents(configs)
+    limits = np.array([config["iteration_model"] for config in configs])
+    return _follow(_Descents(blocks, Splits(descents), descents), followed, limits)
 
 
 def was_trained() -> Column:
@@ -139,16 +148,17 @@ class _Descents:
 def _follow(descents: _Descents, followed: np.ndarray, limits: np.ndarray) -> list[dict]:
     """Advance until each config has reached its limit or its descent has converged."""
     weights = descents.weights[followed]
-    steps_run, movement = np.zeros(len(limits), int), np.zeros(len(limits))
+    steps_run, (movement, seconds) = np.zeros(len(limits), int), np.zeros((2, len(limits)))
     unfinished = (limits > 0) & (descents.n_train[followed] > 0)
     step = 0
     while unfinished.any():
         step += 1
-        wanted = followed[unfinished]
+        started, wanted = time.perf_counter(), followed[unfinished]
         running = np.bincount(wanted, minlength=len(descents.weights)) > 0
         moved, converged = descents.advance(step, running)
         weights[unfinished] = descents.weights[wanted]
         steps_run[unfinished], movement[unfinished] = step, moved[wanted]
+        seconds[unfinished] += (time.perf_counter() - started) / len(wanted)
         unfinished &= (limits > step) & ~converged[followed]
     return [
         {
@@ -159,6 +169,7 @@ def _follow(descents: _Descents, followed: np.ndarray, limits: np.ndarray) -> li
             "n_train_class1": int(descents.n_class1[descent]),
             "steps_run": int(steps_run[at]),
             "movement": movement[at],
+            "step_seconds": seconds[at],
         }
         for at, descent in enumerate(followed)
     ]

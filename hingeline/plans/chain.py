@@ -1,14 +1,20 @@
 """The whole chain in one call: photos, feature lines, a sweep, result files, the report."""
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hingeline.operators.configs import one_or_many
+from hingeline.operators.images import network_signature
 from hingeline.operators.networks import Network
 from hingeline.plans.experiments import record_runs, run_sweep
 from hingeline.plans.extraction import run_extraction
 from hingeline.plans.reports import run_report
 from hingeline.schemas import ALL, DEFAULT_ITERATIONS, DEFAULT_THRESHOLD
+from hingeline.sources.files import Location
+from hingeline.sources.images import read_image_files
 from hingeline.sources.workspace import Workspace
 
 
@@ -24,15 +30,32 @@ def run_chain(
 ) -> DataFrame:
     """Run extraction, sweep and report in `folder`, and return the report.
 
-    Each stage reads what the one before wrote, and ends by committing a table. A restart skips
-    the stages whose table is there, so other photos or settings need a new folder.
+    Each stage is recorded with its settings, and a restart skips what has been done with the same
+    ones. Another grid is swept and joins the report. Other photos or another network are refused,
+    since their runs could not be told from the earlier ones.
     """
     workspace = Workspace(spark, folder)
-    if not workspace.features.exists():
+    extractions = Location(spark, workspace.path("_extracted_from"))
+    inputs = _digest(_photo_signature(spark, images), network_signature(spark, network))
+    if not extractions.names():
         run_extraction(spark, images, network, folder)
-    if not workspace.runs.exists():
-        grid = (class1, class2, thresholds, iterations)
-        record_runs(workspace, run_sweep(spark, folder, *grid, width=network.width))
-    if not workspace.report.exists():
-        run_report(spark, workspace.results, folder)
-    return workspace.report_rows()
+        extractions.publish(inputs, "")
+    elif inputs not in extractions.names():
+        raise ValueError(f"{folder} holds runs on other photos or another network; use a new one")
+
+    grid = [sorted(one_or_many(axis)) for axis in (class2, thresholds, iterations)]
+    label = f"sweep_{_digest(class1, grid)}"
+    if not workspace.runs.has(label):
+        record_runs(workspace, run_sweep(spark, folder, class1, *grid, width=network.width), label)
+    return run_report(spark, workspace.results, folder)
+
+
+def _photo_signature(spark: SparkSession, images: str | DataFrame) -> tuple:
+    """A summary of the photos' paths and times, or of their content if they have no times."""
+    photos = images if isinstance(images, DataFrame) else read_image_files(spark, images)
+    telling = ["image_path", "modified_at"] if "modified_at" in photos.columns else photos.columns
+    return tuple(photos.agg(F.count("*"), F.bit_xor(F.xxhash64(*telling))).first())
+
+
+def _digest(*settings) -> str:
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]

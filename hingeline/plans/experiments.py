@@ -4,27 +4,27 @@ A single experiment, a sweep and a queue of requests are all a table of configs,
 through `run_configs`.
 """
 
-import time
 from collections.abc import Iterable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.names import result_file_name
-from hingeline.functions.vectors import norm
 from hingeline.operators.blocks import MIN_PARTITIONS
 from hingeline.operators.configs import (
     grid,
     one_or_many,
     one_vs_all_configs,
     one_vs_one_configs,
+    recordable_pairs,
     requested_configs,
 )
+from hingeline.operators.outcomes import Stopwatch, as_outcomes, trained_or_none
 from hingeline.operators.runs import current_errors
 from hingeline.operators.scoring import evaluate
-from hingeline.operators.svm import has_both_sides, has_class1, train, was_trained
+from hingeline.operators.svm import has_both_sides, has_class1, train
 from hingeline.plans.features import loaded_samples
+from hingeline.plans.models import saved_models
 from hingeline.runtime import broadcast_if_small, checkpointed
 from hingeline.schemas import (
     ALL,
@@ -34,6 +34,7 @@ from hingeline.schemas import (
     DURATIONS,
     REPORT_KEY,
 )
+from hingeline.sources.feature_lines import DEFAULT_PATTERN
 from hingeline.sources.files import write_named_files
 from hingeline.sources.result_files import as_result_files
 from hingeline.sources.workspace import Workspace
@@ -48,32 +49,16 @@ def run_configs(
 ) -> DataFrame:
     """Train the configs, test them together with any `loaded` models, and time both phases.
 
-    Returns one *outcome* per config: its model, `model_source`, test counts, `error`,
-    `weight_norm`, `run_ts` and durations. `model_source` is `none` if there was nothing to train
-    on; `n_wrong`, `error` and `weight_norm` are then null. Configs share their passes over the
-    data, so the durations are those of the whole batch.
+    Returns one *outcome* per config: its model, `model_source` (`trained`, `loaded`, or `none` if
+    there was nothing to train on), test counts, `error` and what `as_outcomes` adds.
     """
-    run_ts, started = datetime.now().isoformat(timespec="seconds"), time.perf_counter()
-    source = F.when(was_trained(), "trained").otherwise("none")
-    models = train(samples, configs, width, min_partitions).withColumn("model_source", source)
+    clock = Stopwatch()
+    models = train(samples, configs, width, min_partitions).select("*", trained_or_none())
     if loaded is not None:
         loaded = loaded.withColumn("model_source", F.lit("loaded"))
         models = models.unionByName(loaded, allowMissingColumns=True).select(models.columns)
-    trained = time.perf_counter()
-    outcomes = checkpointed(evaluate(samples, models, width, CONFIG))
-    tested = time.perf_counter()
-    has_model = F.col("model_source") != "none"
-    return outcomes.withColumns(
-        {
-            "n_wrong": F.when(has_model, F.col("n_wrong")),
-            "error": F.when(has_model, F.col("error")),
-            "weight_norm": F.when(has_model, norm("weights")),
-            "run_ts": F.lit(run_ts).cast("timestamp_ntz"),
-            "total_duration": F.lit(tested - started),
-            "training_duration": F.lit(trained - started),
-            "prediction_duration": F.lit(tested - trained),
-        }
-    )
+    clock.end_training()
+    return as_outcomes(evaluate(samples, models, width, CONFIG), clock)
 
 
 def reuse_or_train(
@@ -87,7 +72,7 @@ def reuse_or_train(
 
     A model is saved, and its outcome marked `newly_saved`, only if the config had none.
     """
-    saved = workspace.models.read(width)
+    saved = saved_models(workspace, configs, width)
     known = saved.select(*CONFIG, F.lit(True).alias("was_saved"))
     looked_up = checkpointed(configs.join(known, list(CONFIG), "left"))
     reusable = F.isnotnull("was_saved") & ~F.col("forced")
@@ -98,13 +83,12 @@ def reuse_or_train(
     return outcomes.withColumn("newly_saved", newly_saved).drop("was_saved")
 
 
-def record_runs(workspace: Workspace, outcomes: DataFrame) -> None:
+def record_runs(workspace: Workspace, outcomes: DataFrame, label: str | None = None) -> None:
     """Append a record per outcome to the run table. `pos` tells apart runs of one name."""
     named = outcomes.withColumn("source_file", result_file_name(F.lit(False), "run_ts"))
     pos = F.row_number().over(Window.partitionBy("source_file").orderBy(*CONFIG)) - 1
-    workspace.runs.append(
-        named.select("source_file", pos.alias("pos"), "run_ts", *REPORT_KEY, *DURATIONS)
-    )
+    records = named.select("source_file", pos.alias("pos"), "run_ts", *REPORT_KEY, *DURATIONS)
+    workspace.runs.append(records, label)
 
 
 def run_experiment(
@@ -119,16 +103,19 @@ def run_experiment(
     *,
     width: int,
     files: DataFrame | None = None,
+    pattern: str = DEFAULT_PATTERN,
 ) -> DataFrame:
-    """One experiment on the lines in `<folder>/features`, or in the listing `files`.
+    """One experiment on the files in `<folder>/features` that fit `pattern`, or on `files`.
 
-    The config's model is loaded from `<folder>/models` if it is there and `force` is not set.
-    Otherwise it is trained, and saved if there was none. The run's record goes to
+    `files` is a listing of lines or an ingested table. The config's model is loaded from
+    `<folder>/models` if this library or MLlib saved it there and `force` is not set. Otherwise it
+    is trained, and saved if there was none. The run's record goes to
     `<folder>/results/<class1>_<class2>_<start time>.json`. Returns the outcome.
     """
     workspace = Workspace(spark, folder)
     config = grid(spark, class1, class2, threshold, iterations).withColumn("forced", F.lit(force))
-    with loaded_samples(workspace, files, width, (class1, class2), min_partitions) as samples:
+    classes = (class1, class2)
+    with loaded_samples(workspace, files, width, classes, min_partitions, pattern) as samples:
         outcome = reuse_or_train(workspace, samples, config, width, min_partitions)
     write_named_files(as_result_files(outcome, single=F.lit(True)), workspace.results)
     return outcome
@@ -144,18 +131,19 @@ def run_sweep(
     *,
     width: int,
     files: DataFrame | None = None,
+    pattern: str = DEFAULT_PATTERN,
     reuse_models: bool = False,
 ) -> DataFrame:
     """The experiment at every combination of class2, threshold and iteration limit.
 
-    The whole grid takes as many passes as its largest limit. Each point's record goes to its own
-    file in `<folder>/results`. Models are loaded and saved only with `reuse_models`. Returns the
-    outcomes.
+    The whole grid takes as many passes as its largest limit. Each point's record, with its own
+    share of the time, goes to its own file in `<folder>/results`. Models are loaded and saved only
+    with `reuse_models`. Returns the outcomes.
     """
     workspace = Workspace(spark, folder)
     rivals = one_or_many(class2)
     configs = grid(spark, class1, rivals, thresholds, iterations)
-    with loaded_samples(workspace, files, width, (class1, *rivals)) as samples:
+    with loaded_samples(workspace, files, width, (class1, *rivals), pattern=pattern) as samples:
         if reuse_models:
             unforced = configs.withColumn("forced", F.lit(False))
             outcomes = reuse_or_train(workspace, samples, unforced, width)
@@ -175,6 +163,7 @@ def finish_sweep(
     *,
     width: int,
     files: DataFrame | None = None,
+    pattern: str = DEFAULT_PATTERN,
 ) -> DataFrame:
     """Run only the grid points that have no complete record in `<folder>/runs`, and record them.
 
@@ -188,7 +177,7 @@ def finish_sweep(
     missing = configs.join(recorded, list(CONFIG), "anti")
     if missing.isEmpty():
         return recorded
-    with loaded_samples(workspace, files, width, (class1, class2)) as samples:
+    with loaded_samples(workspace, files, width, (class1, class2), pattern=pattern) as samples:
         outcomes = run_configs(samples, missing, width)
     record_runs(workspace, outcomes.dropna(subset="error"))
     return recorded.unionByName(outcomes.select(*REPORT_KEY, F.lit("computed").alias("origin")))
@@ -218,7 +207,7 @@ def retrain_forced(
     """
     workspace = Workspace(requests.sparkSession, folder)
     forced = requested_configs(requests).where("forced")
-    saved_before = workspace.models.read(width)
+    saved_before = saved_models(workspace, forced, width)
     with loaded_samples(workspace, files, width) as samples:
         outcomes = reuse_or_train(workspace, samples, forced, width)
         incumbents = saved_before.join(outcomes, list(CONFIG), "semi")
@@ -257,7 +246,7 @@ def run_every_pair(
     iterations: int = DEFAULT_ITERATIONS,
 ) -> DataFrame:
     """Run each class against each other class, and record the runs."""
-    configs = one_vs_one_configs(samples, threshold, iterations)
+    configs = recordable_pairs(one_vs_one_configs(samples, threshold, iterations))
     outcomes = run_configs(samples, configs, width).where(has_both_sides())
     record_runs(Workspace(samples.sparkSession, folder), outcomes)
     return outcomes

@@ -1,17 +1,26 @@
-"""From photos to feature lines."""
+"""From photos to feature lines: all of them, or only those that are due."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.names import feature_file_of
+from hingeline.functions.names import FEATURE_FILE_SUFFIX, feature_file_of
+from hingeline.functions.vectors import vector_sum
 from hingeline.operators.images import decode_images, extract
 from hingeline.operators.merging import latest
 from hingeline.operators.networks import Network
-from hingeline.runtime import checkpointed, spread
+from hingeline.runtime import broadcast_if_small, checkpointed, local_frame, spread
+from hingeline.schemas import FEATURE_FILES
 from hingeline.sources.feature_lines import feature_line, parse_feature_lines
-from hingeline.sources.images import read_image_frames
+from hingeline.sources.files import content_of
+from hingeline.sources.images import read_image_files, read_image_frames
+from hingeline.sources.tables import KeyedTable
 from hingeline.sources.workspace import Workspace
 
+# Of several lines for one file, the one that is greatest in these columns counts.
+LINE_ORDER = ("written_at", "file_id")
+
 
 def run_extraction(
     spark: SparkSession, images: str | DataFrame, network: Network, folder: str
@@ -20,15 +29,82 @@ def run_extraction(
 
     `images` is a folder or glob of photos, or a table with `image_path` and their `body` or
     decoded `image`. Unreadable photos and those without an index in their name are quarantined.
-    Returns every photo with its status and features; the network runs on each only once.
+    The lines are also kept by photo, for `update_features`. Returns every photo with its status
+    and features; the network runs on each only once.
     """
-    if not isinstance(images, DataFrame):
-        images = read_image_frames(spark, images)
-    workspace = Workspace(spark, folder)
-    extracted = checkpointed(extract(spread(images), network))
-    ok = F.col("status") == "ok"
-    workspace.quarantine("images").replace(extracted.where(~ok).drop("features"))
-    workspace.features.replace(extracted.where(ok).select(feature_line()))
+    workspace, store = Workspace(spark, folder), line_store(spark, folder)
+    workspace.features.check_replaceable()
+    started = F.lit(datetime.now().astimezone()).cast("timestamp_ntz")
+    extracted = extract_once(workspace, images, network)
+    store.table.replace(_lines(extracted, F.lit(0), started))
+    export_line_store(spark, folder)
+    return extracted
+
+
+def update_features(
+    spark: SparkSession,
+    images: str | DataFrame,
+    network: Network,
+    folder: str,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """Embed only the photos whose line in `<folder>/feature_lines` is missing, stale or broken.
+
+    `images` is a folder of photos or its listing. A store that does not exist yet starts from
+    `existing`, a listing of feature files. The new lines appear all at once and no other changes;
+    a photo that fails is quarantined and keeps its old line. Returns each line as read back, with
+    its `action`: `added`, `replaced`, `failed` or `kept`.
+    """
+    workspace, store, width = Workspace(spark, folder), line_store(spark, folder), network.width
+    if not store.table.exists():
+        nothing = local_frame(spark, [], FEATURE_FILES)
+        store.upsert(nothing if existing is None else existing.select(nothing.columns))
+    if isinstance(images, DataFrame):
+        backlog = checkpointed(find_backlog(images, store.table.read(), width))
+        due = spread(images.join(broadcast_if_small(backlog.select("image_path")), "image_path"))
+    else:
+        files = read_image_files(spark, images)
+        photos = files.where(~F.col("image_path").endswith(FEATURE_FILE_SUFFIX))
+        backlog = checkpointed(find_backlog(photos, store.table.read(), width))
+        paths = backlog.repartition(spark.sparkContext.defaultParallelism)
+        due = paths.select("image_path", content_of(F.col("image_path")).alias("body"))
+
+    done = checkpointed(extract(due, network).join(backlog, "image_path"))
+    workspace.quarantine("images").replace(_rejects(done))
+    # Dated like its photo, a line stays fresh until the photo changes. It must also win its place.
+    store.upsert(_lines(done, F.zeroifnull("file_id") + 1, F.greatest("modified_at", "written_at")))
+
+    action = (
+        F.when(F.col("status") != "ok", "failed")
+        .when(F.col("reason") == "missing", "added")
+        .otherwise("replaced")
+    )
+    actions = done.select(feature_file_of("image_path").alias("file_path"), action.alias("action"))
+    lines = store.read(lambda rows: _summarised(rows, width))
+    everything = lines.join(actions, "file_path", "full").fillna("kept", ["action"])
+    return everything.select("file_path", "action", "sample.*")
+
+
+def line_store(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table in `<folder>/feature_lines`: a listing with the newest line of each photo."""
+    table = Workspace(spark, folder).table("feature_lines")
+    return KeyedTable(table, lambda rows: latest(rows, ["file_path"], LINE_ORDER))
+
+
+def export_line_store(spark: SparkSession, folder: str) -> None:
+    """Write the stored lines as plain text to `<folder>/features`."""
+    Workspace(spark, folder).features.replace(line_store(spark, folder).read().select("body"))
+
+
+def photo_table(spark: SparkSession, images: str | DataFrame) -> DataFrame:
+    """Photos that are given as a table, or as a folder or glob."""
+    return images if isinstance(images, DataFrame) else read_image_frames(spark, images)
+
+
+def extract_once(workspace: Workspace, images: str | DataFrame, network: Network) -> DataFrame:
+    """Every photo's status and features, computed now. Those that are not ok are quarantined."""
+    extracted = checkpointed(extract(spread(photo_table(workspace.spark, images)), network))
+    workspace.quarantine("images").replace(_rejects(extracted))
     return extracted
 
 
@@ -45,9 +121,9 @@ def find_backlog(images: DataFrame, feature_files: DataFrame, width: int) -> Dat
     Only paths, times and a flag are shuffled, and the photos' bytes are not read.
     """
     deliveries = parse_feature_lines(feature_files, width).select(
-        "file_path", "written_at", "file_id", F.isnotnull("reason").alias("broken")
+        "file_path", *LINE_ORDER, F.isnotnull("reason").alias("broken")
     )
-    newest = latest(deliveries, ["file_path"], ["written_at", "file_id"])
+    newest = latest(deliveries, ["file_path"], LINE_ORDER)
     reason = (
         F.when(F.isnull("file_path"), "missing")
         .when(F.col("written_at") < F.col("modified_at"), "stale")
@@ -55,6 +131,28 @@ def find_backlog(images: DataFrame, feature_files: DataFrame, width: int) -> Dat
     )
     return (
         images.join(newest, feature_file_of("image_path") == F.col("file_path"), "left")
-        .select("image_path", reason.alias("reason"), "file_id")
+        .select("image_path", "modified_at", reason.alias("reason"), *LINE_ORDER)
         .where(F.isnotnull("reason"))
     )
+
+
+def _rejects(extracted: DataFrame) -> DataFrame:
+    failed = extracted.where(F.col("status") != "ok")
+    return failed.select("image_path", "class_name", "sample_index", "status")
+
+
+def _lines(extracted: DataFrame, file_id: Column, written_at: Column) -> DataFrame:
+    return extracted.where(F.col("status") == "ok").select(
+        file_id.cast("bigint").alias("file_id"),
+        feature_file_of("image_path").alias("file_path"),
+        written_at.alias("written_at"),
+        feature_line().alias("body"),
+    )
+
+
+def _summarised(lines: DataFrame, width: int) -> DataFrame:
+    """Lines with their class, index and `feature_sum` as the struct `sample`, if well-formed."""
+    sample = F.struct("class_name", "sample_index", vector_sum("features").alias("feature_sum"))
+    return parse_feature_lines(lines, width).select(
+        "file_path", *LINE_ORDER, F.when(F.isnull("reason"), sample).alias("sample")
+    )

@@ -1,7 +1,7 @@
 """Moving features between text lines and typed tables."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from hingeline.functions.names import class_folder, image_of
 from hingeline.functions.vectors import is_vector, vector_sum, widened
 from hingeline.operators.merging import latest, merge_latest
-from hingeline.operators.samples import label_and_split, valid_samples
+from hingeline.operators.samples import label_and_split, labelled_rows, valid_samples
 from hingeline.runtime import cached, spread
 from hingeline.schemas import ALL, DEFAULT_THRESHOLD
 from hingeline.sources.feature_lines import (
+    DEFAULT_PATTERN,
     feature_line,
     malformed,
     parse_feature_lines,
+    parse_lines_of,
     read_feature_files,
     well_formed,
     without_accepted_text,
@@ -38,20 +40,43 @@ def loaded_samples(
     width: int,
     classes: Sequence[str] = (ALL,),
     min_partitions: int = 1,
+    pattern: str = DEFAULT_PATTERN,
 ) -> Iterator[DataFrame]:
-    """The samples in feature lines, parsed once and cached for the length of a `with` block.
+    """The samples of `classes`, or all if `All` is among them, for the length of a `with` block.
 
-    Without `files`, the lines are those of the workspace. Only samples of `classes` are kept,
-    or all if `All` is among them. Malformed lines of any class are quarantined at the end.
+    `files` is an ingested table, of which only these classes are read, or a listing of lines.
+    Without it, the lines are those in the workspace's feature files whose name fits `pattern`.
     """
     if files is None:
-        files = read_feature_files(workspace.spark, workspace.features.path)
-    parsed = without_accepted_text(parse_feature_lines(spread(files, min_partitions), width))
-    if ALL not in classes:
-        parsed = parsed.where(F.isnotnull("reason") | F.col("class_name").isin(*classes))
-    with cached(parsed):
-        yield well_formed(parsed).select("class_name", "sample_index", "features")
-        workspace.quarantine("feature_lines").replace(malformed(parsed))
+        files = read_feature_files(workspace.spark, workspace.features.path, pattern)
+    if "features" in files.columns:
+        source = nullcontext(_of_classes(files, classes))
+    else:
+        source = parsed_samples(workspace, files, width, classes, min_partitions)
+    with source as samples:
+        yield samples.select("class_name", "sample_index", "features")
+
+
+@contextmanager
+def parsed_samples(
+    workspace: Workspace,
+    files: DataFrame,
+    width: int,
+    classes: Sequence[str] = (ALL,),
+    min_partitions: int = 1,
+) -> Iterator[DataFrame]:
+    """The well-formed lines of `classes`, parsed once and cached for the length of a `with` block.
+
+    Malformed lines of any class are quarantined at the end.
+    """
+    lines = spread(files, min_partitions)
+    if ALL in classes:
+        parsed = parse_feature_lines(lines, width)
+    else:
+        parsed = parse_lines_of(lines, width, classes)
+    with cached(without_accepted_text(parsed)) as held:
+        yield well_formed(held)
+        workspace.quarantine("feature_lines").replace(malformed(held))
 
 
 def ingest_features(files: DataFrame, folder: str, width: int, strict: bool = False) -> DataFrame:
@@ -69,16 +94,21 @@ def ingest_features(files: DataFrame, folder: str, width: int, strict: bool = Fa
         typed = well_formed(parsed).withColumn("class_folder", class_folder("class_name"))
         workspace.quarantine("feature_lines").replace(malformed(parsed))
         table.replace(typed.hint("rebalance", "class_folder"))
-    return table.read().drop("class_folder")
+    return table.read()
 
 
 def read_ingested(spark: SparkSession, folder: str, classes: Sequence[str] = (ALL,)) -> DataFrame:
     """The ingested samples of some classes. The files of other classes are not opened."""
-    rows = Workspace(spark, folder).table("typed_features", partition_by="class_folder").read()
-    if ALL not in classes:
-        folders = [class_folder(F.lit(name)) for name in classes]
-        rows = rows.where(F.col("class_folder").isin(folders) & F.col("class_name").isin(*classes))
-    return rows.drop("class_folder")
+    table = Workspace(spark, folder).table("typed_features", partition_by="class_folder")
+    return _of_classes(table.read(), classes)
+
+
+def _of_classes(typed: DataFrame, classes: Sequence[str]) -> DataFrame:
+    if ALL in classes:
+        return labelled_rows(typed)
+    if "class_folder" in typed.columns:
+        typed = typed.where(F.col("class_folder").isin([class_folder(F.lit(c)) for c in classes]))
+    return labelled_rows(typed).where(F.col("class_name").isin(*classes))
 
 
 def export_lines(vectors: DataFrame, folder: str, width: int) -> DataFrame:

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.functions.names import model_name
 from hingeline.operators.models import check_models, first_saved, usable_models
 from hingeline.operators.moments import linear_discriminants
-from hingeline.operators.scoring import evaluate, score
+from hingeline.operators.scoring import NUMBERS, evaluate, score
 from hingeline.operators.svm import train, was_trained
 from hingeline.runtime import checkpointed
 from hingeline.schemas import CONFIG
+from hingeline.sources.data_sets import read_model_folders
+from hingeline.sources.files import Location
 from hingeline.sources.workspace import Workspace
 
-MODEL_COLUMNS = ("model_id", *CONFIG, "weights", "intercept", "threshold")
+MODEL_COLUMNS = ("model_id", *CONFIG, *NUMBERS)
 
 
 def start_model_store(saved: DataFrame, folder: str, width: int) -> None:
@@ -32,6 +35,32 @@ def import_models(saved: DataFrame, folder: str) -> DataFrame:
     return checked
 
 
+def saved_models(workspace: Workspace, configs: DataFrame, width: int) -> DataFrame:
+    """The models in the store, and for configs without one, those that MLlib saved beside it."""
+    stored = workspace.models.read(width)
+    if not Location(workspace.spark, workspace.path("models/model_*")).matches():
+        return stored
+    in_folders = folder_models(workspace, workspace.folder, configs, width, depth=0)
+    further = in_folders.drop("data_set").join(stored, list(CONFIG), "anti")
+    return stored.unionByName(further, allowMissingColumns=True)
+
+
+def folder_models(
+    workspace: Workspace, tree: str | DataFrame, configs: DataFrame, width: int, depth: int
+) -> DataFrame:
+    """The usable models in the folders `<data set>/models/<name>` that are named after configs.
+
+    Folders of these names that are damaged or have another width are quarantined.
+    """
+    named = configs.select(*CONFIG, model_name().alias("model_name"))
+    found = checkpointed(read_model_folders(workspace.spark, tree, depth, named))
+    status = F.coalesce("fault", F.when(F.size("weights") != width, "other_width"))
+    rejected = found.select("data_set", "model_name", status.alias("status")).dropna()
+    workspace.quarantine("model_folders").append_missing(rejected, tuple(rejected.columns))
+    usable = found.where(status.isNull()).join(named, "model_name")
+    return usable.select("data_set", *CONFIG, *NUMBERS)
+
+
 def refresh_models(samples: DataFrame, configs: DataFrame, folder: str, width: int) -> DataFrame:
     """Train the configs that have training samples, and store them in place of older models.
 

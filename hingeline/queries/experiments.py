@@ -8,6 +8,7 @@ from hingeline.functions.vectors import is_vector
 from hingeline.operators.configs import grid
 from hingeline.operators.samples import index_within_class
 from hingeline.plans.chain import run_chain
+from hingeline.plans.data_sets import run_data_sets
 from hingeline.plans.experiments import (
     finish_sweep,
     retrain_forced,
@@ -16,6 +17,7 @@ from hingeline.plans.experiments import (
     run_requests,
     run_sweep,
 )
+from hingeline.plans.features import ingest_features
 from hingeline.plans.models import start_model_store
 from hingeline.plans.reports import start_run_table
 from hingeline.queries.inputs import CLASS1, CLASS2, WIDTH, read_configs, read_network
@@ -25,6 +27,7 @@ from hingeline.sources.catalog import read_table
 
 COUNTS = ("n_train", "n_test", "n_wrong", "error")
 SWEEP_THRESHOLDS = range(10, 200, 10)
+ONE_VS_ALL_LIMITS = [10, 20, 30]
 EMBEDDING_WIDTH = 64
 
 
@@ -49,22 +52,50 @@ def experiment_full_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiment(spark, data_dir, CLASS2, FULL_WIDTH)
 
 
+def experiment_from_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all feature files once, then run the two main classes from their typed rows alone."""
+    folder = new_folder(spark, "experiment")
+    typed = ingest_features(read_table(spark, data_dir, "feature_files"), folder, WIDTH)
+    outcome = run_experiment(spark, folder, CLASS1, CLASS2, width=WIDTH, files=typed)
+    return outcome.select(*CONFIG, *COUNTS, "weight_norm")
+
+
+def experiment_per_data_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both main experiments in every data set, with the model folder found there or a new model."""
+    lines, models = (read_table(spark, data_dir, name) for name in ("feature_files", "model_files"))
+    folder = new_folder(spark, "data-sets")
+    outcomes = run_data_sets(spark, lines, models, folder, CLASS1, [CLASS2, ALL], width=WIDTH)
+    return outcomes.select("data_set", *PAIR, "model_source", *COUNTS, "weight_norm")
+
+
 def _sweep(spark: SparkSession, data_dir: str, class2: str, limits: list[int]) -> DataFrame:
     files, folder = read_table(spark, data_dir, "feature_files"), new_folder(spark, "sweep")
-    outcomes = run_sweep(
+    return run_sweep(
         spark, folder, CLASS1, class2, SWEEP_THRESHOLDS, limits, width=WIDTH, files=files
     )
-    return outcomes.select(*CONFIG, *COUNTS)
 
 
 def sweep_one_vs_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of the two main classes over 19 thresholds and 3 iteration limits."""
-    return _sweep(spark, data_dir, CLASS2, [10, 25, 50])
+    return _sweep(spark, data_dir, CLASS2, [10, 25, 50]).select(*CONFIG, *COUNTS)
 
 
 def sweep_one_vs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of the main class against all others."""
-    return _sweep(spark, data_dir, ALL, [10, 20, 30])
+    return _sweep(spark, data_dir, ALL, ONE_VS_ALL_LIMITS).select(*CONFIG, *COUNTS)
+
+
+def sweep_point_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each point of the one-against-all sweep costs, to weigh its error against its time."""
+    return _sweep(spark, data_dir, ALL, ONE_VS_ALL_LIMITS).select(
+        *CONFIG,
+        "steps_run",
+        "error",
+        "training_duration",
+        "prediction_duration",
+        "total_duration",
+        F.col("batch_seconds").alias("sweep_seconds"),
+    )
 
 
 def sweep_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +143,7 @@ def experiment_shared_embeddings(spark: SparkSession, data_dir: str) -> DataFram
         .select("vec_id", F.col("label").cast("string"), "embedding")
         .toDF("vec_id", "class_name", "features")
     )
-    samples = index_within_class(vectors, "vec_id", threshold)
+    samples = index_within_class(vectors, "vec_id")
     configs = grid(spark, "0", ["1", ALL], threshold, iterations)
     return run_configs(samples, configs, EMBEDDING_WIDTH).select(*PAIR, *COUNTS)
 

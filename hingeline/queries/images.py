@@ -10,7 +10,8 @@ from hingeline.operators.images import (
     label_by_path,
     summarise_tensors,
 )
-from hingeline.plans.extraction import find_backlog, run_extraction, store_pixels
+from hingeline.plans.extraction import find_backlog, run_extraction, store_pixels, update_features
+from hingeline.plans.photos import classify_photos
 from hingeline.queries.inputs import WIDTH, read_network
 from hingeline.runtime import new_folder, spread
 from hingeline.sources.catalog import read_table
@@ -74,4 +75,19 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The photos that a restarted extraction still has to process, and why."""
     photos = read_table(spark, data_dir, "image_files")
-    return find_backlog(photos, read_table(spark, data_dir, "feature_files"), WIDTH)
+    backlog = find_backlog(photos, read_table(spark, data_dir, "feature_files"), WIDTH)
+    return backlog.select("image_path", "reason", "file_id")
+
+
+def extract_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the delivered feature files up to date, embedding only the photos that are due."""
+    photos, network = read_table(spark, data_dir, "image_files"), read_network(spark, data_dir)
+    delivered = read_table(spark, data_dir, "feature_files")
+    return update_features(spark, photos, network, new_folder(spark, "extraction"), delivered)
+
+
+def classify_new_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn every class from the labelled photos, and name the class of each received frame."""
+    labelled, new = (read_table(spark, data_dir, name) for name in ("image_files", "image_frames"))
+    network, folder = read_network(spark, data_dir), new_folder(spark, "photos")
+    return classify_photos(spark, labelled, new, network, folder, photo_id="frame_id")

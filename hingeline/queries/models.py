@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.names import model_name
 from hingeline.functions.vectors import norm
 from hingeline.operators.models import look_up_models
+from hingeline.plans.data_sets import import_model_folders
 from hingeline.plans.models import import_models, refresh_models, start_model_store
 from hingeline.queries.inputs import WIDTH, read_configs, read_samples
 from hingeline.runtime import new_folder
@@ -25,6 +26,13 @@ def model_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_import_from_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the sound model folders of all data sets, reading each config from its name."""
+    files = read_table(spark, data_dir, "model_files")
+    known = read_table(spark, data_dir, "feature_vectors").select("class_name")
+    return import_model_folders(files, known, new_folder(spark, "import"))
+
+
 def model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested configs have a saved model, which need training, and which names clash."""
     saved = read_table(spark, data_dir, "saved_models")

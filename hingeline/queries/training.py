@@ -83,9 +83,9 @@ def _weight_rows(spark: SparkSession, solution: Solution) -> DataFrame:
 
 
 def svm_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main class against all others, from fifty steps on a random tenth of the samples each."""
+    """The main class against all others, from 100 steps on a random tenth of the samples each."""
     training = training_set(read_samples(spark, data_dir), CLASS1)
-    return _weight_rows(spark, train_minibatch(training, WIDTH, steps=50)).drop("objective")
+    return _weight_rows(spark, train_minibatch(training, WIDTH, steps=100)).drop("objective")
 
 
 def svm_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:

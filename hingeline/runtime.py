@@ -25,6 +25,7 @@ ROW_BYTES = 256
 # The partitions of a small scan hold a few megabytes, and are not worth splitting further.
 MAX_SPLIT = 8
 STALL_SECONDS = 2
+MAX_BATCHES_AHEAD = 8
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -99,7 +100,7 @@ def map_batches(rows: DataFrame, transform: Callable, schema: StructType) -> Dat
 
 
 def read_on_when_stalled(transform: Callable, batches: Iterator) -> Iterator:
-    """The outputs of `transform(batches)`; while one cannot be sent, input is read ahead.
+    """The outputs of `transform(batches)`; while one cannot be sent, some input is read ahead.
 
     A Python worker does not read while it writes. If its receive buffer overflows meanwhile,
     some Linux kernels drop the acknowledgements that the write waits for, and the task hangs
@@ -114,7 +115,7 @@ def read_on_when_stalled(transform: Callable, batches: Iterator) -> Iterator:
                 yield ahead.popleft()
 
     def watch(sent: Event) -> None:
-        while not sent.wait(STALL_SECONDS):
+        while len(ahead) < MAX_BATCHES_AHEAD and not sent.wait(STALL_SECONDS):
             ahead.extend(islice(batches, 1))
 
     with ThreadPoolExecutor(max_workers=1) as helper:

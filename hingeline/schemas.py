@@ -41,6 +41,7 @@ EXPERIMENT_REQUESTS = (
 SAVED_MODELS = (
     f"model_id bigint, {CONFIGS}, saved_at timestamp_ntz, meta_json string, {LINEAR_MODEL}"
 )
+MODEL_FILES = "file_id bigint, file_path string, written_at timestamp_ntz, body binary"
 RESULT_FILES = "file_path string, written_at timestamp_ntz, body string"
 RUN_HISTORY = f"source_file string, pos int, run_ts timestamp_ntz, {CONFIGS}, {MEASURES}"
 REPORT = (

@@ -11,6 +11,7 @@ TABLES = {
     "feature_vectors": schemas.FEATURE_VECTORS,
     "image_files": schemas.IMAGE_FILES,
     "image_frames": schemas.IMAGE_FRAMES,
+    "model_files": schemas.MODEL_FILES,
     "network_units": schemas.NETWORK_UNITS,
     "result_files": schemas.RESULT_FILES,
     "run_history": schemas.RUN_HISTORY,

@@ -1,41 +1,44 @@
 """The feature text format: one line per photo, `class, index, value, value, ...`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.names import unescaped
+from hingeline.functions.names import scanned_path
 from hingeline.functions.numbers import strict_int
 from hingeline.functions.parsing import computed_once
 from hingeline.functions.vectors import all_finite, widened
 from hingeline.sources.files import file_reader
-from hingeline.sources.tables import Table
 
 SEPARATOR = ", "
 # Class, index and a given number of fields made of the characters of decimal numbers. The cast
 # to double checks their grammar, but alone would also accept padding, hexadecimal and `1f`.
 LINE_SHAPE = r"(?s)\A(?>.*?, )[^,]*(?:, [0123456789eE+.-]+){%d}+\z"
+# A line that is well-formed for certain, as neither its index nor a value can be too large.
+SAFE_LINE = (
+    r"(?s)\A(?>.*?, )-?[0-9]{1,9}"
+    r"(?:, -?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+){%d}+\z"
+)
+DEFAULT_PATTERN = "*.json"
+# The format has no quoting. What would break a line is written behind the symbol for "escape".
+ESCAPES = {"␛": "␛e", SEPARATOR: "␛c", "\n": "␛n", "\r": "␛r"}
 
 
 def read_feature_files(
-    spark: SparkSession, folder: str, pattern: str = "*", streaming: bool = False
+    spark: SparkSession, folder: str, pattern: str = DEFAULT_PATTERN, streaming: bool = False
 ) -> DataFrame:
-    """A listing with one row per line of the text files in a folder.
+    """A listing with one row per line of the text files below a folder, now or as they arrive.
 
-    The folder may be a `Table` written by this library, or any folder of text files with one
-    line or many in each. `pattern` picks files by name, such as `*.json` beside the photos.
-    With `streaming`, the lines of an ordinary folder come as its files arrive.
+    A file may hold one line or many. `pattern` picks files by name, so that they can lie beside
+    the photos; Spark's own text files, which this library writes, are always read.
     """
-    table = Table(spark, folder, "text")
-    if not table.started():
-        reader = file_reader(spark, streaming)
-        lines = reader.text(str(folder), pathGlobFilter=pattern, recursiveFileLookup=True)
-    elif streaming:
-        raise ValueError(f"{folder} holds several versions of its lines and cannot be streamed")
-    else:
-        lines = table.read()
+    names = f"{{{pattern},part-*.txt}}"
+    reader = file_reader(spark, streaming)
+    lines = reader.text(str(folder), pathGlobFilter=names, recursiveFileLookup=True)
     return lines.select(
         F.lit(None).cast("bigint").alias("file_id"),
-        unescaped("_metadata.file_path").alias("file_path"),
+        scanned_path("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
         F.col("value").alias("body"),
     )
@@ -45,14 +48,14 @@ def parse_feature_lines(files: DataFrame, width: int) -> DataFrame:
     """Add `class_name`, `sample_index`, `features`, `n_fields` and `reason` to a listing.
 
     `reason` is null for a well-formed `body`, else the first of `empty`, `bad_index`,
-    `wrong_width` and `bad_value` that applies. The class is taken as it is.
+    `wrong_width` and `bad_value` that applies. The class is taken as it is, but for `ESCAPES`.
     """
     body = F.col("body")
     # Once the shape is known, the values can be split at one character, which is twice as fast.
     values = F.slice(F.split(body, ","), -width, width).try_cast("array<double>")
     typed = files.withColumns(
         {
-            "class_name": F.substring_index(body, SEPARATOR, 1),
+            "class_name": _line_class(),
             "sample_index": strict_int(
                 F.split_part(F.substring_index(body, SEPARATOR, 2), F.lit(SEPARATOR), F.lit(2))
             ),
@@ -74,6 +77,16 @@ def parse_feature_lines(files: DataFrame, width: int) -> DataFrame:
     return typed.withColumn("n_fields", n_fields).withColumn("reason", computed_once(reason))
 
 
+def parse_lines_of(files: DataFrame, width: int, classes: Sequence[str]) -> DataFrame:
+    """`parse_feature_lines` for the lines of some classes, and the malformed lines of any.
+
+    Other classes' lines are checked by a pattern, and parsed only if that leaves a doubt.
+    """
+    safe = F.col("body").rlike(SAFE_LINE % width).eqNullSafe(True)
+    parsed = parse_feature_lines(files.where(_line_class().isin(*classes) | ~safe), width)
+    return parsed.where(F.isnotnull("reason") | F.col("class_name").isin(*classes))
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The typed rows among parsed lines."""
     return parsed.where(F.isnull("reason")).drop("body", "n_fields", "reason")
@@ -90,12 +103,16 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
 
 
 def feature_line() -> Column:
-    """A sample as a line whose numbers read back exactly.
-
-    The format has no quoting, so a separator or line break in a class name is percent-escaped.
-    """
+    """A sample as a line whose class and numbers read back exactly."""
     class_name = F.col("class_name")
-    for text, escape in ((SEPARATOR, "%2C "), ("\n", "%0A"), ("\r", "%0D")):
+    for text, escape in ESCAPES.items():
         class_name = F.replace(class_name, F.lit(text), F.lit(escape))
     values = widened("features").cast("array<string>")
     return F.concat_ws(SEPARATOR, class_name, "sample_index", values).alias("value")
+
+
+def _line_class() -> Column:
+    class_name = F.substring_index("body", SEPARATOR, 1)
+    for text, escape in reversed(ESCAPES.items()):
+        class_name = F.replace(class_name, F.lit(escape), F.lit(text))
+    return class_name

@@ -2,16 +2,21 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hingeline.runtime import map_batches
+from hingeline.functions.names import base_name
+from hingeline.runtime import checkpointed, local_frame, map_batches
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+ENTRIES = "path string, below string, modified_at timestamp, length bigint"
 # Characters that would leave the folder or upset Hadoop, and those that hide a file from Spark.
 UNSAFE_IN_NAME = re.compile(r"[/\\:%\x00-\x1f]|\A[._]")
 
@@ -33,14 +38,24 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        entries = self._system.listStatus(self._path)
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-        # One call into the JVM for the whole listing, rather than several per entry.
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return sorted(name for name in names if name and not name.startswith("."))
+        paths = self._paths(self._system.listStatus(self._path)) if self.exists() else []
+        names = (path.rpartition("/")[2] for path in paths)
+        return sorted(name for name in names if not name.startswith("."))
+
+    def matches(self) -> list[str]:
+        """The qualified paths that this one matches as a glob."""
+        return self._paths(self._system.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder to an unused path."""
+        target = self._path_type(path)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path, target):
+            raise OSError(f"could not move {self._path} to {target}")
 
     def publish(self, name: str, text: str) -> None:
         """Create a small file in the folder that appears only once it is complete."""
@@ -55,10 +70,20 @@ class Location:
         with closing(self._system.open(self._path_type(self._path, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def qualified(self) -> str:
+        """The path with its scheme, as listings spell it."""
+        return self._system.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The address under which a task finds this path through PyArrow's file systems."""
-        qualified = self._system.makeQualified(self._path).toUri().toASCIIString()
-        return re.sub(r"\As3[an]:", "s3:", qualified)
+        return _arrow_uri(self._system.makeQualified(self._path).toUri().toASCIIString())
+
+    def _paths(self, entries) -> list[str]:
+        if not entries:
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # One call into the JVM for the whole listing, rather than several per entry.
+        return self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def file_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
@@ -69,12 +94,55 @@ def file_reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataS
 def read_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """`path`, `modified_at` and `content` of the files below a folder, now or as they arrive.
 
-    Spark's scans pass over files of length zero.
+    A stream misses the `overlooked_files`.
     """
     reader = file_reader(spark, streaming)
     files = reader.load(str(folder), "binaryFile", BINARY_FILES, recursiveFileLookup=True)
     modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select("path", modified_at.alias("modified_at"), "content")
+    scanned = files.select("path", modified_at.alias("modified_at"), "content")
+    return scanned if streaming else scanned.unionByName(overlooked_files(spark, folder))
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What Spark's scans pass over although it is data: empty files, and those named `_...`.
+
+    Names with a leading dot, `_SUCCESS` and the content of folders such as `_temporary` are
+    hidden on purpose, and stay so.
+    """
+    name = base_name("path")
+    hidden = name.startswith(".") | (name == "_SUCCESS") | F.col("below").rlike("/[_.][^/]*/")
+    missed = ~hidden & ((F.col("length") == 0) | name.startswith("_"))
+    files = checkpointed(list_files(spark, folder).where(missed))
+    return files.select("path", "modified_at", content_of(F.col("path")).alias("content"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in the folders that a glob matches, listed by tasks that share the subfolders.
+
+    A row has the `path`, its part `below` the matched folder, `modified_at` and `length`.
+    """
+    roots = [{"path": path, "below": ""} for path in Location(spark, folder).matches()]
+    top = map_batches(local_frame(spark, roots, ENTRIES), partial(_open_folders, False), ENTRIES)
+    shared_out = top.repartition(spark.sparkContext.defaultParallelism)
+    entries = map_batches(shared_out, partial(_open_folders, True), ENTRIES)
+    files = entries.where(F.isnotnull("length"))
+    return files.withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+
+
+def content_of(path: Column) -> Column:
+    """The bytes of the file at a qualified path, read by the task; null for a null path."""
+
+    def read_all(paths: pa.Array) -> pa.Array:
+        systems = {}
+
+        def read(path: str) -> bytes:
+            system, inner = _resolve(path, systems)
+            with system.open_input_file(inner) as file:
+                return file.read()
+
+        return pa.array([path and read(path) for path in paths.to_pylist()], pa.binary())
+
+    return F.arrow_udf(read_all, "binary")(path)
 
 
 def write_named_files(files: DataFrame, folder: str) -> None:
@@ -95,8 +163,40 @@ def write_named_files(files: DataFrame, folder: str) -> None:
                 safe_name = UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
                 draft = f"{root}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as out:
-                    out.write(body.encode())
+                    out.write(body)
                 system.move(draft, f"{root}/{safe_name}")
             yield batch.select(["file_name"])
 
-    map_batches(files.select("file_name", "body"), write, files.select("file_name").schema).count()
+    contents = files.select("file_name", F.col("body").cast("binary"))
+    map_batches(contents, write, files.select("file_name").schema).count()
+
+
+def _arrow_uri(uri: str) -> str:
+    return re.sub(r"\As3[an]:", "s3:", uri)
+
+
+def _resolve(path: str, systems: dict) -> tuple[FileSystem, str]:
+    """The PyArrow file system of a qualified path, kept in `systems`, and the path within it."""
+    store, inner = re.fullmatch(r"(?s)([^/]*(?://[^/]*)?)(.*)", path).groups()
+    if store not in systems:
+        systems[store] = FileSystem.from_uri(_arrow_uri(f"{store}/"))
+    system, root = systems[store]
+    return system, root.rstrip("/") + inner
+
+
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each entry without a `length` by the file that it is, or by the folder's entries."""
+    systems = {}
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid())
+        for entry in batch.filter(batch["length"].is_null()).to_pylist():
+            system, root = _resolve(entry["path"], systems)
+            found = [system.get_file_info(root)]
+            if not found[0].is_file:
+                found = system.get_file_info(FileSelector(root, True, recursive))
+            rows = [
+                {name: entry[name] + info.path[len(root) :] for name in ("path", "below")}
+                | {"modified_at": info.mtime, "length": info.size}
+                for info in found
+            ]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)

@@ -1,24 +1,71 @@
-"""Folders of photos."""
+"""Folders of photos, and photos in a table that only Spark's own codecs can decode."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.names import unescaped
+from hingeline.functions.names import base_name, scanned_path
+from hingeline.runtime import new_folder
 from hingeline.schemas import IMAGE
-from hingeline.sources.files import read_files
+from hingeline.sources.files import file_reader, overlooked_files, read_files, write_named_files
+
+LISTING = ("image_path", "modified_at", "body")
+# The image source insists on this spelling.
+SOURCE_SCHEMA = f"image {IMAGE.replace('nchannels', 'nChannels')}"
 
 
 def read_image_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """A listing of the files below a folder: `image_path`, `modified_at` and undecoded `body`."""
-    return read_files(spark, folder, streaming).toDF("image_path", "modified_at", "body")
+    return read_files(spark, folder, streaming).toDF(*LISTING)
 
 
-def read_image_frames(spark: SparkSession, folder: str) -> DataFrame:
+def read_image_frames(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """`image_path` and decoded `image` of the files below a folder or matching a glob.
 
-    Spark decodes JPEG, PNG, GIF and BMP itself. A file that it cannot read has height -1.
+    Spark decodes JPEG, PNG, GIF and BMP itself. The image of any other file is null or has
+    height -1.
     """
-    frames = spark.read.format("image").option("recursiveFileLookup", True).load(str(folder))
+    frames = _scan(spark, folder, streaming)
+    if streaming:
+        return frames
+    overlooked = overlooked_files(spark, folder).toDF(*LISTING).drop("modified_at")
+    return frames if overlooked.isEmpty() else frames.unionByName(decode_with_spark(overlooked))
+
+
+def needs_spark_codec(body: Column) -> Column:
+    """Whether a file looks like a whole JPEG, a GIF, a BMP or a PNG that is not plain 8-bit."""
+    start = F.hex(F.substring(body, 1, 29))
+    jpeg = start.startswith("FFD8FF") & F.contains(body, F.lit(b"\xff\xd9"))
+    others = start.rlike(r"\A(47494638|424D.{8}0{8}|89504E47.{40}(01|02|04|10|08.{6}01))")
+    return (jpeg | others).eqNullSafe(True)
+
+
+def decode_with_spark(
+    listing: DataFrame,
+    stage: Callable[[DataFrame], DataFrame] = lambda frames: frames,
+    flag: str = "flag",
+) -> DataFrame:
+    """Replace `body` by the decoded `image`, or by what `stage` makes of that.
+
+    Spark's codecs read only files, so tasks write each distinct body to the shared folder. The
+    stage runs on the scan of these files, and only its result is joined to the listing. Of the
+    listing it sees just the boolean column `flag`, which travels in the file's name.
+    """
+    folder = new_folder(listing.sparkSession, "photos")
+    is_set = F.col(flag) if flag in listing.columns else F.lit(False)
+    named = listing.withColumn("file_name", F.concat_ws("-", F.sha2("body", 256), is_set))
+    write_named_files(named, folder)
+    name = base_name("image_path")
+    frames = _scan(listing.sparkSession, folder).select(
+        name.alias("file_name"), name.endswith("true").alias(flag), "image"
+    )
+    return named.drop("body").join(stage(frames).drop(flag), "file_name", "left").drop("file_name")
+
+
+def _scan(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    reader = file_reader(spark, streaming)
+    frames = reader.load(str(folder), "image", SOURCE_SCHEMA, recursiveFileLookup=True)
     return frames.select(
-        unescaped("image.origin").alias("image_path"), F.col("image").cast(IMAGE).alias("image")
+        scanned_path("image.origin").alias("image_path"), F.col("image").cast(IMAGE).alias("image")
     )

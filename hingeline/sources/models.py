@@ -1,10 +1,9 @@
-"""The model store, and models saved by other tools."""
+"""The model store."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.names import model_name, unescaped
+from hingeline.functions.names import model_name
 from hingeline.runtime import local_frame
 from hingeline.schemas import CONFIG, CONFIGS, LINEAR_MODEL
 from hingeline.sources.tables import Table
@@ -13,19 +12,21 @@ STORED_MODELS = (
     f"model_name string, {CONFIGS}, width int, {LINEAR_MODEL}, "
     "model_id bigint, n_train bigint, steps_run int"
 )
-MODEL_KEY = (*CONFIG, "width")
 
 
 class ModelStore:
-    """A table with one linear model per config and vector width.
+    """A table with one linear model per config and vector width, and perhaps per `data_set`.
 
     Each model carries its name, but is found by its config's four fields because names are
     ambiguous. Imported models have a `model_id`; those trained here `n_train` and `steps_run`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, by_data_set: bool = False):
         self.table = Table(spark, path)
-        self._empty = local_frame(spark, [], STORED_MODELS)
+        self._key, columns = [*CONFIG, "width"], STORED_MODELS
+        if by_data_set:
+            self._key, columns = ["data_set", *self._key], f"data_set string, {columns}"
+        self._empty = local_frame(spark, [], columns)
 
     def read(self, width: int | None = None) -> DataFrame:
         """The models as of now, of one width or of all.
@@ -35,46 +36,24 @@ class ModelStore:
         n_writes = len(self.table.live_commits())
         models = self.table.read() if n_writes else self._empty
         if n_writes > 1:
-            models = models.dropDuplicates(list(MODEL_KEY))
+            models = models.dropDuplicates(self._key)
         return models if width is None else models.where(F.col("width") == width)
 
     def add(self, models: DataFrame) -> None:
         """Save the models whose config has none yet. A saved model is never replaced."""
         new = self._conformed(models)
         if self.table.exists():
-            new = new.join(self.read(), list(MODEL_KEY), "anti").select(new.columns)
+            new = new.join(self.read(), self._key, "anti").select(new.columns)
             if new.isEmpty():
                 return
         self.table.append(new)
 
-    def overwrite(self, models: DataFrame) -> None:
-        """Save the models in place of any with the same config, all at once or not at all."""
+    def overwrite(self, models: DataFrame, retired: DataFrame | None = None) -> None:
+        """Save the models in place of any with the same config and of `retired`, all at once."""
         new = self._conformed(models)
-        self.table.replace(new.unionByName(self.read().join(new, list(MODEL_KEY), "anti")))
+        leaving = new if retired is None else new.unionByName(retired)
+        self.table.replace(new.unionByName(self.read().join(leaving, self._key, "anti")))
 
     def _conformed(self, models: DataFrame) -> DataFrame:
         named = models.withColumns({"model_name": model_name(), "width": F.array_size("weights")})
         return named.unionByName(self._empty, allowMissingColumns=True).select(self._empty.columns)
-
-
-def read_mllib_models(spark: SparkSession, folder: str, configs: DataFrame) -> DataFrame:
-    """Models that MLlib's `SVMModel.save` wrote to `<folder>/<model name>`, ready to import.
-
-    A name does not say where one class ends and the other begins, so the caller lists the
-    configs to look for.
-    """
-    path = unescaped("_metadata.file_path")
-    name = F.element_at(F.split(path, "/"), -3).alias("model_name")
-    metadata = spark.read.text(f"{folder}/model_*/metadata").select(
-        name, F.col("value").alias("meta_json")
-    )
-    numbers = spark.read.parquet(f"{folder}/model_*/data").select(
-        name,
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("saved_at"),
-        vector_to_array("weights").alias("weights"),
-        "intercept",
-        "threshold",
-    )
-    wanted = configs.select(*CONFIG).distinct().withColumn("model_name", model_name())
-    found = wanted.join(numbers, "model_name").join(metadata, "model_name", "left")
-    return found.withColumn("model_id", F.xxhash64(*CONFIG)).drop("model_name")

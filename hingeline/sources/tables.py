@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from hingeline.sources.files import Location
 
 REPLACE, APPEND = "replace", "append"
+# Older markers are filed by label, so that a write never lists more than these.
+RECENT_COMMITS = 64
+# Opening the folder of one more write is taken to cost as much as reading so many bytes.
+FOLDER_BYTES = 4 * 1024 * 1024
 
 
 class Commit(NamedTuple):
@@ -22,6 +26,10 @@ class Commit(NamedTuple):
     attempt: str
     label: str
 
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        return cls(*name.split("-", 3))
+
     @property
     def name(self) -> str:
         """The name of its folder, and of its marker, which holds the schema."""
@@ -29,7 +37,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A folder in which each write gets a subfolder that counts only once its marker exists.
+    """Parquet data in which each write gets a hidden folder that counts once its marker exists.
 
     Spark's overwrite mode deletes the old data first, and its append mode shows half-written
     output and repeats rows on a rerun. Here a write appears whole or not at all, and no data is
@@ -38,42 +46,37 @@ class Table:
     replacement needs the table to itself.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-        options: dict | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._format = file_format
         self._partition_by = partition_by
-        self._options = options or {}
         self._markers = Location(spark, f"{self.path}/_commits")
 
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        return [Commit(*name.split("-", 3)) for name in self._markers.names()]
+        recent, filed = self._recent(), Location(self.spark, f"{self.path}/_labels/*/*").matches()
+        return sorted({*recent, *(Commit.named(path.rpartition("/")[2]) for path in filed)})
 
     def live_commits(self) -> list[Commit]:
         """The last replacement and the appends that followed it."""
-        commits = self.commits()
+        commits = self._recent()
+        if len(commits) >= RECENT_COMMITS and all(commit.kind == APPEND for commit in commits):
+            commits = self.commits()
         replaced = [at for at, commit in enumerate(commits) if commit.kind == REPLACE]
         return commits[max(replaced, default=0) :]
 
-    def started(self) -> bool:
-        """Whether a write has begun here. It tells a table from an ordinary folder."""
-        return self._markers.exists()
+    def n_writes(self) -> int:
+        """The number of the latest finished write, counted from 1."""
+        return max((int(commit.number) for commit in self._recent()), default=0)
 
     def exists(self) -> bool:
         """Whether a write has finished here."""
-        return bool(self.commits())
+        return self.n_writes() > 0
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        recently = any(commit.label == label for commit in self._recent())
+        return recently or Location(self.spark, f"{self.path}/_labels/{label}").exists()
 
     def folders(self) -> list[str]:
         """The subfolders that hold the table's rows now."""
@@ -89,8 +92,6 @@ class Table:
         commits = self.live_commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if self._partition_by:
-            return reduce(DataFrame.unionByName, (self._load([commit]) for commit in commits))
         return self._load(commits)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
@@ -110,35 +111,39 @@ class Table:
 
     def last_written(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._load(self.commits()[-1:])
+        return self._load(self._recent()[-1:])
+
+    def _recent(self) -> list[Commit]:
+        return [Commit.named(name) for name in self._markers.names()]
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        earlier = self.commits()
-        if label and any(commit.label == label for commit in earlier):
+        if label and self.has(label):
             return
-        if not earlier:
-            self._markers.create()
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        commit = Commit(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.save(self._folder(commit), partitionBy=self._partition_by)
+        number = f"{self.n_writes() + 1:010d}"
+        commit = Commit(number, kind, uuid.uuid4().hex[:12], label or "unlabelled")
+        rows.write.parquet(self._folder(commit), partitionBy=self._partition_by)
         self._markers.publish(commit.name, rows.schema.json())
+        for old in self._recent()[:-RECENT_COMMITS]:
+            marker = Location(self.spark, f"{self.path}/_commits/{old.name}")
+            marker.move_to(f"{self.path}/_labels/{old.label}/{old.name}")
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
+        return f"{self.path}/_versions/{commit.name}"
 
     def _load(self, commits: list[Commit]) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._markers.read_text(commits[-1].name)))
-        folders = [self._folder(commit) for commit in commits]
-        return self.spark.read.load(folders, self._format, schema, **self._options)
+        reader, folders = self.spark.read.schema(schema), [self._folder(each) for each in commits]
+        if self._partition_by:
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
 
 class KeyedTable:
     """A table with one row per key, whose upserts cost as much as the change, not the table.
 
     `merge` reduces any rows to one per key, and must give the same answer however they are
-    grouped or ordered. Changes are appended and merged when read. After `max_pending` of them
-    the merged rows are written back, and reading is a plain scan again.
+    grouped or ordered. Changes are appended and merged when read. After every `max_pending` of
+    them they are weighed, and once they outweigh the rest, the merged rows are written back.
     """
 
     def __init__(
@@ -150,8 +155,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge `rows` in; with a label, only once."""
-        if len(self.table.live_commits()) > self._max_pending:
-            self.compact()
+        n_writes = self.table.n_writes()
+        if n_writes and n_writes % (self._max_pending + 1) == 0:
+            folders = (Location(self.table.spark, folder) for folder in self.table.folders())
+            settled, *changes = (folder.size() + FOLDER_BYTES for folder in folders)
+            if sum(changes) >= settled:
+                self.compact()
         self.table.append(rows, label)
 
     def read(self, project: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

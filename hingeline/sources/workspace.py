@@ -5,7 +5,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hingeline.runtime import local_frame
-from hingeline.schemas import PAIR, RUN_HISTORY
+from hingeline.schemas import PAIR, REPORT, RUN_HISTORY
+from hingeline.sources.exports import Export
 from hingeline.sources.models import ModelStore
 from hingeline.sources.tables import Table
 
@@ -38,14 +39,19 @@ class Workspace:
         return self.table(f"quarantine/{name}")
 
     @cached_property
-    def features(self) -> Table:
+    def features(self) -> Export:
         """Feature lines as text."""
-        return Table(self.spark, self.path("features"), "text")
+        return Export(self.spark, self.path("features"), "text", "value string")
 
     @cached_property
     def models(self) -> ModelStore:
         return ModelStore(self.spark, self.path("models"))
 
+    @cached_property
+    def data_set_models(self) -> ModelStore:
+        """The models of a tree of data sets."""
+        return ModelStore(self.spark, self.path("data_set_models"), by_data_set=True)
+
     @property
     def results(self) -> str:
         """The folder of result files."""
@@ -61,9 +67,9 @@ class Workspace:
         return self.runs.read() if self.runs.exists() else local_frame(self.spark, [], RUN_HISTORY)
 
     @cached_property
-    def report(self) -> Table:
+    def report(self) -> Export:
         """The report as `;`-separated lines."""
-        return Table(self.spark, self.path("report"), "csv", options=REPORT_FORMAT)
+        return Export(self.spark, self.path("report"), "csv", REPORT, **REPORT_FORMAT)
 
     def report_rows(self) -> DataFrame:
         """The report as typed rows. Its classes are never null, but an empty one reads so."""

@@ -8,6 +8,7 @@ Running totals live in the output table instead: a batch is reduced to one row p
 merged in.
 """
 
+import json
 import math
 from collections.abc import Callable
 
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hingeline.runtime import new_folder, partition_count
 from hingeline.sources.catalog import TABLES, read_table, table_path
-from hingeline.sources.files import file_reader
+from hingeline.sources.files import Location, file_reader
 from hingeline.sources.workspace import Workspace
 
 # Work off what has arrived and stop. Pass {"processingTime": "1 minute"} to keep running.
@@ -57,10 +58,25 @@ def start_batches(
     write: Callable[[DataFrame, str], None],
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Call `write(batch, label)` for each micro-batch, resuming where this job last stopped."""
+    """Call `write(batch, label)` for each micro-batch, resuming where this job last stopped.
+
+    Without its progress a query would number its batches from 0 again, and they would pass for
+    done. So the table `name` records the query that feeds it, and any other is refused.
+    """
+    progress = workspace.path(f"progress/{name}")
+    feeders = Location(workspace.spark, workspace.path(f"{name}/_query"))
+
+    def write_own(batch: DataFrame, number: int) -> None:
+        query_id = json.loads(Location(workspace.spark, progress).read_text("metadata"))["id"]
+        if not feeders.names():
+            feeders.publish(query_id, "")
+        elif query_id not in feeders.names():
+            raise RuntimeError(f"{name} was fed by a query whose progress is not in {progress}")
+        write(batch, f"batch_{number}")
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch_{number}"))
-        .option("checkpointLocation", workspace.path(f"progress/{name}"))
+        stream.writeStream.foreachBatch(write_own)
+        .option("checkpointLocation", progress)
         .trigger(**(trigger or UNTIL_CAUGHT_UP))
         .start()
     )
