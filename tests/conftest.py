@@ -14,13 +14,14 @@ def pytest_addoption(parser):
         "--data-set",
         action="append",
         help="run the query tests on this data set: a folder name under TEST_DATA_DIR, a path, "
-        "'awkward' or 'empty' (default: sf0.01 and awkward)",
+        "'awkward' or 'empty' (default: awkward, and sf0.01 if TEST_DATA_DIR is set)",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--data-set") or ["sf0.01", "awkward"]
+        given = ["sf0.01"] if "TEST_DATA_DIR" in os.environ else []
+        names = metafunc.config.getoption("--data-set") or [*given, "awkward"]
         metafunc.parametrize("data", names, indirect=True, scope="session")
 
 

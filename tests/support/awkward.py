@@ -25,6 +25,12 @@ TIME, FLOATS = pa.timestamp("us"), pa.list_(pa.float32())
 CONFIG = {"class1": TEXT, "class2": TEXT, "nb_training_data": INT, "iteration_model": INT}
 MEASURES = ("error", "total_duration", "training_duration", "prediction_duration")
 SIZES = dict.fromkeys(("height", "width", "nchannels", "mode"), INT)
+MODEL_METADATA = {
+    "class": "org.apache.spark.mllib.classification.SVMModel",
+    "version": "1.0",
+    "numClasses": 2,
+}
+VECTOR = {"type": pa.int8(), "size": INT, "indices": pa.list_(INT), "values": pa.list_(DOUBLE)}
 COLUMNS = {
     "feature_vectors": {"sample_id": LONG, "image_path": TEXT, "class_name": TEXT}
     | {"sample_index": INT, "extracted_at": TIME, "features": FLOATS},
@@ -41,6 +47,7 @@ COLUMNS = {
     | {"force_training": pa.bool_()},
     "saved_models": {"model_id": LONG, **CONFIG, "saved_at": TIME, "meta_json": TEXT}
     | {"weights": pa.list_(DOUBLE), "intercept": DOUBLE, "threshold": DOUBLE},
+    "model_files": {"file_id": LONG, "file_path": TEXT, "written_at": TIME, "body": pa.binary()},
     "result_files": {"file_path": TEXT, "written_at": TIME, "body": TEXT},
     "run_history": {"source_file": TEXT, "pos": INT, "run_ts": TIME, **CONFIG}
     | dict.fromkeys(MEASURES, DOUBLE),
@@ -97,6 +104,7 @@ def _feature_vectors(random) -> list[tuple]:
         for vector in (good, zeros)
     ]
     rows += [("p/odd.png", name, 150, SKIPPED, good) for name in ("a,b", "two\nlines", "test_only")]
+    rows += [("p/upload.png", name, None, DAY, None) for name in ("test", "only_a_b")]
     rows += [("p/tie.png", MOSS, 7, DAY, good), ("p/tie.png", FEN, 8, DAY, zeros)]
     rows += [("p/tiny.png", "a_b", 190, DAY, [1e-45, 1e-5, 123456792.0, *zeros[3:]])]
     return [(number - 3, *row) for number, row in enumerate(rows)]
@@ -128,6 +136,8 @@ def _feature_files(random) -> list[tuple]:
     rows += [(f"p/odd_{number % 40}.png.json", DAY, body) for number, body in enumerate(bodies)]
     paths = ["p/tie.png.json", "p/tie.png", "p/tie.png.json.json", "p/copy.png.json"]
     rows += [(path, DAY, line("a_b", 9, [2.0, *rest])) for path in paths]
+    rows += [(f"sets/{at % 3}/{path}", *file) for at, (path, *file) in enumerate(rows[:230:4])]
+    rows += [(f"sets/{path}", DAY, bodies[0]) for path in ("tests only/a.json", "no json/a.txt")]
     return [(number, *row) for number, row in enumerate(rows)]
 
 
@@ -222,6 +232,54 @@ def _saved_models(random) -> list[tuple]:
     return [(number - 5, *row) for number, row in enumerate(models)]
 
 
+def model_metadata(width: int = WIDTH, **changed) -> bytes:
+    return json.dumps(MODEL_METADATA | {"numFeatures": width} | changed).encode() + b"\n"
+
+
+def model_data(values, n_rows=1, intercept=0.0, threshold=0.0, **vector) -> bytes:
+    weights = {"type": 1, "values": values} | vector
+    rows = [{"weights": weights, "intercept": intercept, "threshold": threshold}] * n_rows
+    schema = pa.schema({"weights": pa.struct(VECTOR), "intercept": DOUBLE, "threshold": DOUBLE})
+    out = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(rows, schema), out)
+    return out.getvalue().to_pybytes()
+
+
+def _model_files(random) -> list[tuple]:
+    weights = random.normal(0, 0.05, WIDTH).tolist()
+    meta, data = model_metadata(), model_data(weights, intercept=0.3, threshold=-0.2)
+    changes = [{"version": 1.0}, {"numClasses": 2.0}, {"numClasses": 3}, {"class": "other"}]
+    changes += [{"numFeatures": width} for width in ("256", 256.0, None, 255)]
+    metas = [[model_metadata(**change)] for change in changes]
+    metas += [[], [None], [meta[:30]], [meta * 2], [meta, meta], [b"\xff\n" + meta], [b"[]"]]
+    metas += [[meta, b"\xff"], [b" \r\n" + meta, b"", None]]
+    sparse = [[3, 255], [3, 3], [255, 3], [3, 256], [-1, 3], [3], None]
+    datas = [[model_data([1.0, -2.0], type=0, size=WIDTH, indices=at)] for at in sparse]
+    datas += [[model_data(values)] for values in ([], None, [NAN] * WIDTH, [None] * WIDTH)]
+    datas += [[model_data(weights, **odd)] for odd in ({"type": 2}, {"threshold": None})]
+    datas += [[], [None], [data[:-5]], [data, b""], [data, data], [data, model_data(weights, 0)]]
+
+    contents = [(each, [data]) for each in metas] + [([meta], each) for each in datas]
+    folders = {f"0/models/model_{FEN}_All_{at}_1": each for at, each in enumerate(contents)}
+    names = [f"{MOSS}_All_100_100", f"{MOSS}_{FEN}_100_1000", "_🐕_-5_0", "a_b_All_01_1", "x_y_1_1"]
+    names += ["All_All_1_2147483648", "All_All_1_1\n", "All_All_-0_1", "copy", "test_only_a_b_1_1"]
+    folders |= {f"{at}/models/model_{name}": ([meta], [data]) for at in (0, 9) for name in names}
+    folders[f"1/models/model_{MOSS}_All_100_100"] = ([model_metadata(2)], [model_data([1.0, 2.0])])
+    folders[f"1/models/model_{MOSS}_{FEN}_100_100"] = ([meta], [])
+    folders[f"tests only/models/model_{MOSS}_All_100_100"] = ([meta], [data])
+    rows = [
+        (f"sets/{folder}/{part}/part-{number}", DAY, body)
+        for folder, content in folders.items()
+        for part, bodies in zip(("metadata", "data"), content)
+        for number, body in enumerate(bodies)
+    ]
+    rows += [(rows[0][0], DAY, meta), (rows[2][0], DAY - timedelta(days=1), meta)]
+    strays = ["0/models/note", "0/models/stopped/_SUCCESS", "0/other/model_a/data/part-0"]
+    strays += [f"0/models/model_{names[0]}/data/{name}" for name in ("_temporary/part-0", "x")]
+    rows += [(f"sets/{path}", DAY, data) for path in strays]
+    return [(number, *row) for number, row in enumerate(rows)]
+
+
 def _records(random, count: int) -> list[dict]:
     def pick(*options):
         return options[random.integers(len(options))]
@@ -314,6 +372,7 @@ BUILDERS = {
     "network_units": _network_units,
     "experiment_requests": _experiment_requests,
     "saved_models": _saved_models,
+    "model_files": _model_files,
     "result_files": _result_files,
     "run_history": _run_history,
     "run_marks": _run_marks,

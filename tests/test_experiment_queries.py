@@ -10,7 +10,7 @@ from hingeline.queries import experiments, models, multiclass, training
 from hingeline.queries.runs_sql import HISTORY
 from tests.support import brute_force as plain
 from tests.support.brute_force import CONFIG, FEN, MOSS, only
-from tests.support.data import assert_same_rows
+from tests.support.data import assert_same_rows, rows_of
 
 COUNTS = ("n_train", "n_test", "n_wrong", "error")
 
@@ -20,6 +20,7 @@ COUNTS = ("n_train", "n_test", "n_wrong", "error")
     [
         (experiments.experiment_one_vs_all, "All", 256),
         (experiments.experiment_one_vs_one, FEN, 256),
+        (experiments.experiment_from_ingested, FEN, 256),
         (experiments.experiment_full_width, FEN, 4096),
     ],
 )
@@ -43,6 +44,22 @@ def test_sweeps(spark, data, query, class2, limits):
     assert_same_rows(query(spark, data.dir), expected)
 
 
+def test_sweep_point_durations(spark, data):
+    points = rows_of(experiments.sweep_point_durations(spark, data.dir))
+    assert len(points) == 57
+    for point in points:
+        train, test = plain.line_samples(data).split(*plain.config_of(point)[:3])
+        path = list(plain.descent(train, MOSS, point["iteration_model"])) if len(train) else [None]
+        assert point["steps_run"] == len(path) - 1
+        assert point["error"] == (test.error(MOSS, path[-1]) if len(train) else None)
+        phases = point["training_duration"], point["prediction_duration"]
+        assert point["total_duration"] == pytest.approx(sum(phases)) and min(phases) > 0
+    names = ("steps_run", "training_duration", "total_duration", "sweep_seconds")
+    steps, training_seconds, totals, elapsed = ([point[name] for point in points] for name in names)
+    assert elapsed == pytest.approx([sum(totals)] * 57)
+    assert len(set(steps)) == 1 or np.cov(steps, training_seconds)[0, 1] > 0
+
+
 def test_sweep_restart(spark, data):
     history = data.sql(f"WITH {HISTORY} FROM current_errors")
     recorded = {plain.config_of(row): row for row in history}
@@ -251,9 +268,10 @@ def test_multiclass_one_vs_rest(spark, data):
 
 def test_all_class_pairs(spark, data):
     samples = plain.stored_samples(data)
+    names = sorted(set(samples.split()[0].classes), key=lambda name: (name != "All", name))
     expected = [
         {"class1": a, "class2": b} | only(plain.holdout(*samples.of(a, b).split(), a, 10), *COUNTS)
-        for a, b in combinations(sorted(set(samples.split()[0].classes)), 2)
+        for a, b in combinations(names, 2)
     ]
     assert_same_rows(multiclass.all_class_pairs(spark, data.dir), expected)
 

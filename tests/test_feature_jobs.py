@@ -1,5 +1,7 @@
 """What the feature jobs write, and what they do when run again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def test_accepted_and_quarantined_lines_are_exactly_the_input(spark, awkward, fo
 def test_reading_one_class_opens_no_other_files(spark, awkward, folder, tmp_path):
     typed = ingest_features(awkward.frame(spark, "feature_files"), folder, 256)
     expected = tuples_of(typed.where(F.col("class_name") == "fen_spaniel "))
-    for path in tmp_path.glob("project/typed_features/*/class_folder=*/*.parquet"):
+    for path in tmp_path.glob("project/typed_features/_versions/*/class_folder=*/*.parquet"):
         if "=fen_spaniel--" not in path.parent.name:
             path.write_bytes(b"unreadable")
     assert expected and tuples_of(read_ingested(spark, folder, ["fen_spaniel "])) == expected
@@ -42,7 +44,7 @@ def test_reading_one_class_opens_no_other_files(spark, awkward, folder, tmp_path
 def test_strict_ingest_fails_before_writing(spark, awkward, folder):
     with pytest.raises(MalformedLineError, match="odd_"):
         ingest_features(awkward.frame(spark, "feature_files"), folder, 256, strict=True)
-    assert not Workspace(spark, folder).table("typed_features").started()
+    assert not Path(folder).exists()
 
 
 def test_exported_doubles_read_back_exactly(spark, folder):

@@ -37,6 +37,38 @@ def test_stream_extract_features(spark, data):
     assert_same_rows(streams.stream_extract_features(spark, data.dir), expected)
 
 
+def test_extract_features_incremental(spark, data):
+    samples = plain.line_samples(data)
+    parsed = dict(zip(samples.ids, zip(samples.classes, samples.indices, samples.x.sum(axis=1))))
+    files = sorted(data.rows("feature_files"), key=lambda row: (row["written_at"], row["file_id"]))
+    store, nothing = {row["file_path"]: row for row in files}, (None, None, None)
+    lines = {path: ("kept", *parsed.get(row["file_id"], nothing)) for path, row in store.items()}
+    for photo, (path, name, index, vector) in zip(data.rows("image_files"), plain.extracted(data)):
+        path, old = f"{path}.json", store.get(f"{path}.json")
+        if old and old["file_id"] in parsed and old["written_at"] >= photo["modified_at"]:
+            continue
+        if vector is None or index is None:
+            lines[path] = ("failed", *(lines[path][1:] if old else nothing))
+        else:
+            lines[path] = ("replaced" if old else "added", name, index, vector.sum())
+    columns = ("file_path", "action", "class_name", "sample_index", "feature_sum")
+    expected = [dict(zip(columns, (path, *line))) for path, line in lines.items()]
+    assert_same_rows(images.extract_features_incremental(spark, data.dir), expected)
+
+
+def test_classify_new_photos(spark, data):
+    samples, pictures = plain.as_samples(plain.extracted(data), 256), dict(plain.frames(data))
+    weights, expected = {name: plain.fit(samples, name, 100) for name in set(samples.classes)}, []
+    for frame_id in (row["frame_id"] for row in data.rows("image_frames")):
+        answer = dict.fromkeys(("predicted_class", "margin", "accepted"))
+        if frame_id in pictures and weights:
+            x = plain.embedding(data, pictures[frame_id])
+            margin, best = min((w @ x, name) for name, w in weights.items())
+            answer = dict(zip(answer, (best, margin, margin <= 0)))
+        expected.append({"frame_id": frame_id} | answer)
+    assert_same_rows(images.classify_new_photos(spark, data.dir), expected)
+
+
 def test_image_scan(spark, data):
     expected = [
         {

@@ -29,10 +29,11 @@ def write_results(folder: Path) -> str:
     bodies = {
         "z_20240101000000.json": json.dumps([record(0.25, 9.0, 2.0)]),
         "a_20240102000000.json": json.dumps([record(0.25, 9, 2), record(0.25, 1, 3)], indent=2),
-        "b_20240103000000.json": json.dumps(record(0.5, 8.0, 2.0, short_keys)),
+        "_b_20240103000000.json": json.dumps(record(0.5, 8.0, 2.0, short_keys)),
         "c_20240104000000.json": json.dumps([record(None, 1.0, 1.0)]),
         # A made-up file that was cut off.
         "d_20240105000000.json": '[{"class1": "ott',
+        "empty_20240106000000.json": "",
     }
     folder.mkdir()
     for name, body in bodies.items():
@@ -44,13 +45,13 @@ def test_report_of_a_folder_is_replaced_on_a_rerun(spark, tmp_path, folder):
     results, workspace = write_results(tmp_path / "results"), Workspace(spark, folder)
     for _ in range(2):
         run_report(spark, results, folder)
-    lines = spark.read.text(workspace.report.folders())
+    lines = spark.read.text(f"{folder}/report", recursiveFileLookup=True)
     assert [line for (line,) in tuples_of(lines)] == [
         "otter;red_fox;1.0;2;3.0;0.25;10",
         "otter;red_fox;8.0;2;2.0;0.5;10",
     ]
     rejects = tuples_of(workspace.quarantine("report").read(), "reason", "pos")
-    assert rejects == [("incomplete", 0), ("unreadable", None)]
+    assert rejects == [("incomplete", 0), ("unreadable", None), ("unreadable", None)]
 
 
 def test_written_report_keeps_odd_class_names(spark, awkward, folder):

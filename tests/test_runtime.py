@@ -1,5 +1,7 @@
 """Where jobs keep their scratch data, and how they size their work."""
 
+import itertools
+import time
 from threading import Event
 from types import SimpleNamespace
 
@@ -64,6 +66,16 @@ def test_input_is_read_ahead_in_order_while_an_output_is_stuck(monkeypatch):
     assert list(outputs) == [10, 20, 30, 40]
 
 
+def test_reading_ahead_is_bounded(monkeypatch):
+    monkeypatch.setattr(runtime, "STALL_SECONDS", 0.001)
+    endless = itertools.count()
+    outputs = runtime.read_on_when_stalled(iter, endless)
+    next(outputs)
+    time.sleep(0.2)
+    outputs.close()
+    assert next(endless) <= 1 + runtime.MAX_BATCHES_AHEAD
+
+
 def test_an_error_while_reading_ahead_fails_the_task(monkeypatch):
     monkeypatch.setattr(runtime, "STALL_SECONDS", 0.01)
     reached = Event()

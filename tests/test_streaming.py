@@ -87,9 +87,10 @@ def test_restart_and_arrival_order_change_nothing(
         run(stormy, 1)
     write_table(inbox / "2.parquet", source, rows[2::3])
     run(stormy, 1)
-    run(calm, None)
+    # Descent depends on how the samples are batched; every other job's result does not.
+    run(calm, 1 if start is online_training else None)
 
-    kept = [output(spark, str(folder)).read().drop("products") for folder in (stormy, calm)]
+    kept = [output(spark, str(folder)).read() for folder in (stormy, calm)]
     assert not kept[0].isEmpty()
     assert_same_rows(*kept)
     for rejects in calm.glob("quarantine/*"):
@@ -98,6 +99,14 @@ def test_restart_and_arrival_order_change_nothing(
         )
 
 
+def test_a_job_that_has_lost_its_progress_is_refused(spark, awkward, tmp_path, folder):
+    marks = stream_table(spark, awkward.dir, "run_marks", batches=1)
+    runs.start_run_status(marks, folder).awaitTermination()
+    os.rename(f"{folder}/progress", tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="progress"):
+        runs.start_run_status(marks, folder).awaitTermination()
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_a_stored_table_arrives_whole_in_several_batches(spark, awkward, tmp_path, n_files):
     marks = awkward.frame(spark, "run_marks")

@@ -1,11 +1,15 @@
 """A write to a table appears whole, once, or not at all."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hingeline.sources import tables
 from hingeline.sources.feature_lines import read_feature_files
 from hingeline.sources.tables import KeyedTable, Table
+from hingeline.sources.workspace import Workspace
 from tests.support import otters
 from tests.support.data import tuples_of
 
@@ -26,11 +30,42 @@ def test_a_stopped_write_leaves_the_earlier_content(spark, folder):
     assert tuples_of(table.read()) == [(10,), (11,), (12,)]
 
 
-def test_lines_of_a_stopped_first_write_are_not_read(spark, folder):
+def test_lines_of_a_stopped_export_are_not_read(spark, folder):
+    export, stopping = Workspace(spark, folder).features, failing_halfway(spark)
+    with pytest.raises(PySparkException, match="stopped"):
+        export.replace(stopping.selectExpr("string(id)"))
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        read_feature_files(spark, export.path)
+    export.replace(spark.range(7, 8).selectExpr("string(id)"))
     with pytest.raises(PySparkException, match="stopped"):
-        Table(spark, folder, "text").replace(failing_halfway(spark).selectExpr("string(id)"))
-    with pytest.raises(FileNotFoundError):
-        read_feature_files(spark, folder)
+        export.replace(stopping.selectExpr("string(id)"))
+    assert tuples_of(spark.read.text(export.path)) == [("7",)]
+
+
+def test_files_added_to_an_export_are_read_and_never_displaced(spark, folder):
+    export, lines = Workspace(spark, folder).features, spark.range(1).selectExpr("'exported'")
+    export.replace(lines)
+    Path(export.path, "otter_1.jpg.json").write_text("added")
+    with pytest.raises(FileExistsError, match="otter_1"):
+        export.replace(lines)
+    assert tuples_of(read_feature_files(spark, export.path), "body") == [("added",), ("exported",)]
+
+
+def test_old_writes_still_count_once_their_markers_are_filed_away(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "RECENT_COMMITS", 2)
+    table = Table(spark, folder)
+    for number in (0, 1, 2, 3, 4, 0):
+        table.append(spark.range(number, number + 1), f"batch_{number}")
+    assert tuples_of(table.read()) == list(zip(range(5)))
+    assert len(list(Path(folder, "_commits").glob("[0-9]*"))) == 2
+
+
+def test_a_large_keyed_table_is_not_rewritten_for_small_changes(spark, folder, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDER_BYTES", 0)
+    keys = KeyedTable(Table(spark, folder), lambda rows: rows.distinct(), max_pending=1)
+    for size in (100_000, 1, 2, 3, 4):
+        keys.upsert(spark.range(size))
+    assert keys.table.superseded_folders() == [] and keys.read().count() == 100_000
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, folder):

@@ -77,9 +77,9 @@ def test_tree_sums_over_many_partitions_give_the_same_model(spark, awkward, monk
 
 def test_configs_beyond_the_budget_are_trained_in_cohorts(spark, samples, monkeypatch):
     configs = grid(spark, "otter", ["red_fox", "All"], [0, 2], [1, 2])
-    together = tuples_of(train(samples, configs, 2))
+    together = tuples_of(train(samples, configs, 2).drop("step_seconds"))
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 3 * (16 + runtime.ROW_BYTES))
-    assert tuples_of(train(samples, configs, 2)) == together
+    assert tuples_of(train(samples, configs, 2).drop("step_seconds")) == together
 
 
 def test_lost_blocks_come_back_from_the_checkpoint_without_the_source(spark, samples, tmp_path):
