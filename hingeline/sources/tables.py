@@ -3,9 +3,11 @@
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -55,7 +57,8 @@ class Table:
     def commits(self) -> list[Commit]:
         """Every finished write, oldest first."""
         recent, filed = self._recent(), Location(self.spark, f"{self.path}/_labels/*/*").matches()
-        return sorted({*recent, *(Commit.named(path.rpartition("/")[2]) for path in filed)})
+        older = (Commit.named(path.rpartition("/")[2]) for path in filed)
+        return sorted({*older, *recent})
 
     def live_commits(self) -> list[Commit]:
         """The last replacement and the appends that followed it."""
@@ -124,8 +127,10 @@ class Table:
         rows.write.parquet(self._folder(commit), partitionBy=self._partition_by)
         self._markers.publish(commit.name, rows.schema.json())
         for old in self._recent()[:-RECENT_COMMITS]:
-            marker = Location(self.spark, f"{self.path}/_commits/{old.name}")
-            marker.move_to(f"{self.path}/_labels/{old.label}/{old.name}")
+            # A write beside this one may have filed it already.
+            with suppress(OSError, Py4JJavaError):
+                marker = Location(self.spark, f"{self.path}/_commits/{old.name}")
+                marker.move_to(f"{self.path}/_labels/{old.label}/{old.name}")
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/_versions/{commit.name}"

@@ -126,7 +126,8 @@ def test_a_rerun_loads_and_force_retrains_without_touching_the_tree(
     spark, tree, folder, monkeypatch, task_bytes
 ):
     def run(force: bool = False) -> list[tuple]:
-        outcomes = run_data_sets(spark, tree, tree, folder, "otter", "red_fox", 2, 1, force, width=2)
+        config = ("otter", "red_fox", 2, 1)
+        outcomes = run_data_sets(spark, tree, tree, folder, *config, force, width=2)
         return tuples_of(outcomes, "data_set", "model_source", "error")
 
     monkeypatch.setattr(data_sets, "TASK_BYTES", task_bytes)
