@@ -158,12 +158,23 @@ def _n_repeat_words(all_words: Column, length: int) -> Column:
 
         return array_total(F.transform(found, own_words))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     windows = F.transform(
         starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
     )
     exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(let(hashes, _n_repeats) > 0, exact).otherwise(0)
+    return F.when(let(_window_hashes(all_words, length), _n_repeats) > 0, exact).otherwise(0)
+
+
+def _window_hashes(items: Column, length: int) -> Column:
+    """A hash of the `length` items from each place on, built from the hashes of half as many."""
+    if length <= 1:
+        return items
+
+    def paired(halves: Column) -> Column:
+        later = F.slice(halves, length // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(items, length - length // 2), paired)
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
