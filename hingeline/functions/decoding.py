@@ -97,18 +97,19 @@ def _unfiltered(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
 def _unfiltered_by_diagonals(filters: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     """A pixel depends on those left of and above it, so an anti-diagonal is decoded at once."""
     height, width, channels = pixels.shape
-    padded = np.pad(pixels.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
-    flat = padded.reshape(-1, channels)
+    kinds = filters[:, None].repeat(channels, axis=1)
+    # The last two diagonals by row, below a row of zeros.
+    earlier, previous = np.zeros((2, height + 1, channels), np.int16)
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(diagonal + 1, height)
-        start, stop = (top + 1) * width + diagonal + 2, bottom * width + diagonal + 3
-        own, left, up, corner = (
-            flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2)
-        )
+        left, up, corner = previous[top + 1 : bottom + 1], previous[top:bottom], earlier[top:bottom]
         down, across = left - corner, up - corner
         by_left, by_up, by_corner = np.abs(across), np.abs(down), np.abs(down + across)
         above = np.where(by_up <= by_corner, up, corner)
         paeth = np.where(by_left <= np.minimum(by_up, by_corner), left, above)
-        own += filters[top:bottom, None].choose((0, left, up, (left + up) >> 1, paeth))
-        own &= 255
-    return padded[1:, 1:].astype(np.uint8)
+        guess = kinds[top:bottom].choose((0, left, up, (left + up) >> 1, paeth))
+        rows, current = np.arange(top, bottom), np.zeros_like(previous)
+        decoded = (pixels[rows, diagonal - rows] + guess) & 255
+        pixels[rows, diagonal - rows] = current[top + 1 : bottom + 1] = decoded
+        earlier, previous = previous, current
+    return pixels

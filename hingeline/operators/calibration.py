@@ -5,11 +5,12 @@ method with step halving, and each pass over the samples advances every model.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.operators.blocks import Blocks
-from hingeline.operators.scoring import score
+from hingeline.operators.scoring import Verdicts, per_model
 from hingeline.operators.splits import TRAIN, Splits
 from hingeline.operators.svm import training_blocks
 from hingeline.runtime import in_cohorts
@@ -24,14 +25,24 @@ def calibrate(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
 
     That takes training samples of both labels, and two different margins among them.
     """
+
+    def sides_and_margins(_, each: Verdicts) -> list[np.ndarray]:
+        return [~each.labels, each.labels, each.margins]
+
+    def squared_errors(held: pa.RecordBatch, each: Verdicts) -> list[np.ndarray]:
+        slope, shift = (held[name].to_numpy()[each.models] for name in ("slope", "shift"))
+        probability = (1 + np.tanh((slope * each.margins + shift) / 2)) / 2
+        return [(probability - each.labels) ** 2]
+
+    names = ("class1", "other", "margin")
     profile = (
-        score(samples, models, width, part=TRAIN)
-        .groupBy("model_id")
-        .agg(
-            F.count_if(F.col("label") == 0).alias("n_class1"),
-            F.count_if(F.col("label") == 1).alias("n_other"),
-            F.avg("margin").alias("centre"),
-            (F.max("margin") - F.min("margin")).alias("spread"),
+        per_model(samples, models, width, sides_and_margins, names, part=TRAIN)
+        .select(
+            "model_id",
+            F.col("class1.sum").cast("bigint").alias("n_class1"),
+            F.col("other.sum").cast("bigint").alias("n_other"),
+            F.col("margin.mean").alias("centre"),
+            (F.col("margin.max") - F.col("margin.min")).alias("spread"),
         )
         .where((F.col("n_class1") > 0) & (F.col("n_other") > 0) & (F.col("spread") > 0))
     )
@@ -42,12 +53,8 @@ def calibrate(samples: DataFrame, models: DataFrame, width: int) -> DataFrame:
             return _fit_sigmoids(blocks, splits, cohort)
 
     fitted = in_cohorts(models.join(profile, "model_id"), width, fit, "slope double, shift double")
-    probability = 1 / (1 + F.exp(-(F.col("slope") * F.col("margin") + F.col("shift"))))
-    briers = (
-        score(samples, fitted, width, ("model_id", "slope", "shift"))
-        .groupBy("model_id")
-        .agg(F.avg((probability - F.col("label")) ** 2).alias("test_brier"))
-    )
+    errors = per_model(samples, fitted, width, squared_errors, ["brier"], ("slope", "shift"))
+    briers = errors.select("model_id", F.col("brier.mean").alias("test_brier"))
     sigmoids = fitted.select("model_id", "n_class1", "n_other", "slope", "shift")
     return sigmoids.join(briers, "model_id", "left")
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hingeline.functions.matrices import gathered, rows_by_value
-from hingeline.operators.scoring import is_wrong, score
+from hingeline.operators.scoring import Verdicts, per_model, score
 from hingeline.operators.splits import TEST, TRAIN
 from hingeline.runtime import checkpointed
 
@@ -70,14 +70,14 @@ def tune_thresholds(samples: DataFrame, models: DataFrame, width: int) -> DataFr
     """Choose each model's threshold on its training samples, and test it against the stored one."""
     best = best_thresholds(samples, models, width)
     tuned = checkpointed(models.join(best, "model_id"))
-    wrong_after = (F.col("margin") > F.col("best_threshold")) != (F.col("label") == 1)
-    errors = (
-        score(samples, tuned, width, ("model_id", "best_threshold"))
-        .groupBy("model_id")
-        .agg(
-            F.avg(is_wrong().cast("int")).alias("error_before"),
-            F.avg(wrong_after.cast("int")).alias("error_after"),
-        )
+
+    def mistakes(held: pa.RecordBatch, each: Verdicts) -> list[np.ndarray]:
+        after = each.margins > held["best_threshold"].to_numpy()[each.models]
+        return [each.predictions != each.labels, after != each.labels]
+
+    names = ("error_before", "error_after")
+    errors = per_model(samples, tuned, width, mistakes, names, ["best_threshold"]).select(
+        "model_id", *(F.col(f"{name}.mean").alias(name) for name in names)
     )
     return tuned.select(best.columns).join(errors, "model_id", "left")
 

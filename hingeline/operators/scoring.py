@@ -191,6 +191,44 @@ def partial_tallies(
     return reduce_verdicts(grouped, models, width, count, schema, key, ["group"], part)
 
 
+def per_model(
+    samples: DataFrame,
+    models: DataFrame,
+    width: int,
+    measure: Callable[[pa.RecordBatch, Verdicts], list[np.ndarray]],
+    names: Sequence[str],
+    model_columns: Sequence[str] = (),
+    part: str = TEST,
+) -> DataFrame:
+    """Per `model_id` with samples, the `sum`, `mean`, `min` and `max` of each named measure.
+
+    `measure(models, verdicts)` gives an array per name, and may use the slice's `model_columns`.
+    """
+
+    def summarise(_: pa.RecordBatch, judged: Judged) -> Iterator[list]:
+        for held, verdicts in judged:
+            counts = np.zeros(len(held), np.int64)
+            totals = np.tile([[0.0], [np.inf], [-np.inf]], (len(names), 1, len(held)))
+            for each in verdicts:
+                np.add.at(counts, each.models, 1)
+                for own, values in zip(totals, measure(held, each), strict=True):
+                    for total, combine in zip(own, (np.add, np.minimum, np.maximum)):
+                        combine.at(total, each.models, values.astype(float))
+            used = np.flatnonzero(counts)
+            yield [held["model_id"].take(used), counts[used], *np.vstack(totals)[:, used]]
+
+    def summary(name: str) -> Column:
+        total, lowest, highest = F.sum(f"{name}_sum"), F.min(f"{name}_min"), F.max(f"{name}_max")
+        fields = {"sum": total, "mean": total / F.sum("n"), "min": lowest, "max": highest}
+        return F.struct(*(value.alias(field) for field, value in fields.items())).alias(name)
+
+    partial = ", ".join(f"{name}_{how} double" for name in names for how in ("sum", "min", "max"))
+    schema = extended(models.select("model_id"), f"n bigint, {partial}")
+    columns = ("model_id", *model_columns)
+    parts = reduce_verdicts(samples, models, width, summarise, schema, columns, part=part)
+    return parts.groupBy("model_id").agg(*map(summary, names))
+
+
 def is_wrong() -> Column:
     """Whether a scored row is misclassified."""
     return F.col("label") != F.col("prediction")
