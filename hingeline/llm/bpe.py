@@ -64,8 +64,7 @@ class Codec:
     @cached_property
     def first_window(self) -> int:
         """Characters on each side of a join to begin with: enough to see an added token whole."""
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return FIRST_WINDOW_CHARS + max((len(token.content) for token in added), default=0)
+        return FIRST_WINDOW_CHARS + max(map(len, self._added_tokens()), default=0)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,9 +81,13 @@ class Codec:
     @cached_property
     def _drops_white_space(self) -> bool:
         """Whether white space only separates words, so that each word need be encoded once."""
-        by_word = [token for word in SPACED_SAMPLE.split() for token in self._ids(word)]
+        sample = " ".join([SPACED_SAMPLE, *self._added_tokens()])
+        by_word = [token for word in sample.split() for token in self._ids(word)]
         splits = self._tokenizer.pre_tokenizer is not None
-        return splits and not self._ids(" ") and self._ids(SPACED_SAMPLE) == by_word
+        return splits and not self._ids(" ") and self._ids(sample) == by_word
+
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

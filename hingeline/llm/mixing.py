@@ -100,6 +100,7 @@ def _targets(sources: DataFrame, recipe: Recipe, budget_share: float, max_copies
 
     Sources reach their caps in the order of cap over weight. Supposing that all before a given
     one are capped gives a lower bound on the level, and the greatest bound is the level itself.
+    This sorts one row per source, never documents.
     """
     weight, cap = F.col("weight"), F.col("cap")
     weighed = sources.withColumn("weight", F.greatest(recipe(F.col("source")), F.lit(0.0)))

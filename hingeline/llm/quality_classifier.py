@@ -166,8 +166,11 @@ def _labelled_sample(signals: DataFrame, labels: DataFrame, max_labelled: int) -
         .agg(F.avg(quality).alias("label"))
         .where(F.col("label").isin(0.0, 1.0))
     )
-    drawn = signals.join(agreed, "doc_id").orderBy(uniform("fit", "doc_id"), *DOCUMENT_KEY)
-    table = drawn.limit(max_labelled).select("label", *SIGNALS).toArrow()
+    labelled, draw = signals.join(agreed, "doc_id"), uniform("fit", "doc_id")
+    # The lowest draws meet in one task, so the hopeless ones are dropped beforehand.
+    hopeful = labelled.where(draw * labelled.count() < 2 * max_labelled + 100)
+    drawn = hopeful.orderBy(draw, *DOCUMENT_KEY).limit(max_labelled)
+    table = drawn.select("label", *SIGNALS).toArrow()
     return np.column_stack([column.to_numpy() for column in table.columns])
 
 

@@ -52,9 +52,8 @@ def simhash_components(
         )
     )
     identified = F.isnotnull("doc_id")
-    points = stored(
-        prints.where(identified).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    )
+    first = F.min("doc_id").cast("long").alias("node")
+    points = stored(prints.where(identified).groupBy("fingerprint").agg(first))
     components = connected_components(hamming_links(points, max_distance))
     named = points.join(components, "node", "left")
     component_id = F.when(identified, F.coalesce("component_id", "node"))

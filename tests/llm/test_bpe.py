@@ -54,6 +54,16 @@ def test_joins_whose_effect_reaches_far(name):
         check_tree(name, text, 200)
 
 
+def test_truncation_and_padding_are_ignored_and_added_tokens_may_hold_spaces(tmp_path):
+    library = Tokenizer.from_file(tokenizer_file(TOKENIZERS[0]))
+    library.add_tokens(["sea otter"])
+    expected = library.encode("a sea otter swims").ids
+    library.enable_truncation(2)
+    library.enable_padding(length=9)
+    library.save(str(tmp_path / "tokenizer.json"))
+    assert Codec(tmp_path / "tokenizer.json").encode("a sea otter swims").tolist() == expected
+
+
 def test_joins_in_prose_need_only_small_windows(monkeypatch):
     _, codec = loaded(TOKENIZERS[0])
     encode, windows = codec.encode, []

@@ -102,5 +102,10 @@ def test_partitions_widen_as_the_table_grows():
     assert [len(partition_widths(10**power, 3)) for power in (5, 8, 11)] == [4, 3, 2]
 
 
+def test_ids_may_be_narrow_integers(spark):
+    documents = frame(spark, ODD_DOCUMENTS[9:12], "doc_id int, text string")
+    assert tuples(simhash_components(documents), "component_id") == [(10,), (10,), (9,)]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
