@@ -1,7 +1,11 @@
 """From raw documents to a cleaned, de-duplicated, mixed and tokenised training corpus.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the data set. All but the
-last return the columns of `documents`.
+last return the columns of `documents`, and any others that they were given, whatever their names.
+
+Texts of any length are read whole, and no rows give no rows. Null and empty texts go in the first
+stage, while a null id, source or language is a value like any other. A repeated row passes the
+filters twice and near-dedup once. Ties go to the smaller id, so reruns give the same corpus.
 """
 
 from pyspark.sql import DataFrame, SparkSession
