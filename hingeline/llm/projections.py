@@ -8,7 +8,8 @@ import numpy as np
 # A window reaches so many times the distance of a pair at the least cosine to either side.
 WINDOW_REACH = 1.6
 N_PROJECTIONS = 64
-MAX_DIRECTIONS = 256
+# A further level more than doubles the cells that each vector needs, so levels are made wide.
+MAX_DIRECTIONS = 2048
 TRIAL_PAIRS = 1024
 
 
