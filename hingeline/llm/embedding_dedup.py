@@ -2,9 +2,11 @@
 
 Equal vectors are searched once. The distinct ones are routed to overlapping cells of bounded
 size, where pairs that collide often enough are verified by their exact cosine. A task returns a
-count and a spanning forest of its links, never the links themselves.
+count and a spanning forest of its links, never the links themselves. A crowd of vectors so close
+that all must be linked is counted as a clique, and is searched only against the others.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import chunks
-from hingeline.functions.vectors import all_finite
+from hingeline.functions.vectors import all_finite, dot, norm
 from hingeline.llm.components import connected_components, local_roots
-from hingeline.llm.frames import salted_join, stored, tiled
+from hingeline.llm.frames import lookup_join, salted_join, stored, tiled
 from hingeline.llm.projections import CollisionCounter, Router
 from hingeline.runtime import map_batches
 
@@ -24,7 +26,9 @@ CELL_ROWS = 512
 SLICE_ROWS = 1024
 # Pairs are verified in chunks of about so many numbers.
 CHUNK_VALUES = 1 << 20
-TILE = ("width", "cell", "low_slice", "high_slice")
+CELL = ("width", "cell")
+TILE = (*CELL, "low_slice", "high_slice")
+FOUND = "node long, other long, near long"
 
 
 def embedding_components(
@@ -59,19 +63,19 @@ def embedding_components(
     counter = CollisionCounter.calibrated(min_cosine, 0.1 * (1 - recall), seed)
     routed_schema = distinct.withColumn("cells", F.lit(None).cast("array<long>")).schema
     points = stored(map_batches(distinct, partial(_with_cells, router), routed_schema))
-    postings = points.drop("digest").withColumn("width", F.size(vector))
-    found = stored(
-        tiled(postings.withColumn("cell", F.explode("cells")), TILE[:2], "node", SLICE_ROWS)
-        .groupBy(*TILE)
-        .applyInArrow(
-            lambda tile: _link_tile(counter, min_cosine, tile), "node long, other long, near long"
-        )
-    )
-
-    n_links = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
+    cliques = stored(_cliques(_postings(points), min_cosine))
+    marked = lookup_join(points, cliques.drop("copies"), ["node"], "node")
+    tiles = tiled(_postings(marked), CELL, "node", SLICE_ROWS, "clique").groupBy(*TILE)
+    found = stored(tiles.applyInArrow(lambda tile: _link_tile(counter, min_cosine, tile), FOUND))
+
+    in_cliques = cliques.select("node", F.col("clique").alias("other"))
+    components = connected_components(found.drop("near").unionByName(in_cliques))
+    clique_sizes = stored(cliques.groupBy("clique").agg(F.sum("copies").alias("in_clique")))
+    n_links = F.coalesce("in_clique", "copies") - 1 + F.zeroifnull("near")
     outcomes = (
-        points.join(found.groupBy("node").agg(F.sum("near").alias("near")), "node", "left")
-        .join(connected_components(found), "node", "left")
+        lookup_join(marked, clique_sizes, ["clique"], "node")
+        .join(found.groupBy("node").agg(F.sum("near").alias("near")), "node", "left")
+        .join(components, "node", "left")
         .select("digest", n_links.alias("n_links"), "component_id", "node")
     )
     component_id = F.coalesce("component_id", "node", "vec_id").cast("long")
@@ -83,6 +87,32 @@ def embedding_components(
     )
 
 
+def _postings(points: DataFrame) -> DataFrame:
+    """Each point once for each of its cells. Vectors of different lengths share no cell."""
+    sized = points.drop("digest").withColumn("width", F.size("embedding"))
+    return sized.withColumn("cell", F.explode("cells"))
+
+
+def _cliques(postings: DataFrame, min_cosine: float) -> DataFrame:
+    """`node`, `copies` and `clique` of the points close to a random pivot of a crowded cell.
+
+    Points within half the permitted angle of one pivot are within that angle of each other.
+    """
+    crowded = postings.groupBy(*CELL).count().where(F.col("count") > SLICE_ROWS)
+    crowds = lookup_join(postings, stored(crowded), CELL, "node", "semi")
+    pivot = F.min_by(F.struct("node", "embedding"), F.xxhash64("node")).alias("pivot")
+    lengths = norm("embedding"), norm("pivot.embedding")
+    cosine = F.try_divide(dot("embedding", "pivot.embedding"), lengths[0] * lengths[1])
+    # Rounding, and squares beyond the range of doubles, must not let a point in.
+    reliable = lengths[0].between(1e-100, 1e100) & lengths[1].between(1e-100, 1e100)
+    return (
+        salted_join(crowds, crowds.groupBy(*CELL).agg(pivot), CELL, "node", "inner")
+        .where((cosine >= math.sqrt((1 + min_cosine) / 2) + 1e-9) & reliable)
+        .groupBy("node", "copies")
+        .agg(F.min_by("pivot.node", F.xxhash64("pivot.node")).alias("clique"))
+    )
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
@@ -98,7 +128,7 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _with_cells(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(batches, 2048):
+    for batch in chunks(batches, SLICE_ROWS):
         widths = batch["embedding"].value_lengths().to_numpy()
         for width in np.unique(widths):
             alike = batch.filter(widths == width)
@@ -116,6 +146,8 @@ def _link_tile(counter: CollisionCounter, min_cosine: float, table: pa.Table) ->
 
     queries, others = np.flatnonzero(own_slices == low), np.flatnonzero(own_slices == high)
     likely = counter.candidates(_units(vectors[queries]), _units(vectors[others]))
+    cliques = tile["clique"].fill_null(tile["node"]).to_numpy()
+    likely &= cliques[queries, None] != cliques[others]
     rows, columns = np.nonzero(np.triu(likely, 1) if low == high else likely)
     pairs = np.stack([queries[rows], others[columns]])
 

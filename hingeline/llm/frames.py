@@ -104,20 +104,36 @@ def running_total(
     return placed.withColumn("before", before).drop("_group", "_range", "_offset")
 
 
-def tiled(rows: DataFrame, bucket: Sequence[str], member: str, slice_rows: int) -> DataFrame:
+def tiled(
+    rows: DataFrame, bucket: Sequence[str], member: str, slice_rows: int, clique: str | None = None
+) -> DataFrame:
     """Cut buckets into tiles of bounded size, so that any two members still meet.
 
     A bucket is cut into slices of about `slice_rows`, and each row is repeated for every tile
     (`low_slice`, `high_slice`) that names its `slice`. Most buckets are one slice and one tile.
+    Rows with the same `clique` need not meet: a bucket's largest clique gets slices of its own,
+    which share tiles only with the others.
     """
-    large = rows.groupBy(*bucket).count().where(F.col("count") > slice_rows)
-    cuts = stored(large.select(*bucket, F.ceil(F.col("count") / slice_rows).alias("_slices")))
-    n_slices = F.coalesce("_slices", F.lit(1))
+    own_clique = F.col(clique) if clique else F.lit(None).cast("long")
+    largest = F.max(F.when(F.isnotnull("_clique"), F.struct("count", "_clique")))
+    n_inside = F.zeroifnull(largest["count"])
+    sizes = rows.groupBy(*bucket, own_clique.alias("_clique")).count()
+    cuts = sizes.groupBy(*bucket).agg(
+        F.sum("count").alias("_rows"),
+        largest["_clique"].alias("_clique"),
+        F.ceil(n_inside / slice_rows).alias("_inner"),
+        F.ceil(F.greatest(F.sum("count") - n_inside, F.lit(1)) / slice_rows).alias("_outer"),
+    )
+    large = stored(cuts.where(F.col("_rows") > slice_rows))
+    inside, draw = own_clique == F.col("_clique"), F.xxhash64(member)
+    n_inner, n_outer = F.zeroifnull("_inner"), F.coalesce("_outer", F.lit(1))
+    own_slice = F.when(inside, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_met = F.when(inside, n_outer).otherwise(n_outer + n_inner)
     return (
-        lookup_join(rows, cuts, bucket, member)
-        .withColumn("slice", F.pmod(F.xxhash64(member), n_slices))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        lookup_join(rows, large, bucket, member)
+        .withColumn("slice", own_slice)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .withColumn("low_slice", F.least("slice", "_other"))
         .withColumn("high_slice", F.greatest("slice", "_other"))
-        .drop("_slices", "_other")
+        .select(*rows.columns, "slice", "low_slice", "high_slice")
     )

@@ -41,11 +41,12 @@ def test_the_query_equals_brute_force(spark, data_dir, given):
     assert tuples(found, *COLUMNS) == brute_force(given("embeddings"))
 
 
-def test_hot_groups_and_a_chain_equal_brute_force(spark, monkeypatch, no_broadcasts):
+@pytest.mark.parametrize("noise", [0.12, 0.2], ids=["tight", "loose"])
+def test_hot_groups_and_a_chain_equal_brute_force(spark, monkeypatch, no_broadcasts, noise):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 64)
     monkeypatch.setattr(embedding_dedup, "SLICE_ROWS", 100)
     background = np.random.default_rng(1).standard_normal((700, 64))
-    near_copies = background[0] + 0.12 * background[100:500]
+    near_copies = background[0] + noise * background[100:500]
     exact_copies = np.repeat([near_copies[0], background[1]], 150, axis=0)
     angles = 0.27 * np.arange(12)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 62)))
