@@ -1,17 +1,19 @@
 """Token counts under a unigram model, by dynamic programming that a trie shares among words.
 
 The best segmentation of a prefix does not depend on what follows it. Each task therefore inserts
-the distinct pre-tokens that it meets into a trie, computes the forward score once for each new
-node, and reads every further occurrence from its terminal node. No text is shuffled.
+the distinct pre-tokens of its texts into a trie, computes the forward score once for each node,
+and reads every occurrence from its terminal node. No text is shuffled.
 """
 
 import math
-import re
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,12 +22,11 @@ from sentencepiece import SentencePieceProcessor
 from hingeline.llm.text import whole_text
 
 # SentencePiece writes a space as this mark, and no piece has it after another character.
-PRE_TOKEN = re.compile("▁*[^▁]+|▁+")
+SPACE = "▁"
 # How much less than the rarest piece an unknown character scores, as in SentencePiece.
 UNKNOWN_PENALTY = 10.0
-# A task starts a new trie beyond so many nodes, which take about 150 MB.
-MAX_NODES = 800_000
-CODE_POINT_BITS = 21
+# Whole texts of about so many bytes share one trie, which bounds a task's memory.
+TRIE_BYTES = 12 * 1024 * 1024
 COUNTS = pa.struct(
     {"n_pre_tokens": pa.int64(), "n_tokens": pa.int64(), "log_probability": pa.float64()}
 )
@@ -51,69 +52,65 @@ class UnigramModel:
         self.scores = dict(zip(model.id_to_piece(ids), scores, strict=True))
         self.spells_bytes = any(map(model.is_byte, all_ids))
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The normalised text, cut before each run of spaces."""
-        return PRE_TOKEN.findall(self._processor.normalize(text))
+    def pre_tokens(self, texts: pa.Array) -> pa.ListArray:
+        """Each normalised text, cut before every run of spaces. Some parts may be empty."""
+        normalised = (self._processor.normalize(text.as_py()) for text in texts)
+        cut = [text.replace(SPACE, f" {SPACE}").replace(f"{SPACE} ", SPACE) for text in normalised]
+        return pc.split_pattern(pa.array(cut, pa.large_string()), " ")
 
 
 class ForwardTrie:
     """A trie whose nodes hold the score and token count of their prefix's best segmentation.
 
+    Pre-tokens are inserted in sorted order. Each then branches off the path of the one before,
+    and no node needs a table of its children.
+
     Of segmentations that tie, the one with the longer last piece wins. A character that is no
     piece counts as its UTF-8 bytes if `spells_bytes`, else as one token.
     """
 
-    def __init__(self, scores: dict[str, float], spells_bytes: bool):
-        endings = {piece[start:] for piece in scores for start in range(len(piece))}
+    def __init__(self, pieces: dict[str, float], spells_bytes: bool):
+        endings = {piece[start:] for piece in pieces for start in range(len(piece))}
+        self._pieces = pieces
         # Listing every ending of a piece tells a backward search when to stop.
-        self._endings = dict.fromkeys(endings, -math.inf) | scores
-        self._unknown = min(scores.values()) - UNKNOWN_PENALTY
+        self._endings = dict.fromkeys(endings, -math.inf) | pieces
+        self._unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self._spells_bytes = spells_bytes
         self.clear()
 
-    def __len__(self) -> int:
-        return len(self._scores)
-
     def clear(self) -> None:
         """Keep only the root."""
-        self._children: dict[int, int] = {}
-        self._terminals: dict[str, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def measure(self, pre_tokens: list[str]) -> tuple[int, float]:
-        """The number of tokens in some pre-tokens, and their log probability."""
-        for unseen in set(pre_tokens).difference(self._terminals):
-            self._terminals[unseen] = self._insert(unseen)
-        nodes = list(map(self._terminals.__getitem__, pre_tokens))
-        n_tokens = sum(map(self._counts.__getitem__, nodes))
-        return n_tokens, math.fsum(map(self._scores.__getitem__, nodes))
-
-    def _insert(self, pre_token: str) -> int:
-        children, node, path = self._children, 0, []
-        for character in pre_token:
-            path.append(node)
-            edge = node << CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(pre_token, path)
-        return node
-
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that is one character longer than the last of its ancestors."""
-        endings, scores, end = self._endings, self._scores, len(path)
+        self.scores, self.counts = array("d", [0.0]), array("q", [0])
+        self._last, self._path = "", [0]
+
+    def insert(self, pre_token: str) -> int:
+        """Add the nodes that a pre-token lacks, and return its terminal node."""
+        path, shared = self._path, 0
+        for ours, theirs in zip(pre_token, self._last):
+            if ours != theirs:
+                break
+            shared += 1
+        del path[shared + 1 :]
+        self._last = pre_token
+        for end in range(shared + 1, len(pre_token) + 1):
+            path.append(self._add_node(pre_token, end))
+        return path[-1]
+
+    def _add_node(self, pre_token: str, end: int) -> int:
+        """Score a prefix from its ancestors and the pieces that lead from them to its end."""
+        endings, scores, path = self._endings, self.scores, self._path
         best, previous, added = -math.inf, path[-1], 1
-        if endings.get(pre_token[end - 1], best) == best:
+        if pre_token[end - 1] not in self._pieces:
             best = scores[previous] + self._unknown
             added = len(pre_token[end - 1].encode()) if self._spells_bytes else 1
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(pre_token[start:end])
-            if piece_score is None:
-                break
+        start = end - 1
+        while start >= 0 and (piece_score := endings.get(pre_token[start:end])) is not None:
             score = scores[path[start]] + piece_score
             if score >= best:
                 best, previous, added = score, path[start], 1
+            start -= 1
         scores.append(best)
-        self._counts.append(self._counts[previous] + added)
+        self.counts.append(self.counts[previous] + added)
         return len(scores) - 1
 
 
@@ -132,13 +129,23 @@ def count_tokens(
         model = UnigramModel(serialised)
         trie = ForwardTrie(model.scores, model.spells_bytes)
         for texts in batches:
-            rows = []
-            for text in texts:
-                if len(trie) > MAX_NODES:
-                    trie.clear()
-                pre_tokens = model.pre_tokens(text.as_py())
-                rows.append((len(pre_tokens), *trie.measure(pre_tokens)))
-            yield pa.array(rows, COUNTS)
+            trie_numbers = pc.binary_length(texts).to_numpy().cumsum() // TRIE_BYTES
+            cuts = [0, *np.flatnonzero(np.diff(trie_numbers)) + 1, len(texts)]
+            parts = (model.pre_tokens(texts[start:end]) for start, end in pairwise(cuts))
+            yield pa.concat_arrays([_measure(trie, part) for part in parts])
 
     counts = measure(whole_text()).alias("counts")
     return documents.select(F.struct(*keep).alias("kept"), counts).select("kept.*", "counts.*")
+
+
+def _measure(trie: ForwardTrie, texts: pa.ListArray) -> pa.StructArray:
+    """The `COUNTS` of each list of pre-tokens."""
+    coded = texts.flatten().dictionary_encode()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    trie.clear()
+    terminals = np.empty(len(order), np.int64)
+    terminals[order] = list(map(trie.insert, coded.dictionary.take(order).to_pylist()))
+    nodes, owners = terminals[coded.indices.to_numpy()], pc.list_parent_indices(texts).to_numpy()
+    amounts = (nodes > 0, np.asarray(trie.counts)[nodes], np.asarray(trie.scores)[nodes])
+    totals = [np.bincount(owners, amount, len(texts)) for amount in amounts]
+    return pa.StructArray.from_arrays(totals, COUNTS.names).cast(COUNTS)
