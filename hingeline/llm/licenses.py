@@ -11,7 +11,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hingeline.llm.frames import lookup_join, salted_join, stored
+from hingeline.llm.frames import lookup_join, salted_join, shuffle_width, stored
 from hingeline.llm.license_templates import RESERVED, common_templates
 from hingeline.llm.text import indices, let, whole_text
 
@@ -145,9 +145,10 @@ def _best_matches(listing: DataFrame, templates: DataFrame, min_cosine: float) -
             norm("license", "template").alias("template_norm"),
         )
     )
-    # One shuffle by file serves every grouping below.
     passages = listing.select("file", F.posexplode("passages").alias("passage", "text"))
-    terms = _term_frequencies(passages.repartition("file"), "file", "passage")
+    # One shuffle by file serves every grouping below. Its width is fixed, as its rows multiply.
+    by_file = passages.repartition(shuffle_width(passages), "file")
+    terms = _term_frequencies(by_file, "file", "passage")
     vectors = lookup_join(terms, spread, ["term"], "file").select(
         "file", "passage", "term", weight.alias("weight"), norm("file", "passage").alias("norm")
     )
