@@ -6,16 +6,19 @@ room that is left, which evens out the sizes. Only built-in functions run here,
 """
 
 import math
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hingeline.llm.frames import lookup_join, running_total, salted_join, stored, uniform
+from hingeline.llm.frames import running_total, salted_join, stored, uniform
 from hingeline.llm.text import DOCUMENT_KEY, text_hash, whole_text, with_documents
 
 # What a record takes beside its text: an id and a length.
 RECORD_BYTES = 16
 ITEM = (*DOCUMENT_KEY, "size", "text_crc32", "linked")
+ROUTE = ["shard", "target"]
+LANE_ROWS = 100_000
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
@@ -72,7 +75,8 @@ def assign_shards(
     fits = (F.col("before") == 0) | (F.col("before") + size <= capacity)
     settled = ranked.where(fits).select(*ITEM, "shard")
     loose = items.where(~early).unionByName(ranked.where(~fits).select(*ITEM))
-    rooms = shards.join(_rooms(settled, even), "shard", "left").fillna({"room": even})
+    contents = shards.unionByName(settled, allowMissingColumns=True).groupBy("shard")
+    rooms = contents.agg((even - F.zeroifnull(F.sum(size))).alias("room"))
     final = stored(settled.unionByName(_pour(loose, rooms)))
 
     slots = running_total(final, ["shard"], uniform("slot", *DOCUMENT_KEY), F.lit(1), DOCUMENT_KEY)
@@ -105,7 +109,7 @@ def propagate_labels(
         asking = (F.col("gain") > 0) & (F.col("turn") == step % 2)
         n_idle += 1
         if not wishes.where(asking).isEmpty():
-            decided = stored(_admit(wishes.where(asking), _rooms(placed, capacity)))
+            decided = stored(_admit(wishes.where(asking), placed, capacity))
             if not decided.where(F.col("shard") == F.col("target")).isEmpty():
                 placed = wishes.where(~asking).unionByName(decided).select(*ITEM, "shard")
                 n_idle = 0
@@ -118,8 +122,9 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each document's best `target`, the `gain` in uncut links there, and its `turn`."""
     homes = placed.select(F.col("doc_id").alias("neighbour"), "shard")
     lean = F.when(F.col("neighbour") < F.col("doc_id"), -1).otherwise(1)
+    # Adaptive execution splits a hub's edges, and its votes are counted before they meet.
     by_shard = (
-        salted_join(edges, homes, ["neighbour"], "doc_id", "inner")
+        edges.join(homes, "neighbour")
         .groupBy("doc_id", "shard")
         .agg(F.count("*").alias("n"), F.sum(lean).alias("lean"))
     )
@@ -132,36 +137,43 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     return placed.join(votes, "doc_id", "left").withColumn("gain", there - here).drop("votes")
 
 
-def _admit(movers: DataFrame, rooms: DataFrame) -> DataFrame:
+def _admit(movers: DataFrame, placed: DataFrame, capacity: float) -> DataFrame:
     """Give the movers with the most gain per byte their target, as far as each quota reaches.
 
+    A long queue is dealt into lanes that are sorted apart, each with its share of the quota.
+    """
+    size, queued = F.col("size"), movers.join(_quotas(movers, placed, capacity), ROUTE)
+    lane = Window.partitionBy(*ROUTE, F.pmod(F.xxhash64(*DOCUMENT_KEY), "n_lanes"))
+    by_merit = lane.orderBy(F.desc(F.col("gain") / size), uniform("admit", *DOCUMENT_KEY))
+    so_far = F.sum(size).over(by_merit.rowsBetween(Window.unboundedPreceding, 0))
+    admitted = so_far <= F.col("granted") * F.sum(size).over(lane)
+    shard = F.when(admitted, F.col("target")).otherwise(F.col("shard"))
+    return queued.withColumn("shard", shard).select(movers.columns)
+
+
+def _quotas(movers: DataFrame, placed: DataFrame, capacity: float) -> DataFrame:
+    """For each route, the share of the bytes asking for it that is `granted`, and `n_lanes`.
+
     Two shards may exchange as many bytes as want to go both ways. Beyond that, a target's free
     room is shared among the shards that ask for more.
     """
-    route = ["shard", "target"]
-    demand = movers.groupBy(route).agg(F.sum("size").alias("asked"))
-    exchanged = F.least("asked", F.zeroifnull("returning"))
-    further = F.col("asked") - exchanged
-    share = F.try_divide(further, F.sum(further).over(Window.partitionBy("target")))
-    quotas = stored(
-        demand.join(demand.toDF("target", "shard", "returning"), route, "left")
-        .join(rooms.toDF("target", "room"), "target")
-        .select(*route, (exchanged + F.zeroifnull(share * F.col("room"))).alias("quota"))
+    ledger = [
+        movers.select("shard", "target", "size").toDF(*ROUTE, "asked"),
+        movers.select("target", "shard", "size").toDF(*ROUTE, "returning"),
+        placed.select("shard", "size").toDF("target", "held"),
+    ]
+    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ledger)
+    routes = entries.groupBy(ROUTE).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("asked", "returning", "held")),
+        F.ceil(F.count("asked") / LANE_ROWS).alias("n_lanes"),
     )
-    merit = F.floor(F.log2(F.col("gain") / F.col("size")))
-    order = uniform("admit", *DOCUMENT_KEY) - merit
-    queued = lookup_join(movers, quotas, route, "doc_id")
-    admitted = F.col("before") + F.col("size") <= F.col("quota")
-    return (
-        running_total(queued, route, order, F.col("size"), DOCUMENT_KEY)
-        .withColumn("shard", F.when(admitted, F.col("target")).otherwise(F.col("shard")))
-        .select(movers.columns)
-    )
-
-
-def _rooms(placed: DataFrame, level: float) -> DataFrame:
-    """The `room` below `level` in each `shard` that holds something."""
-    return placed.groupBy("shard").agg(F.greatest(level - F.sum("size"), F.lit(0)).alias("room"))
+    into_target = Window.partitionBy("target")
+    room = F.greatest(capacity - F.sum("held").over(into_target), F.lit(0))
+    exchanged = F.least("asked", "returning")
+    further = F.col("asked") - exchanged
+    share = F.zeroifnull(F.try_divide(further, F.sum(further).over(into_target)))
+    granted = F.try_divide(exchanged + share * room, "asked")
+    return routes.select(*ROUTE, granted.alias("granted"), "n_lanes")
 
 
 def _pour(items: DataFrame, rooms: DataFrame) -> DataFrame:
