@@ -51,9 +51,9 @@ def with_documents(verdicts: DataFrame, documents: DataFrame, distinct: bool = F
     With `distinct`, only one of several rows with the same id and text is joined. The texts are
     shuffled once at most, by a key that is as even as the ids.
     """
-    rows = documents.select(
-        F.struct("doc_id", text_hash()).alias("_key"), F.struct("*").alias("document")
-    )
-    keyed = verdicts.withColumn("_key", F.struct(*DOCUMENT_KEY))
-    joined = rows.join(keyed, "_key")
-    return (joined.dropDuplicates(["_key", *verdicts.columns]) if distinct else joined).drop("_key")
+    # Different ids have different hashes, and a null id has one too. Unlike a null-safe comparison,
+    # plain key columns let the removal of repeats reuse the join's partitions.
+    id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("_id")
+    rows = documents.select(id_hash, text_hash(), F.struct("*").alias("document"))
+    joined = rows.join(verdicts.select("*", id_hash), ["_id", "text_hash"])
+    return (joined.dropDuplicates(["_id", *verdicts.columns]) if distinct else joined).drop("_id")

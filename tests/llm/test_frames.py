@@ -7,9 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hingeline.llm.components import connected_components
-from hingeline.llm.frames import lookup_join, running_total, salted_join, tiled, uniform
+from hingeline.llm.frames import lookup_join, running_total, salted_join, stored, tiled, uniform
+from hingeline.llm.text import text_hash, with_documents
 from hingeline.runtime import local_frame
-from tests.llm.support import smallest_reachable, tuples
+from tests.llm.support import ODD_DOCUMENTS, frame, smallest_reachable, tuples
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +57,23 @@ def test_tiles_are_small_and_every_pair_of_a_bucket_meets_once(skewed):
     assert len(meetings) == 300 * 299 and set(meetings.values()) == {1}
 
 
+def test_a_clique_meets_all_others_but_is_not_tiled_against_itself(skewed):
+    rows = skewed.where("k = 0").withColumn("clique", F.when(F.col("id") >= 30, 7))
+    tiles = tiled(rows, ["k"], "id", slice_rows=40, clique="clique")
+    assert tuples(tiles.where("clique = 7"), "id") == tuples(rows.where("clique = 7"), "id")
+    outsiders = tiles.groupBy("low_slice", "high_slice").agg(F.count_if(F.isnull("clique")))
+    assert {row[2] for row in outsiders.collect()} == {10}
+
+
+def test_documents_are_shuffled_once_to_meet_their_verdicts(spark, tmp_path):
+    frame(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    verdicts = stored(documents.select("doc_id", text_hash()).distinct()).hint("merge")
+    joined = with_documents(verdicts, documents, distinct=True)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert joined.count() == len(ODD_DOCUMENTS) - 1
+
+
 def test_components_of_a_long_path_stars_and_odd_links(spark):
     path = random.Random(0).sample(range(200), 200)
     stars = [(999, leaf) for leaf in range(500, 700)] + [(-1, leaf) for leaf in range(700, 900)]
