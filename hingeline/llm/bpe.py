@@ -11,8 +11,7 @@ Token ids are packed as little-endian unsigned 32-bit integers, the form that tr
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hingeline.functions.matrices import chunks
+from hingeline.llm.spans import spans_by_bytes
 from hingeline.llm.text import DOCUMENT_KEY, text_hash, whole_text
 from hingeline.runtime import map_batches
 
@@ -30,7 +30,11 @@ TOKEN_ID = np.dtype("<u4")
 FIRST_WINDOW_CHARS = 64
 # One shared token is enough for the merges; more keep the pre-tokenizer's context in the window.
 SHARED_TOKENS = 4
-CACHED_WORDS = 500_000
+# Texts of about so many bytes are split into words at once, and a task remembers so many bytes of
+# encoded words. Together these bound its memory.
+BATCH_BYTES = 4 * 1024 * 1024
+KNOWN_BYTES = 32 * 1024 * 1024
+KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 BATCH_ROWS = 256
 SPACED_SAMPLE = " It's 12  b.\tC\n\nd\x0b'e\x0c?\r\nf "
 
@@ -40,26 +44,30 @@ class Codec:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._word_ids: dict[bytes, bytes] = {}
+        self._known = KNOWN_WORDS.empty_table()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without added special tokens, truncation or padding."""
+        return np.array(self._ids(text), TOKEN_ID)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The packed ids that `encode` gives each text."""
         if not self._drops_white_space:
-            return np.array(self._ids(text), TOKEN_ID)
-        if len(self._word_ids) > CACHED_WORDS:
-            self._word_ids.clear()
-        words = text.encode().split()
-        if unseen := list(set(words).difference(self._word_ids)):
-            self._learn(unseen)
-        return np.frombuffer(b"".join(map(self._word_ids.__getitem__, words)), TOKEN_ID)
-
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, special tokens included. Ids outside the vocabulary give none."""
+            return pa.array([self.encode(text.as_py()).tobytes() for text in texts], pa.binary())
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = words.values.dictionary_encode()
+        return _joined(self._word_ids(coded.dictionary), coded.indices, words.offsets.to_numpy())
+
+    def decode_all(self, packed: pa.Array) -> pa.Array:
+        """The text of each row of packed ids, special tokens included. Unknown ids give none."""
+        rows = [np.frombuffer(ids or b"", TOKEN_ID) for ids in packed.to_pylist()]
         if self._tokenizer.decoder is not None:
-            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+            decode = partial(self._tokenizer.decode, skip_special_tokens=False)
+            return pa.array([decode(ids.tolist()) for ids in rows], pa.string())
         # Without a decoder the library joins the tokens by spaces, which Arrow does much faster.
-        tokens = self._tokens.take(ids[ids < len(self._tokens)]).drop_null()
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), " ")[0].as_py()
+        places = np.minimum(np.concatenate(rows), len(self._spaced_tokens) - 1)
+        spaced = _joined(self._spaced_tokens, places, np.cumsum([0, *map(len, rows)]))
+        return pc.binary_replace_slice(spaced, 0, 1, b"").cast(pa.string())
 
     @cached_property
     def first_window(self) -> int:
@@ -74,9 +82,11 @@ class Codec:
         return tokenizer
 
     @cached_property
-    def _tokens(self) -> pa.Array:
+    def _spaced_tokens(self) -> pa.Array:
+        """Each id's token after a space. Unused ids are empty, as is one beyond the last."""
         n_ids = max(self._tokenizer.get_vocab().values()) + 1
-        return pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
+        tokens = map(self._tokenizer.id_to_token, range(n_ids + 1))
+        return pa.array(["" if token is None else f" {token}" for token in tokens], pa.binary())
 
     @cached_property
     def _drops_white_space(self) -> bool:
@@ -92,13 +102,25 @@ class Codec:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only those that are not remembered are encoded."""
+        recalled = self._known.filter(pc.is_in(self._known["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, recalled["word"])))
+        starts = range(0, len(unseen), BATCH_ROWS)
+        batches = [self._learn(unseen.slice(start, BATCH_ROWS)) for start in starts]
+        learnt = pa.Table.from_batches(batches, KNOWN_WORDS).combine_chunks()
+        kept = self._known if self._known.nbytes < KNOWN_BYTES else recalled
+        self._known = pa.concat_tables([kept, learnt])
+        found = pa.concat_tables([recalled, learnt])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
         found = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
         )
-        packed = np.array(found.ids, TOKEN_ID).tobytes()
-        starts = TOKEN_ID.itemsize * np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        self._word_ids.update(zip(words, (packed[a:b] for a, b in pairwise(starts.tolist()))))
+        bounds = TOKEN_ID.itemsize * np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        ids = _cut(pa.py_buffer(np.array(found.ids, TOKEN_ID)), bounds)
+        return pa.record_batch([words, ids], schema=KNOWN_WORDS)
 
 
 def encode_documents(
@@ -116,13 +138,17 @@ def encode_documents(
     result = "doc_id long, ids binary" + (", decoded string" if with_decoded else "")
     leaf = "doc_id long, text_hash long, place long, text string"
 
-    def finished(doc_ids: pa.Array, encodings: list[np.ndarray]) -> pa.RecordBatch:
-        batch = pa.record_batch({"doc_id": doc_ids, "ids": _packed(encodings)})
+    def finished(encoded: pa.RecordBatch) -> pa.RecordBatch:
+        batch = encoded.select(["doc_id", "ids"])
         return _with_decoded(codec, batch) if with_decoded else batch
 
+    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for span in spans_by_bytes(batch["text"], BATCH_BYTES):
+                yield batch[span].append_column("ids", codec.encode_all(batch["text"][span]))
+
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, BATCH_ROWS):
-            yield finished(batch["doc_id"], list(map(codec.encode, batch["text"].to_pylist())))
+        return map(finished, chunks(encode_leaves(batches), BATCH_ROWS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chunks(batches, 1):
@@ -131,16 +157,12 @@ def encode_documents(
             placed = keys.append_column("place", pa.array(range(len(parts))))
             yield placed.append_column("text", pa.array(parts))
 
-    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, BATCH_ROWS):
-            encodings = list(map(codec.encode, batch["text"].to_pylist()))
-            yield batch.append_column("ids", _packed(encodings))
-
     def join_leaves(leaves: pa.Table) -> pa.Table:
         columns = leaves.sort_by("place").to_pydict()
         encodings = [np.frombuffer(packed, TOKEN_ID) for packed in columns["ids"]]
         _, ids = concatenate_tree(codec, list(zip(columns["text"], encodings)))
-        row = finished(pa.array(columns["doc_id"][:1], pa.int64()), [ids])
+        doc_id = pa.array(columns["doc_id"][:1], pa.int64())
+        row = finished(pa.record_batch({"doc_id": doc_id, "ids": [ids.tobytes()]}))
         return pa.table(row).append_column("count", leaves["count"][:1])
 
     long_texts = texts.where(~is_leaf).select("doc_id", text_hash(), "text")
@@ -225,10 +247,17 @@ def _shared_start(one: np.ndarray, other: np.ndarray) -> int:
     return int(differences[0]) if len(differences) else length
 
 
-def _packed(encodings: list[np.ndarray]) -> pa.Array:
-    return pa.array([ids.tobytes() for ids in encodings], pa.binary())
+def _cut(data: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two bounds, without a copy."""
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def _joined(parts: pa.Array, places: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For the places between each two bounds, the concatenation of the binary parts they name."""
+    _, offsets, data = parts.take(places).buffers()
+    return _cut(data, np.frombuffer(offsets, np.int32)[bounds])
 
 
 def _with_decoded(codec: Codec, batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts = [codec.decode(np.frombuffer(ids or b"", TOKEN_ID)) for ids in batch["ids"].to_pylist()]
-    return batch.append_column("decoded", pa.array(texts, pa.string()))
+    return batch.append_column("decoded", codec.decode_all(batch["ids"]))

@@ -8,7 +8,6 @@ and reads every occurrence from its terminal node. No text is shuffled.
 import math
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
+from hingeline.llm.spans import spans_by_bytes
 from hingeline.llm.text import whole_text
 
 # SentencePiece writes a space as this mark, and no piece has it after another character.
@@ -129,9 +129,7 @@ def count_tokens(
         model = UnigramModel(serialised)
         trie = ForwardTrie(model.scores, model.spells_bytes)
         for texts in batches:
-            trie_numbers = pc.binary_length(texts).to_numpy().cumsum() // TRIE_BYTES
-            cuts = [0, *np.flatnonzero(np.diff(trie_numbers)) + 1, len(texts)]
-            parts = (model.pre_tokens(texts[start:end]) for start, end in pairwise(cuts))
+            parts = (model.pre_tokens(texts[span]) for span in spans_by_bytes(texts, TRIE_BYTES))
             yield pa.concat_arrays([_measure(trie, part) for part in parts])
 
     counts = measure(whole_text()).alias("counts")

@@ -2,13 +2,14 @@ import functools
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hingeline.llm import queries
+from hingeline.llm import bpe, queries
 from hingeline.llm.bpe import Codec, concatenate_tree, decode_documents, encode_documents, halve
 from hingeline.llm.queries import tokenizer_file
 from tests.llm.support import ODD_DOCUMENTS, frame, prose, tuples
@@ -33,6 +34,13 @@ def round_trip(name: str, row: dict) -> dict:
     return row | {"ids": np.array(ids, "<u4").tobytes(), "decoded": decoded}
 
 
+def check_batch(name: str, codec: Codec, texts: list[str]) -> None:
+    expected = [round_trip(name, {"text": text}) for text in texts]
+    packed = codec.encode_all(pa.array(["sliced off", *texts])[1:])
+    assert packed.to_pylist() == [row["ids"] for row in expected]
+    assert codec.decode_all(packed).to_pylist() == [row["decoded"] for row in expected]
+
+
 def check_tree(name: str, text: str, leaf_chars: int) -> None:
     library, codec = loaded(name)
     leaves = [(leaf, codec.encode(leaf)) for leaf in halve(text, leaf_chars)]
@@ -47,6 +55,33 @@ def test_joined_leaves_equal_the_whole_encoding(name, runs, leaf_chars):
     check_tree(name, "".join(fragment * times for fragment, times in runs), leaf_chars)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@settings(max_examples=150, deadline=None, derandomize=True)
+@for_all(batch=st.lists(RUNS, min_size=1, max_size=4))
+def test_a_batch_equals_its_texts_one_by_one(name, batch):
+    texts = ["".join(fragment * times for fragment, times in runs) for runs in batch]
+    check_batch(name, loaded(name)[1], texts)
+
+
+def test_every_character_between_letters_equals_the_library():
+    texts = [f"a{chr(code)}b" for code in range(0x3100)]
+    check_batch(TOKENIZERS[0], loaded(TOKENIZERS[0])[1], texts)
+
+
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 3000)
+    codec = Codec(tokenizer_file(TOKENIZERS[0]))
+    for texts in ([""], [prose(0, 200)], [" "], [prose(1, 200), prose(0, 50)], [prose(1, 200)]):
+        check_batch(TOKENIZERS[0], codec, texts)
+
+
+def test_unknown_ids_decode_to_nothing():
+    library, codec = loaded(TOKENIZERS[0])
+    rows = [[2**32 - 1], [60_000, 320, 49_408, 49_407], []]
+    packed = pa.array([np.array(ids, "<u4").tobytes() for ids in rows])
+    assert codec.decode_all(packed).to_pylist() == library.decode_batch(rows, False)
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_joins_whose_effect_reaches_far(name):
     marks = "a" + "̖" * 2000 + "́"
