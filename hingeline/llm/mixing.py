@@ -86,11 +86,17 @@ def plan_mix(
     )
 
 
-def mix_documents(documents: DataFrame, recipe: Recipe, **settings) -> DataFrame:
-    """The mix itself: each document as often as `plan_mix` takes it, with all its columns."""
-    taken = plan_mix(documents, recipe, **settings).where(F.col("copies") > 0)
-    copies = taken.groupBy(*DOCUMENT_KEY).agg(F.sum("copies").alias("copies"))
-    once_each = with_documents(copies, documents, distinct=True)
+def mix_documents(
+    documents: DataFrame, recipe: Recipe, source: str = "source", **settings
+) -> DataFrame:
+    """The mix itself: each document as often as `plan_mix` takes it, with all its columns.
+
+    A document that several sources hold is taken from each as often as that source needs it.
+    """
+    taken = plan_mix(documents, recipe, source, **settings).where(F.col("copies") > 0)
+    by_source = taken.groupBy(*DOCUMENT_KEY, F.xxhash64("source").alias("source_hash"))
+    copies = by_source.agg(F.sum("copies").alias("copies"))
+    once_each = with_documents(copies, documents, distinct=True, source_hash=F.xxhash64(source))
     repeated = once_each.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("document.*")
 

@@ -53,7 +53,8 @@ def classify_quality(
     labels are ignored. The regression is fitted on a repeatable sample of at most `max_labelled`
     documents, while the site estimates cover all of them. `path` names a section of a host, such
     as the first folder of a URL; null is a host or path like any other. A document's priors leave
-    out its own evidence. Without any labels every score is one half.
+    out its own evidence. Without any labels every score is one half. The result's `host` and
+    `path` are hashes of the document's.
     """
     signals = stored(_signals(documents, host, path))
     log_odds, labelled_share = _fit_text_model(_labelled_sample(signals, labels, max_labelled))
@@ -66,15 +67,22 @@ def classify_quality(
     return (
         with_site_priors(scored)
         .withColumn("score", _sigmoid(evidence + F.log(prior / (1 - prior))))
-        .select(*DOCUMENT_KEY, "text_score", "host_prior", "path_prior", "score")
+        .select(*DOCUMENT_KEY, "host", "path", "text_score", "host_prior", "path_prior", "score")
         .withColumn("kept", F.col("score") >= threshold)
     )
 
 
-def keep_good_documents(documents: DataFrame, labels: DataFrame, **settings) -> DataFrame:
-    """The documents that `classify_quality` keeps with these settings, with all their columns."""
-    kept = classify_quality(documents, labels, **settings).where("kept")
-    return with_documents(kept.select(*DOCUMENT_KEY).distinct(), documents).select("document.*")
+def keep_good_documents(
+    documents: DataFrame, labels: DataFrame, host: str = "host", path: str = "path", **settings
+) -> DataFrame:
+    """The documents that `classify_quality` keeps with these settings, with all their columns.
+
+    A document that several sites carry is kept only for those where it scores well enough.
+    """
+    kept = classify_quality(documents, labels, host, path, **settings).where("kept")
+    site = {"host": F.xxhash64(host), "path": F.xxhash64(path)}
+    verdicts = kept.select(*DOCUMENT_KEY, *site).distinct()
+    return with_documents(verdicts, documents, **site).select("document.*")
 
 
 def with_site_priors(scored: DataFrame) -> DataFrame:

@@ -51,14 +51,15 @@ def judge_documents(
 
     Lines are compared in lower case, with all numbers alike and white space ignored. Equal texts
     count as one document of their host, so copies are left for de-duplication to thin out and do
-    not erase each other. Documents without a host share one; those without words fail.
+    not erase each other. Documents without a host share one; those without words fail. The
+    result's `host` is a hash of the document's.
     """
     profiles = stored(_profiles(documents, host, rules.window_words))
     lines = profiles.select(
         *DOCUMENT_KEY, "host", F.posexplode("line_hashes").alias("number", "line")
     ).where(F.isnotnull("line"))
     boilerplate = _boilerplate(profiles, lines, rules)
-    key = F.struct(*DOCUMENT_KEY).alias("key")
+    key = F.struct(*DOCUMENT_KEY, "host").alias("key")
     removals = (
         salted_join(lines, boilerplate, ["host", "line"], "doc_id", "semi")
         .groupBy(key)
@@ -77,7 +78,7 @@ def judge_documents(
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
         .withColumn("depleted", (n_left < n_words) & too_thin)
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-        .drop("key", "host", "line_hashes", "line_words")
+        .drop("key", "line_hashes", "line_words")
     )
 
 
@@ -86,11 +87,11 @@ def clean_documents(
 ) -> DataFrame:
     """The documents that `judge_documents` keeps, without their boilerplate lines.
 
-    All other lines and columns stay as they are.
+    All other lines and columns stay as they are. A document that several hosts carry is judged
+    and cleaned for each of them apart.
     """
     kept = judge_documents(documents, host, rules).where("kept")
-    # Rows equal in id and text have one verdict, unless they come from several hosts.
-    verdicts = kept.groupBy(*DOCUMENT_KEY).agg(F.min("removed_lines").alias("removed_lines"))
+    verdicts = kept.select(*DOCUMENT_KEY, "host", "removed_lines").distinct()
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(indices(F.size(lines)), "removed_lines")
@@ -98,7 +99,8 @@ def clean_documents(
 
     text = let(F.split("document.text", "\n"), remaining)
     cleaned = F.col("document").withField("text", text).alias("document")
-    return with_documents(verdicts, documents).select(cleaned).select("document.*")
+    judged = with_documents(verdicts, documents, host=F.xxhash64(host))
+    return judged.select(cleaned).select("document.*")
 
 
 def _profiles(documents: DataFrame, host: str, window_words: int) -> DataFrame:

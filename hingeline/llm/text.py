@@ -45,15 +45,19 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def with_documents(verdicts: DataFrame, documents: DataFrame, distinct: bool = False) -> DataFrame:
+def with_documents(
+    verdicts: DataFrame, documents: DataFrame, distinct: bool = False, **more_keys: Column
+) -> DataFrame:
     """Join each verdict to the rows with its `DOCUMENT_KEY`, given as the struct `document`.
 
-    With `distinct`, only one of several rows with the same id and text is joined. The texts are
-    shuffled once at most, by a key that is as even as the ids.
+    Where a verdict depends on more than the text, `more_keys` names its further key columns and
+    says how to compute them from a row. With `distinct`, only one of several rows with the same
+    keys is joined. The texts are shuffled once at most, by a key that is as even as the ids.
     """
     # Different ids have different hashes, and a null id has one too. Unlike a null-safe comparison,
     # plain key columns let the removal of repeats reuse the join's partitions.
     id_hash = F.xxhash64(F.col("doc_id").cast("long")).alias("_id")
-    rows = documents.select(id_hash, text_hash(), F.struct("*").alias("document"))
-    joined = rows.join(verdicts.select("*", id_hash), ["_id", "text_hash"])
+    further = (key.alias(name) for name, key in more_keys.items())
+    rows = documents.select(id_hash, text_hash(), *further, F.struct("*").alias("document"))
+    joined = rows.join(verdicts.select("*", id_hash), ["_id", "text_hash", *more_keys])
     return (joined.dropDuplicates(["_id", *verdicts.columns]) if distinct else joined).drop("_id")

@@ -78,5 +78,11 @@ def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == +planned
 
 
+def test_a_document_of_several_sources_is_taken_for_each_apart(spark):
+    rows = [document(1, "the same four words", source) for source in ("a", None, "unwanted")]
+    mixed = mix_documents(frame(spark, rows), named_weights({"a": 2, None: 1}))
+    assert Counter(row.source for row in mixed.collect()) == {"a": 2, None: 1}
+
+
 def test_no_documents(spark):
     assert mix_documents(frame(spark, []), queries.MIX_RECIPE).collect() == []

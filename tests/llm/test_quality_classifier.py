@@ -69,11 +69,13 @@ def test_the_site_decides_where_the_text_cannot(spark):
     rows += [document(200 + at, doubtful, "mixed") for at in range(20)]
     labels += [{"doc_id": 200 + at, "quality": at % 2} for at in range(20)]
     rows += [document(300, doubtful, "library"), document(301, doubtful, "farm")]
+    rows += [document(300, doubtful, "farm")]
 
     documents = frame(spark, rows)
     kept = keep_good_documents(documents, frame(spark, labels, LABELS), **queries.SITE)
     assert kept.columns == documents.columns
     assert {row.doc_id for row in kept.where("source != 'mixed'").collect()} == {*range(30), 300}
+    assert kept.where("source = 'farm'").isEmpty()
 
 
 @pytest.mark.parametrize(

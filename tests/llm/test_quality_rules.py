@@ -75,5 +75,14 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert tuples(found, "removed_lines") == [([],)] * 10
 
 
+def test_a_document_of_several_hosts_is_cleaned_for_each_apart(spark):
+    body, footer = prose(50, 60), prose(51, 10)
+    rows = [document(at, f"{prose(at, 50)}\n{footer}", "shop") for at in range(5)]
+    rows += [document(at, f"{prose(at, 50)}\n{body}", "farm") for at in range(5, 10)]
+    rows += [document(20, f"{body}\n{footer}", host) for host in ("shop", "farm", None)]
+    cleaned = clean_documents(frame(spark, rows)).where("doc_id = 20")
+    assert tuples(cleaned, "source", "text") == [("shop", body), (None, f"{body}\n{footer}")]
+
+
 def test_no_documents(spark):
     assert clean_documents(frame(spark, [])).collect() == []
