@@ -86,10 +86,24 @@ def assign_shards(
 def write_shards(documents: DataFrame, assignment: DataFrame, folder: str) -> None:
     """Write `slot` and the struct `document` as Parquet to `shard=<n>` inside a new folder.
 
-    A large shard is written by several tasks; its files follow each other in slot order.
+    Every row is written once: rows equal in id and text share out their slots in any order, and
+    each keeps its own other columns. A large shard is written by several tasks; its files follow
+    each other in slot order.
     """
-    places = assignment.select(*DOCUMENT_KEY, "shard", "slot")
-    rows = with_documents(places, documents, distinct=True).select("shard", "slot", "document")
+
+    def in_turn(rows: DataFrame, *unique: str) -> DataFrame:
+        ranked = running_total(rows, DOCUMENT_KEY, uniform("turn", *unique), F.lit(1), unique)
+        return ranked.withColumn("turn", F.struct(*DOCUMENT_KEY, "before"))
+
+    variant = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
+    whole = documents.select("doc_id", text_hash(), F.struct("*").alias("document"))
+    whole, key = whole.withColumn("variant", variant), [*DOCUMENT_KEY, "variant"]
+    # Both sides are stored first, so that a retried task cannot number them differently.
+    listed = stored(whole.select(*key, F.monotonically_increasing_id().alias("row")))
+    slots = stored(assignment.select(*DOCUMENT_KEY, "shard", "slot"))
+    turns = in_turn(slots, "shard", "slot").select("turn", "shard", "slot")
+    places = stored(in_turn(listed, "row").join(turns, "turn").select(*key, "shard", "slot"))
+    rows = salted_join(places, whole.dropDuplicates(key), key, "slot", "inner").drop(*key)
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 

@@ -2,6 +2,8 @@ import random
 import zlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from hingeline.llm import queries
 from hingeline.llm.sharding import assign_shards, equal_text_links, write_shards
 from tests.llm.support import ODD_DOCUMENTS, document, frame, prose, tuples
@@ -73,6 +75,17 @@ def test_odd_rows_and_links_are_placed_and_written(spark, tmp_path):
     assert tuples(written.select("*", "document.doc_id"), *places) == tuples(assignment, *places)
 
 
+def test_rows_equal_in_id_and_text_are_each_written_once(spark, tmp_path, no_broadcasts):
+    rows = [document(at, "the same", source) for at in (1, None) for source in [*"aaaaaabc", None]]
+    documents = frame(spark, rows).withColumn("tags", F.create_map(F.lit("from"), "source"))
+    assignment = assign_shards(documents, frame(spark, [], LINKS), 3)
+    write_shards(documents, assignment, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    columns = ("doc_id", "source")
+    assert tuples(written.select("document.*"), *columns) == tuples(rows, *columns)
+    assert len(set(tuples(written, "shard", "slot"))) == len(rows)
+
+
 def test_no_documents(spark):
     nothing = frame(spark, [])
     assert assign_shards(nothing, equal_text_links(nothing), 4).collect() == []
