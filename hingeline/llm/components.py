@@ -42,6 +42,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(child.alias("node"), parent.alias("component_id"))
 
 
+def with_component_ids(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `component_id`: the smallest `first_id` of the points that links join each one to.
+
+    Points are linked by their distinct `node`s, so two that merely share an id stay apart.
+    """
+    roots = connected_components(links).toDF("node", "root")
+    rooted = points.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = stored(rooted)
+    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return salted_join(members, names, ["root"], "node").drop("root")
+
+
 def _downward(rows: DataFrame, one: Column, other: Column, changed: Column) -> DataFrame:
     """The distinct links between two columns, each from its larger node to its smaller one."""
     ends = F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.matrices import chunks
 from hingeline.functions.vectors import all_finite, dot, norm
-from hingeline.llm.components import connected_components, local_roots
+from hingeline.llm.components import local_roots, with_component_ids
 from hingeline.llm.frames import lookup_join, salted_join, stored, tiled
 from hingeline.llm.projections import CollisionCounter, Router
 from hingeline.runtime import map_batches
@@ -40,8 +40,9 @@ def embedding_components(
     `recall`, and closer pairs far more surely. `n_links` counts the other rows linked directly,
     repeated rows included; a component is named by its smallest id, which is the one kept.
 
-    Vectors of different lengths never link. A row with a null id links with nothing, nor does a
-    vector that is null, empty or zero, or has a null or non-finite component.
+    Vectors of different lengths never link, and sharing an id does not link two rows. A row with
+    a null id links with nothing, nor does a vector that is null, empty or zero, or has a null or
+    non-finite component.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must be in (0, 1] and recall in (0, 1)")
@@ -52,10 +53,12 @@ def embedding_components(
     rows = embeddings.select("vec_id", vector, F.when(usable, digest).alias("digest"))
     members = stored(rows.drop("embedding"))
     distinct = rows.where(F.isnotnull("digest")).groupBy("digest").agg(
-        F.min("vec_id").alias("node"),
+        F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),
         F.first(vector).alias("embedding"),
     )
+    # These numbers only tell the points apart, and are stored before anything reads them.
+    distinct = distinct.withColumn("node", F.monotonically_increasing_id())
 
     # Counting more leniently is cheap, so routing gets most of the permitted misses.
     n_distinct = members.select(F.count_distinct("digest")).first()[0]
@@ -69,16 +72,15 @@ def embedding_components(
     found = stored(tiles.applyInArrow(lambda tile: _link_tile(counter, min_cosine, tile), FOUND))
 
     in_cliques = cliques.select("node", F.col("clique").alias("other"))
-    components = connected_components(found.drop("near").unionByName(in_cliques))
     clique_sizes = stored(cliques.groupBy("clique").agg(F.sum("copies").alias("in_clique")))
     n_links = F.coalesce("in_clique", "copies") - 1 + F.zeroifnull("near")
-    outcomes = (
+    counted = (
         lookup_join(marked, clique_sizes, ["clique"], "node")
         .join(found.groupBy("node").agg(F.sum("near").alias("near")), "node", "left")
-        .join(components, "node", "left")
-        .select("digest", n_links.alias("n_links"), "component_id", "node")
+        .select("digest", "node", "first_id", n_links.alias("n_links"))
     )
-    component_id = F.coalesce("component_id", "node", "vec_id").cast("long")
+    outcomes = with_component_ids(counted, found.drop("near").unionByName(in_cliques))
+    component_id = F.coalesce("component_id", "vec_id").cast("long")
     return salted_join(members, outcomes, ["digest"], "vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -89,7 +91,7 @@ def embedding_components(
 
 def _postings(points: DataFrame) -> DataFrame:
     """Each point once for each of its cells. Vectors of different lengths share no cell."""
-    sized = points.drop("digest").withColumn("width", F.size("embedding"))
+    sized = points.drop("digest", "first_id").withColumn("width", F.size("embedding"))
     return sized.withColumn("cell", F.explode("cells"))
 
 
@@ -100,7 +102,7 @@ def _cliques(postings: DataFrame, min_cosine: float) -> DataFrame:
     """
     crowded = postings.groupBy(*CELL).count().where(F.col("count") > SLICE_ROWS)
     crowds = lookup_join(postings, stored(crowded), CELL, "node", "semi")
-    pivot = F.min_by(F.struct("node", "embedding"), F.xxhash64("node")).alias("pivot")
+    pivot = F.min_by(F.struct("node", "embedding"), F.xxhash64("embedding")).alias("pivot")
     lengths = norm("embedding"), norm("pivot.embedding")
     cosine = F.try_divide(dot("embedding", "pivot.embedding"), lengths[0] * lengths[1])
     # Rounding, and squares beyond the range of doubles, must not let a point in.
@@ -109,7 +111,7 @@ def _cliques(postings: DataFrame, min_cosine: float) -> DataFrame:
         salted_join(crowds, crowds.groupBy(*CELL).agg(pivot), CELL, "node", "inner")
         .where((cosine >= math.sqrt((1 + min_cosine) / 2) + 1e-9) & reliable)
         .groupBy("node", "copies")
-        .agg(F.min_by("pivot.node", F.xxhash64("pivot.node")).alias("clique"))
+        .agg(F.min_by("pivot.node", F.xxhash64("pivot.embedding")).alias("clique"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hingeline.llm.components import connected_components
+from hingeline.llm.components import with_component_ids
 from hingeline.llm.frames import salted_join, stored
 from hingeline.llm.hamming import bit_matrix, hamming_links
 from hingeline.llm.text import DOCUMENT_KEY, text_hash, whole_text, with_documents
@@ -39,7 +39,7 @@ def simhash_components(
     Documents link when their fingerprints differ in at most `max_distance` bits, and a component
     is named by its smallest id. Equal fingerprints are searched once, however many documents
     have them. Texts without words link with each other. A row with a null id links with nothing:
-    its component is null, and it is kept.
+    its component is null, and it is kept. Sharing an id does not link two rows.
     """
 
     @F.arrow_udf("long")
@@ -52,11 +52,11 @@ def simhash_components(
         )
     )
     identified = F.isnotnull("doc_id")
-    first = F.min("doc_id").cast("long").alias("node")
-    points = stored(prints.where(identified).groupBy("fingerprint").agg(first))
-    components = connected_components(hamming_links(points, max_distance))
-    named = points.join(components, "node", "left")
-    component_id = F.when(identified, F.coalesce("component_id", "node"))
+    first_id = F.min("doc_id").cast("long").alias("first_id")
+    distinct = stored(prints.where(identified).groupBy("fingerprint").agg(first_id))
+    points = distinct.withColumn("node", F.col("fingerprint"))
+    named = with_component_ids(points, hamming_links(points, max_distance))
+    component_id = F.when(identified, F.col("component_id"))
     return (
         salted_join(prints, named, ["fingerprint"], "doc_id")
         .select(*DOCUMENT_KEY, "fingerprint", component_id.alias("component_id"))

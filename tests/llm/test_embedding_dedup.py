@@ -94,6 +94,21 @@ def test_odd_vectors(spark):
     assert tuples(found, *COLUMNS) == sorted(expected, key=repr)
 
 
+def test_a_repeated_id_neither_links_vectors_nor_hides_their_link(spark):
+    cases = [
+        (1, [1.0, 0.0], 1, 1),
+        (5, [1.0, 0.1], 1, 1),
+        (5, [0.0, 1.0], 1, 5),
+        (9, [0.1, 1.0], 1, 5),
+        (7, [-1.0, 0.0], 1, 7),
+        (7, [-1.0, 0.1], 1, 7),
+    ]
+    rows = [{"vec_id": at, "embedding": vector} for at, vector, *_ in cases]
+    found = embedding_components(frame(spark, rows, EMBEDDINGS))
+    expected = [(at, n_links, root, at == root) for at, _, n_links, root in cases]
+    assert tuples(found, *COLUMNS) == sorted(expected, key=repr)
+
+
 def test_no_vectors_and_impossible_settings(spark):
     nothing = frame(spark, [], EMBEDDINGS)
     assert embedding_components(nothing).collect() == []

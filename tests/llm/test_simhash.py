@@ -11,7 +11,15 @@ from hingeline.llm.frames import stored
 from hingeline.llm.hamming import allocate_thresholds, group_correlated_bits, partition_widths
 from hingeline.llm.simhash import drop_near_duplicates, simhash_components
 from hingeline.runtime import local_frame
-from tests.llm.support import ODD_DOCUMENTS, WORD, document, frame, smallest_reachable, tuples
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    WORD,
+    document,
+    frame,
+    prose,
+    smallest_reachable,
+    tuples,
+)
 
 
 def fingerprint(text: str | None) -> int:
@@ -107,5 +115,14 @@ def test_ids_may_be_narrow_integers(spark):
     assert tuples(simhash_components(documents), "component_id") == [(10,), (10,), (9,)]
 
 
+def test_a_repeated_id_does_not_link_different_texts(spark):
+    one, other = prose(1, 60), prose(2, 3000)
+    near_copy = f"{other} and a footer"
+    assert 0 < (fingerprint(other) ^ fingerprint(near_copy)).bit_count() <= 3
+    rows = [document(5, one), document(9, one), document(1, other), document(5, near_copy)]
+    kept = drop_near_duplicates(frame(spark, rows))
+    assert tuples(kept, "doc_id", "text") == [(1, other), (5, one)]
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(frame(spark, [])).collect() == []
