@@ -104,6 +104,19 @@ def running_total(
     return placed.withColumn("before", before).drop("_group", "_range", "_offset")
 
 
+def numbered(rows: DataFrame, order: Column) -> DataFrame:
+    """Add `place`, which counts the rows from 0 in the order of a key without repeats.
+
+    Ranges of the key are sorted apart. Only their sizes, one number per partition, meet in a task.
+    """
+    ranged = stored(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", earlier.alias("_offset"))
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    placed = ranged.join(F.broadcast(offsets), "_range")
+    return placed.select(*rows.columns, (F.col("_offset") + in_range - 1).alias("place"))
+
+
 def tiled(
     rows: DataFrame, bucket: Sequence[str], member: str, slice_rows: int, clique: str | None = None
 ) -> DataFrame:

@@ -8,30 +8,34 @@ misses its target by at most half a document.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.llm.frames import lookup_join, running_total, stored, uniform
+from hingeline.llm.frames import lookup_join, numbered, running_total, stored, uniform
 from hingeline.llm.text import DOCUMENT_KEY, text_hash, whole_text, with_documents, words
 
-# A recipe gives the weight of a source from the column that holds its name.
-Recipe = Callable[[Column], Column]
+# A recipe adds a `weight` to a table with one row per `source`.
+Recipe = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Recipe:
     """The recipe that weighs the named sources, and takes nothing from others."""
-    return lambda source: F.coalesce(
-        *(F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()),
-        F.lit(0.0),
-    )
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        source = F.col("source")
+        named = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+
+    return weigh
 
 
 def cycling_weights(weights: Sequence[float]) -> Recipe:
     """The recipe that deals the weights out in turn to the sources by name, a null name last."""
 
-    def weigh(source: Column) -> Column:
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        in_turn = F.lit([float(weight) for weight in weights])[F.col("place") % len(weights)]
+        by_name = numbered(sources, F.col("source").asc_nulls_last())
+        return by_name.withColumn("weight", in_turn).drop("place")
 
     return weigh
 
@@ -66,8 +70,8 @@ def plan_mix(
         )
     )
     appeal = F.pow(F.greatest(size, F.lit(1)), length_bias)
-    sources = sizes.groupBy("source").agg(F.sum(size).alias("source_size"))
-    targets = stored(_targets(sources, recipe, budget_share, max_copies))
+    sources = stored(recipe(sizes.groupBy("source").agg(F.sum(size).alias("source_size"))))
+    targets = _targets(sources, budget_share, max_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     allotted = lookup_join(sizes, targets, ["source"], "doc_id").withColumns(
         {"certain": F.floor(rate), "fraction": rate - F.floor(rate)}
@@ -101,25 +105,25 @@ def mix_documents(
     return repeated.select("document.*")
 
 
-def _targets(sources: DataFrame, recipe: Recipe, budget_share: float, max_copies: int) -> DataFrame:
+def _targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Each source's `target`: its weight times a common level, or its cap if that is lower.
 
-    Sources reach their caps in the order of cap over weight. Supposing that all before a given
-    one are capped gives a lower bound on the level, and the greatest bound is the level itself.
-    This sorts one row per source, never documents.
+    Each pass raises the level by sharing what the capped sources leave among the others, until
+    no further one is capped. A pass is one aggregate, so the sources may be as many as hosts.
     """
-    weight, cap = F.col("weight"), F.col("cap")
-    weighed = sources.withColumn("weight", F.greatest(recipe(F.col("source")), F.lit(0.0)))
-    usable_copies = F.when(weight > 0, max_copies).otherwise(0)
-    capped = weighed.withColumn("cap", usable_copies * F.col("source_size"))
-    in_order = Window.orderBy(F.try_divide(cap, weight), "source")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def earlier(amount: Column) -> Column:
-        return F.sum(amount).over(in_order) - amount
-
-    words_left = budget_share * F.sum("source_size").over(everything) - earlier(cap)
-    weight_left = F.sum(weight).over(everything) - earlier(weight)
-    bounds = capped.withColumn("bound", F.try_divide(words_left, weight_left))
-    target = F.least(F.max("bound").over(everything) * weight, cap.cast("double"))
-    return bounds.select("source", "source_size", target.alias("target"))
+    weight, cap = F.col("weight"), max_copies * F.col("source_size")
+    budget = budget_share * (sources.select(F.sum("source_size")).first()[0] or 0)
+    wanted, level = sources.where(weight > 0), 0.0
+    while True:
+        capped = cap <= level * weight
+        # Decimals add up to the same sum in any order.
+        given, weight_left = wanted.select(
+            F.sum(F.when(capped, cap).otherwise(0)),
+            F.sum(F.when(~capped, weight.cast("decimal(38,20)"))),
+        ).first()
+        raised = (budget - given) / float(weight_left) if weight_left else level
+        if raised <= level:
+            break
+        level = raised
+    target = F.when(weight > 0, F.least(level * weight, cap.cast("double"))).otherwise(0.0)
+    return sources.select("source", "source_size", target.alias("target"))

@@ -84,5 +84,16 @@ def test_a_document_of_several_sources_is_taken_for_each_apart(spark):
     assert Counter(row.source for row in mixed.collect()) == {"a": 2, None: 1}
 
 
+def test_many_sources_are_weighed_in_turn_across_partitions(spark):
+    draw = random.Random(0)
+    names = [None, "\uffff", "🙂", *(f"host{draw.random()}" for _ in range(600))]
+    rows = [document(at, "w " * 2 ** draw.randrange(10), name) for at, name in enumerate(names)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        check_plan(plan_mix(frame(spark, rows), queries.MIX_RECIPE), rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_no_documents(spark):
     assert mix_documents(frame(spark, []), queries.MIX_RECIPE).collect() == []
