@@ -31,16 +31,15 @@ class QualityRules:
 
     A document fails the base rules with fewer than `min_words`, or when more than
     `max_repeat_percent` of its words lie in windows of `window_words` that it holds twice.
-    A line is boilerplate when it is in more than `max_line_documents` of a host's documents and
-    in more than `max_line_share` of them. A document is depleted when removing boilerplate leaves
-    it fewer than `min_words`, or less than `min_share_left` of its words.
+    A line is boilerplate when it is in more than `max_line_documents` of a host's documents,
+    however many the host has. A document is depleted when removing boilerplate leaves it fewer
+    than `min_words`, or less than `min_share_left` of its words.
     """
 
     min_words: int = 20
     window_words: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 4
-    max_line_share: float = 0.002
     min_share_left: float = 0.3
 
 
@@ -58,7 +57,7 @@ def judge_documents(
     lines = profiles.select(
         *DOCUMENT_KEY, "host", F.posexplode("line_hashes").alias("number", "line")
     ).where(F.isnotnull("line"))
-    boilerplate = _boilerplate(profiles, lines, rules)
+    boilerplate = _boilerplate(lines, rules.max_line_documents)
     key = F.struct(*DOCUMENT_KEY, "host").alias("key")
     removals = (
         salted_join(lines, boilerplate, ["host", "line"], "doc_id", "semi")
@@ -179,11 +178,7 @@ def _window_hashes(items: Column, length: int) -> Column:
     return let(_window_hashes(items, length - length // 2), paired)
 
 
-def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `host` and `line` of lines above both limits."""
-    n_texts = F.count_distinct("text_hash")
-    hosts = stored(profiles.groupBy("host").agg(n_texts.alias("in_host")))
-    counts = lines.groupBy("host", "line").agg(n_texts.alias("with_line"))
-    frequent = stored(counts.where(F.col("with_line") > rules.max_line_documents))
-    widespread = F.col("with_line") > rules.max_line_share * F.col("in_host")
-    return lookup_join(frequent, hosts, ["host"], "line").where(widespread).select("host", "line")
+def _boilerplate(lines: DataFrame, max_documents: int) -> DataFrame:
+    """The `host` and `line` of lines in more than `max_documents` distinct texts of the host."""
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("with_line"))
+    return stored(counts.where(F.col("with_line") > max_documents).select("host", "line"))

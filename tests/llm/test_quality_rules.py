@@ -26,15 +26,14 @@ def brute_force(documents: list[dict]) -> list[dict]:
         spaced = (" ".join(WORD.findall(line)) for line in (row["text"] or "").split("\n"))
         return [re.sub("[0-9]+", "0", line.lower()) for line in spaced if line]
 
-    in_host, with_line, verdicts = defaultdict(set), defaultdict(set), []
+    with_line, verdicts = defaultdict(set), []
     for row in documents:
-        in_host[row["source"]].add(row["text"] or "")
         for line in lines(row):
             with_line[row["source"], line].add(row["text"])
     for row in documents:
         found = measures(row["text"] or "")
-        n_words, limit = found["n_words"], max(4, 0.002 * len(in_host[row["source"]]))
-        rare = [line for line in lines(row) if len(with_line[row["source"], line]) <= limit]
+        n_words = found["n_words"]
+        rare = [line for line in lines(row) if len(with_line[row["source"], line]) <= 4]
         left = sum(len(WORD.findall(line)) for line in rare)
         failed = n_words < 20 or 100 * found["n_repeat_words"] > 30 * n_words
         kept = not failed and left >= max(20, 0.3 * n_words)
@@ -69,12 +68,24 @@ def test_boilerplate_goes_only_in_its_own_host_and_depleted_documents_with_it(sp
     assert tuples(cleaned, "doc_id", "text") == tuples(expected, "doc_id", "text")
 
 
-def test_a_line_must_also_exceed_its_share_of_the_host(spark):
+def test_a_line_must_exceed_the_given_number_of_documents(spark):
     rows = [document(at, prose(at, 30) + "\nshared" * (at < 5)) for at in range(10)]
-    found = judge_documents(frame(spark, rows), rules=QualityRules(max_line_share=0.5))
+    found = judge_documents(frame(spark, rows), rules=QualityRules(max_line_documents=5))
     assert tuples(found, "removed_lines") == [([],)] * 10
 
 
+def test_the_line_limit_is_the_same_on_a_large_host(spark):
+    passage, in_five, in_four = (prose(20_000 + at, 60, words_per_line=60) for at in range(3))
+    texts = [f"{prose(at, 50)}\n{passage}" for at in range(9)] + [f"only three words\n{passage}"]
+    texts += [f"{prose(at, 50)}\n{in_five}" for at in range(10, 15)]
+    texts += [f"{prose(at, 50)}\n{in_four}" for at in range(15, 19)]
+    texts += [prose(at, 20) for at in range(19, 20_000)]
+    found = judge_documents(frame(spark, [document(at, text) for at, text in enumerate(texts)]))
+
+    expected = [([2], True)] * 9 + [([1], False)] + [([2], True)] * 5 + [([], True)] * 19_985
+    assert [(row.removed_lines, row.kept) for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_a_document_of_several_hosts_is_cleaned_for_each_apart(spark):
     body, footer = prose(50, 60), prose(51, 10)
     rows = [document(at, f"{prose(at, 50)}\n{footer}", "shop") for at in range(5)]
