@@ -7,6 +7,8 @@ built-in functions run here.
 """
 
 import json
+import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,31 +16,28 @@ from pyspark.sql import functions as F
 from hingeline.llm.frames import lookup_join, salted_join, shuffle_width, stored
 from hingeline.llm.license_templates import RESERVED, common_templates
 from hingeline.llm.text import indices, let, whole_text
+from hingeline.runtime import collect_if_small
 
 UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(\A|/)((un)?licen[sc]e|copying)([-.][^/]*)?\z"
 SOURCE_FILE = r"(?i)\.(c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|scala|sh|ts)\z"
-# A passage can state a licence only if it holds one of these.
-LEGAL_CUES = ("licen", "copyright", "rights", "permi", "public domain", "released under")
 # A line without letters or digits ends a paragraph, also inside a comment.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
 SENTENCE_END = r"\n|(?<=[.!?]) "
 # A word, or a number such as 2.0.
 TOKEN = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
+COSINE_DIGITS = 6
 
 
 def scan_licenses(
-    files: DataFrame,
-    templates: DataFrame | None = None,
-    min_cosine: float = 0.7,
-    cues: tuple[str, ...] = LEGAL_CUES,
+    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = 0.7
 ) -> DataFrame:
     """The `license` of each of some files, which have `doc_id`, `repository`, `path` and `text`.
 
-    Every sentence and paragraph with one of the lower-case `cues` is compared with the templates
-    (`license`, `text`), wherever it stands, and so is the whole of a licence file. Of the passages
-    within `min_cosine` of a template, the one that matches most text gives `own_license` and its
-    `cosine`. Any grant outranks "all rights reserved", and ties go to the greater identifier.
+    Every sentence and paragraph is compared with the templates (`license`, `text`), wherever it
+    stands, and so is the whole of a licence file. Of the passages within `min_cosine` of a
+    template, the one that matches most text gives `own_license` and its `cosine`. Any grant
+    outranks "all rights reserved", and ties go to the greater identifier.
 
     A file without a licence of its own inherits from the licence file in the nearest folder above
     it, named in `inherited_from`. A licence file that matches nothing gives `NOASSERTION`, and so
@@ -47,6 +46,8 @@ def scan_licenses(
     """
     if templates is None:
         templates = _built_in_templates(files.sparkSession)
+    template_terms = stored(_template_terms(templates))
+    could_match = _could_match(template_terms, min_cosine)
     path = F.coalesce(F.col("path"), F.lit(""))
     is_license_file = path.rlike(LICENSE_FILE) & ~path.rlike(SOURCE_FILE)
     folders = F.array_remove(F.split(F.regexp_extract(path, r"(?s)\A(.*)/", 1), "/"), "")
@@ -59,13 +60,13 @@ def scan_licenses(
             "path",
             F.array_join(F.array_remove(folders, "."), "/").alias("folder"),
             is_license_file.alias("is_license_file"),
-            _passages(is_license_file, cues).alias("passages"),
+            _passages(is_license_file, could_match).alias("passages"),
         )
     )
     own_license = F.coalesce("own_license", F.when(F.col("is_license_file"), UNRECOGNISED))
     scanned = stored(
         listing.drop("passages")
-        .join(_best_matches(listing, templates, min_cosine), "file", "left")
+        .join(_best_matches(listing, template_terms, min_cosine), "file", "left")
         .withColumn("own_license", own_license)
     )
     origin = (
@@ -92,16 +93,45 @@ def _built_in_templates(spark: SparkSession) -> DataFrame:
     return rows.select(F.col("pair")[0].alias("license"), F.col("pair")[1].alias("text"))
 
 
-def _passages(is_license_file: Column, cues: tuple[str, ...]) -> Column:
-    """The distinct lower-case passages of a file that could state a licence."""
+def _template_terms(templates: DataFrame) -> DataFrame:
+    """The `tf` of each `term` in each distinct `template` of a `license`."""
+    wordings = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
+    numbered = wordings.withColumn("template", F.xxhash64("text"))
+    return _term_frequencies(numbered, "license", "template")
+
+
+def _could_match(template_terms: DataFrame, min_cosine: float) -> Callable[[Column], Column]:
+    """A test that a passage fails only if it cannot reach `min_cosine` with any template.
+
+    A squared cosine is at most the share of the passage's squared weight that lies on terms known
+    from the templates. Unknown terms have the highest inverse frequency, so in units of that each
+    distinct one adds at least 1, while n uses of a known term add at most (1 + ln n)² <= 4n / e.
+    If the templates have too many terms to send to every task, all passages are scored.
+    """
+    held = collect_if_small(template_terms.select("term").distinct())
+    if held is None:
+        return lambda passage: F.lit(True)
+    vocabulary = [row["term"] for row in held]
+    # Cosines are rounded before they are compared.
+    min_share = max(0.0, min_cosine - 10**-COSINE_DIGITS) ** 2
 
-    def has_cue(text: Column) -> Column:
-        return F.exists(F.lit(list(cues)), lambda cue: text.contains(cue))
+    def enough_known(terms: Column) -> Column:
+        def beside(unknown: Column) -> Column:
+            known = 4 / math.e * (F.size(terms) - F.size(unknown))
+            return known >= min_share * (known + F.size(F.array_distinct(unknown)))
+
+        return let(F.filter(terms, lambda term: ~term.isin(vocabulary)), beside)
+
+    return lambda passage: let(_terms(passage), enough_known)
+
+
+def _passages(is_license_file: Column, could_match: Callable[[Column], Column]) -> Column:
+    """A file's distinct lower-case passages that could match, and the whole of a licence file."""
 
     def cut(text: Column) -> Column:
-        whole = F.array(F.when(is_license_file, text))
-        parts = F.concat(F.split(text, SENTENCE_END), F.split(text, PARAGRAPH_END), whole)
-        return F.when(has_cue(text), F.array_distinct(F.filter(parts, has_cue)))
+        parts = F.array_union(F.split(text, SENTENCE_END), F.split(text, PARAGRAPH_END))
+        whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+        return F.array_union(F.filter(parts, could_match), whole)
 
     return let(F.lower(whole_text()), cut)
 
@@ -124,11 +154,8 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(listing: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_matches(listing: DataFrame, template_terms: DataFrame, min_cosine: float) -> DataFrame:
     """`own_license` and `cosine` of each `file` that has a matching passage."""
-    wordings = templates.select("license", F.lower("text").alias("text")).dropna().distinct()
-    numbered = wordings.withColumn("template", F.xxhash64("text"))
-    template_terms = stored(_term_frequencies(numbered, "license", "template"))
     n_licenses = template_terms.select(F.count_distinct("license")).first()[0]
     spread = stored(template_terms.groupBy("term").agg(F.count_distinct("license").alias("df")))
     weight = F.col("tf") * (1 + F.log((1 + n_licenses) / (1 + F.zeroifnull("df"))))
@@ -153,11 +180,12 @@ def _best_matches(listing: DataFrame, templates: DataFrame, min_cosine: float) -
         "file", "passage", "term", weight.alias("weight"), norm("file", "passage").alias("norm")
     )
     overlap = F.sum(F.col("weight") * F.col("template_weight"))
+    cosine = overlap / F.max("norm") / F.max("template_norm")
     scores = (
         lookup_join(vectors, index, ["term"], "file", "inner")
         .groupBy("file", "passage", "license", "template")
         .agg(
-            F.round(overlap / F.max("norm") / F.max("template_norm"), 6).alias("cosine"),
+            F.round(cosine, COSINE_DIGITS).alias("cosine"),
             F.round(overlap, 6).alias("overlap"),
         )
     )
